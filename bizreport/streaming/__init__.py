@@ -1,0 +1,7 @@
+"""Streaming jobs.
+
+None of the reports or maintenance jobs consume an unbounded source: every
+job reads whole tables as of one date and writes a finished table or view.
+They are therefore written as batch DataFrame jobs, and this package holds no
+Structured Streaming query.
+"""
