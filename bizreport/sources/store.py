@@ -75,6 +75,11 @@ class TableStore:
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         return qualified
 
+    def register_external(self, ns: str, name: str, location: str) -> DataFrame:
+        """Name existing Parquet data ``ns.name`` in the catalog without copying it."""
+        self._register(ns, name, location)
+        return self.table(ns, name)
+
     def table(self, ns: str, name: str) -> DataFrame:
         return self.spark.table(f"{ns}.{name}")
 
