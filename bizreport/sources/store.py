@@ -162,15 +162,37 @@ class TableStore:
         return self.spark.read.parquet(f"{self.path(ns, name)}/v{v:06d}")
 
     # -- layout and statistics -------------------------------------------
-    def write_clustered(self, df: DataFrame, ns: str, name: str, order: list[Column]) -> DataFrame:
+    def write_clustered(
+        self,
+        df: DataFrame,
+        ns: str,
+        name: str,
+        order: list[Column],
+        *,
+        partitions: int | None = None,
+        max_rows_per_file: int = 10_000_000,
+    ) -> DataFrame:
         """Rewrite ``df`` range-partitioned and sorted by ``order``.
 
-        Each output file then covers one contiguous key range, so Parquet
-        min/max statistics let range filters on the leading key skip files.
-        The partition count is left to the session (and AQE coalescing).
+        Each output file then covers one narrow key range, so Parquet min/max
+        statistics let range filters on the leading key skip files.  A hash of
+        the whole row is added as a last range key: a key value holding a large
+        share of the rows is spread over several tasks instead of landing in
+        one, and the files still have tight ranges on ``order``.  The number
+        of range partitions is ``partitions`` or the session's shuffle
+        partitions (AQE may merge small ones); files are capped at
+        ``max_rows_per_file`` rows.
         """
         location = self.path(ns, name)
-        df.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("overwrite").parquet(location)
+        spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
+        keys = [*order, spread]
+        laid = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        (
+            laid.sortWithinPartitions(*order)
+            .write.mode("overwrite")
+            .option("maxRecordsPerFile", max_rows_per_file)
+            .parquet(location)
+        )
         self._register(ns, name, location)
         return self.table(ns, name)
 
