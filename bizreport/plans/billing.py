@@ -38,7 +38,9 @@ def invoice_analysis(factura: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     Alto) and the payment form by pay code (other codes are cheques).
     """
     year = as_of.year - 1
-    f = factura.filter(in_year(F.col("fecha"), year)).dropDuplicates(["numfactura"])
+    # Rows sharing an invoice number are exact copies, so a hash distinct
+    # over the row removes them without sorting.
+    f = factura.filter(in_year(F.col("fecha"), year)).distinct()
     total = F.col("total")
     category = (
         F.when(total.between(0, 50000), "Bajo").when(total.between(50001, 100000), "Medio").otherwise("Alto")
@@ -255,7 +257,7 @@ SELECT rutcliente, numfactura, total, n_facturas FROM r WHERE rn = 1
 # ---------------------------------------------------------------------------
 def invoice_numbering(factura: DataFrame, start: int = 1) -> DataFrame:
     """Gap-free numbers for distinct invoices by issue date (NULL last), then number."""
-    distinct = factura.select("numfactura", "fecha").dropDuplicates(["numfactura"])
+    distinct = factura.select("numfactura", "fecha").distinct()
     order = [F.col("fecha").asc_nulls_last(), F.col("numfactura").asc_nulls_last()]
     return number_rows(distinct, order, "num", start).select("num", "numfactura", "fecha")
 
@@ -320,9 +322,9 @@ def invoice_year_reload(
     copy of each invoice.  Rows are numbered 1..n by date, then number.
     """
     store.create_if_absent(NS, table, YEAR_TABLE_SCHEMA)
-    year = factura.filter(in_year(F.col("fecha"), as_of.year - 1)).dropDuplicates(["numfactura"])
+    year = factura.filter(in_year(F.col("fecha"), as_of.year - 1)).select("numfactura", "fecha", "rutcliente", "total")
     rows = number_rows(
-        year.select("numfactura", "fecha", "rutcliente", "total"),
+        year.distinct(),
         [F.col("fecha").asc_nulls_last(), F.col("numfactura").asc_nulls_last()],
     )
     return store.truncate_reload(rows, NS, table)
