@@ -317,7 +317,7 @@ def invoice_year_reload(
 ) -> DataFrame:
     """Empty the fixed-schema year table and reload it with last year's invoices.
 
-    The table is created once with its own schema; each run overwrites all
+    The table is created once with its own schema; each run replaces all
     of its rows by its column list, so repeated or restarted runs leave one
     copy of each invoice.  Rows are numbered 1..n by date, then number.
     """

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizreport.sources.schemas import SCHEMAS
@@ -16,11 +17,12 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
     """Read Parquet at ``path`` with ``schema``, failing on any type mismatch.
 
     The file schema comes from the Parquet footers (metadata only).  Every
-    declared column must exist with exactly the declared type; the data is
-    then scanned with the declared schema so column pruning and filter
-    pushdown still reach the files.
+    declared column must exist with exactly the declared type.  The checked
+    relation is returned projected to the declared columns, so the files are
+    listed once and column pruning and filter pushdown still reach them.
     """
-    found = {f.name.lower(): f.dataType for f in spark.read.parquet(path).schema.fields}
+    raw = spark.read.parquet(path)
+    found = {f.name.lower(): f.dataType for f in raw.schema.fields}
     bad = []
     for field in schema.fields:
         got = found.get(field.name.lower())
@@ -28,7 +30,7 @@ def read_declared(spark: SparkSession, path: str, schema: StructType) -> DataFra
             bad.append(f"{field.name}: declared {field.dataType.simpleString()}, found {got.simpleString() if got else 'missing'}")
     if bad:
         raise SchemaMismatch(f"{path}: " + "; ".join(bad))
-    return spark.read.schema(schema).parquet(path)
+    return raw.select(*[F.col(f"`{f.name}`") for f in schema.fields])
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -5,11 +5,15 @@ catalog as external tables in one database per business domain, so other
 sessions and SQL users can read them by qualified name.  The root defaults to
 the session's warehouse folder, which on a cluster is shared storage.
 
-* ``replace``          stores a result as a table, replacing any earlier one.
+* ``replace``          stores a result as a table, replacing what readers see.
 * ``truncate_reload``  keeps a fixed target schema, empties and reloads it.
 * ``write_version``    writes an updated table as a new version folder; the
                        earlier versions stay readable and a reader only sees
                        versions whose write job committed (``_SUCCESS``).
+
+Each write lands in a new version folder and the catalog table is re-pointed
+afterwards, so no write deletes earlier files and no reader sees a partial
+result.
 * ``write_clustered``  rewrites a table range-partitioned and sorted on a key
                        so that range filters skip files.
 * ``publish_view`` / ``alias``  lazy named queries and second names.
@@ -56,7 +60,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 class TableStore:
-    """Published tables of one application, under ``root``."""
+    """Published tables of one application, under ``root``.
+
+    Every write goes to a new version folder ``<root>/<ns>/<name>/vNNNNNN``
+    and only then is the catalog table re-pointed to it, so a reader sees the
+    previous rows or the new ones, never a partial write, and nothing written
+    earlier is deleted.  Pruning old versions is left to the operator.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -67,17 +77,48 @@ class TableStore:
         _check_name(ns, name)
         return f"{self.root}/{ns}/{name}"
 
-    def _register(self, ns: str, name: str, location: str) -> str:
+    def _fs(self, location: str):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(location)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _version_dirs(self, ns: str, name: str, committed: bool) -> list[int]:
+        base, fs = self._fs(self.path(ns, name))
+        if not fs.exists(base):
+            return []
+        found = []
+        for status in fs.listStatus(base):
+            m = re.fullmatch(r"v(\d+)", status.getPath().getName())
+            if m and status.isDirectory() and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def _next_location(self, ns: str, name: str) -> tuple[int, str]:
+        version = max(self._version_dirs(ns, name, committed=False), default=0) + 1
+        return version, f"{self.path(ns, name)}/v{version:06d}"
+
+    def _point(self, ns: str, name: str, location: str, *, keep_schema: bool = False) -> str:
+        """Make catalog table ``ns.name`` read ``location``."""
         _check_name(ns, name)
         qualified = f"{ns}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        if self.spark.catalog.tableExists(qualified):
+            same = keep_schema or self.spark.table(qualified).schema == self.spark.read.parquet(location).schema
+            if same:
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+                self.spark.catalog.refreshTable(qualified)
+                return qualified
+            self.spark.sql(f"DROP TABLE {qualified}")  # external table: files stay
         self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         return qualified
 
     def register_external(self, ns: str, name: str, location: str) -> DataFrame:
         """Name existing Parquet data ``ns.name`` in the catalog without copying it."""
-        self._register(ns, name, location)
+        _check_name(ns, name)
+        qualified = f"{ns}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
         return self.table(ns, name)
 
     def table(self, ns: str, name: str) -> DataFrame:
@@ -85,10 +126,10 @@ class TableStore:
 
     # -- snapshots ---------------------------------------------------------
     def replace(self, df: DataFrame, ns: str, name: str) -> DataFrame:
-        """Store ``df`` as ``ns.name``, replacing any previous table; read it back."""
-        location = self.path(ns, name)
-        df.write.mode("overwrite").parquet(location)
-        self._register(ns, name, location)
+        """Store ``df`` as ``ns.name``, replacing what readers see; read it back."""
+        _, location = self._next_location(ns, name)
+        df.write.mode("errorifexists").parquet(location)
+        self._point(ns, name, location)
         return self.table(ns, name)
 
     def create_if_absent(self, ns: str, name: str, schema: StructType) -> str:
@@ -98,40 +139,30 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         if not self.spark.catalog.tableExists(qualified):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{self.path(ns, name)}'")
+            empty = f"{self.path(ns, name)}/v000000"
+            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{empty}'")
         return qualified
 
     def truncate_reload(self, df: DataFrame, ns: str, name: str) -> DataFrame:
-        """Empty ``ns.name`` and insert ``df`` by the target's column list.
+        """Empty ``ns.name`` and load ``df`` by the target's column list.
 
         The target keeps its schema; ``df`` columns are matched by name and
-        cast to the target types.  The overwrite replaces all earlier rows,
-        so a rerun, or a rerun after a stop part-way, leaves one copy.
+        cast to the target types.  The rows are written to a new version and
+        the table is re-pointed once the write has committed, so a rerun, or
+        a rerun after a stop part-way, leaves exactly one copy of each row.
         """
         qualified = f"{ns}.{name}"
         target = self.spark.table(qualified).schema
-        ordered = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        ordered.write.insertInto(qualified, overwrite=True)
-        self.spark.catalog.refreshTable(qualified)
+        ordered = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in target.fields])
+        _, location = self._next_location(ns, name)
+        ordered.write.mode("errorifexists").parquet(location)
+        self._point(ns, name, location, keep_schema=True)
         return self.spark.table(qualified)
 
     # -- versions ----------------------------------------------------------
-    def _fs(self, location: str):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(location)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
     def versions(self, ns: str, name: str) -> list[int]:
         """Committed versions of ``ns.name``, oldest first."""
-        base, fs = self._fs(self.path(ns, name))
-        if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            m = re.fullmatch(r"v(\d+)", status.getPath().getName())
-            if m and status.isDirectory() and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                found.append(int(m.group(1)))
-        return sorted(found)
+        return self._version_dirs(ns, name, committed=True)
 
     def write_version(self, df: DataFrame, ns: str, name: str) -> int:
         """Write ``df`` as the next version of ``ns.name`` and return its number.
@@ -140,15 +171,8 @@ class TableStore:
         committed the write; earlier versions are left untouched.  One writer
         per table is assumed.
         """
-        base, fs = self._fs(self.path(ns, name))
-        taken = []
-        if fs.exists(base):
-            for status in fs.listStatus(base):
-                m = re.fullmatch(r"v(\d+)", status.getPath().getName())
-                if m:
-                    taken.append(int(m.group(1)))
-        version = max(taken, default=0) + 1
-        df.write.mode("errorifexists").parquet(f"{self.path(ns, name)}/v{version:06d}")
+        version, location = self._next_location(ns, name)
+        df.write.mode("errorifexists").parquet(location)
         return version
 
     def read_version(self, ns: str, name: str, version: int | None = None) -> DataFrame:
@@ -183,17 +207,17 @@ class TableStore:
         partitions (AQE may merge small ones); files are capped at
         ``max_rows_per_file`` rows.
         """
-        location = self.path(ns, name)
+        _, location = self._next_location(ns, name)
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         keys = [*order, spread]
         laid = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
         (
             laid.sortWithinPartitions(*order)
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .option("maxRecordsPerFile", max_rows_per_file)
             .parquet(location)
         )
-        self._register(ns, name, location)
+        self._point(ns, name, location)
         return self.table(ns, name)
 
     def analyze(self, ns: str, name: str) -> None:

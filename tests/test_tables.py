@@ -103,3 +103,24 @@ def test_clustered_layout_skips_files(spark, store):
     overlapping = [r for r in ranges if r[0] is not None and str(r[0]) < "2025-05-01" and str(r[1]) >= "2025-04-01"]
     assert len(overlapping) < len(files)
     assert one_month.count() > 0
+
+
+def test_replace_keeps_earlier_files_and_switches_readers(spark, store):
+    a = spark.range(3).withColumnRenamed("id", "x")
+    b = spark.range(5).withColumnRenamed("id", "x")
+    store.replace(a, "demo", "t")
+    first_files = store.table("demo", "t").inputFiles()
+    assert store.replace(b, "demo", "t").count() == 5
+    assert all(os.path.exists(f.removeprefix("file:")) for f in first_files)
+    assert store.replace(spark.range(2).selectExpr("'a' AS y"), "demo", "t").columns == ["y"]
+
+
+def test_reload_after_stop_part_way_leaves_one_copy(spark, store):
+    factura = billing.read_table(spark, data_dir("sf0.001"), "factura")
+    n = billing.invoice_year_reload(factura, store).count()
+    # A stopped run leaves an uncommitted version folder with some rows and no _SUCCESS marker.
+    _, partial = store._next_location("billing", "facturas_anio_anterior")
+    store.table("billing", "facturas_anio_anterior").limit(5).write.parquet(partial)
+    os.remove(os.path.join(partial.removeprefix("file:"), "_SUCCESS"))
+    assert store.table("billing", "facturas_anio_anterior").count() == n
+    assert billing.invoice_year_reload(factura, store).count() == n
