@@ -232,6 +232,11 @@ class TableStore:
         df.createOrReplaceGlobalTempView(name)
         return f"global_temp.{name}"
 
+    def drop_view(self, name: str) -> bool:
+        """Drop a published view or alias; returns whether it existed."""
+        _check_name(name)
+        return self.spark.catalog.dropGlobalTempView(name)
+
     def alias(self, alias: str, target: str) -> str:
         """Publish ``alias`` as a second name for table or view ``target``.
 

@@ -124,3 +124,12 @@ def test_reload_after_stop_part_way_leaves_one_copy(spark, store):
     os.remove(os.path.join(partial.removeprefix("file:"), "_SUCCESS"))
     assert store.table("billing", "facturas_anio_anterior").count() == n
     assert billing.invoice_year_reload(factura, store).count() == n
+
+
+def test_views_publish_alias_and_drop(spark, store):
+    view = store.publish_view(spark.range(4), "demo_view")
+    alias = store.alias("demo_alias", view)
+    assert spark.newSession().table(alias).count() == 4
+    store.publish_view(spark.range(6), "demo_view")
+    assert spark.table(alias).count() == 6
+    assert store.drop_view("demo_alias") and not store.drop_view("demo_alias")
