@@ -40,7 +40,7 @@ def resolve_single(table: DataFrame, match: Column, value: str, *, what: str = "
 
     No match gives NULL and several matches fail the query, like a scalar
     subquery.  The result is a scalar-subquery Column, so Spark evaluates the
-    lookup once and never moves the probed table to the driver.
+    lookup once and never moves the probed table to Spark's driver.
     """
     hits = table.filter(match)
     one = hits.agg(

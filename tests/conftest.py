@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, test-data folders, a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, test-data folders, DuckDB as a second engine."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Hand-computed cases for the text, number and date builders."""
+"""Hand-computed cases for the text, number and date builders (names and amounts are made up)."""
 
 import datetime as dt
 from decimal import Decimal
