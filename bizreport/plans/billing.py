@@ -371,3 +371,13 @@ def billing_report_set(
     for s in summaries[1:]:
         out = out.unionByName(s)
     return out
+
+
+BILLING_REPORT_SET_SQL = f"""
+SELECT 'informe_facturas' AS informe, 'global_temp.v_informe_facturas' AS vista,
+  (SELECT count(*) FROM ({INVOICE_ANALYSIS_SQL})) AS filas
+UNION ALL
+SELECT 'informe_credito', 'global_temp.v_informe_credito', (SELECT count(*) FROM ({CREDIT_STATUS_SQL}))
+UNION ALL
+SELECT 'informe_stock', 'global_temp.v_informe_stock', (SELECT count(*) FROM ({STOCK_ALERTS_SQL}))
+"""

@@ -16,6 +16,7 @@ CASES = [
     (billing.load_billing_tables, billing.LOAD_BILLING_TABLES_SQL),
     (billing.invoice_date_clustering, billing.INVOICE_DATE_CLUSTERING_SQL),
     (billing.invoice_year_reload_job, billing.INVOICE_YEAR_RELOAD_SQL),
+    (billing.billing_report_set, billing.BILLING_REPORT_SET_SQL),
     (consulting.dual_sector_fees_job, consulting.DUAL_SECTOR_FEES_SQL),
     (consulting.monthly_fees_report, consulting.MONTHLY_FEES_SQL),
     (consulting.salary_audit_job, consulting.SALARY_AUDIT_SQL),
@@ -37,6 +38,7 @@ CASES = [
     (library.load_library_tables, library.LOAD_LIBRARY_TABLES_SQL),
     (advisory.company_tiers_view, advisory.COMPANY_TIERS_SQL),
     (advisory.pay_statement_table, advisory.PAY_STATEMENT_SQL),
+    (advisory.advisory_publish, advisory.ADVISORY_PUBLISH_SQL),
 ]
 
 
