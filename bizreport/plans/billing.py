@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
-from bizreport.functions import concat_text, day_month_spanish, email_domain, format_amount, in_year, title_case
+from bizreport.functions import day_month_spanish, email_domain, format_amount, in_year, title_case
 from bizreport.functions.numbers import MONEY_8, MONEY_9, USD_2
 from bizreport.operators import number_rows
 from bizreport.plans import AS_OF
