@@ -13,7 +13,7 @@ from bizreport.functions.dates import (
     whole_days_between,
     whole_years_between,
 )
-from bizreport.functions.numbers import Mask, exact_mean, format_amount, plain_decimal_text
+from bizreport.functions.numbers import Mask, exact_mean, format_amount, parse_number, plain_decimal_text
 from bizreport.functions.text import concat_text, email_domain, title_case
 
 __all__ = [
@@ -26,6 +26,7 @@ __all__ = [
     "format_amount",
     "in_month",
     "in_year",
+    "parse_number",
     "plain_decimal_text",
     "title_case",
     "whole_days_between",

@@ -109,3 +109,14 @@ def plain_decimal_text(col: Column) -> Column:
     s = col.cast("string")
     trimmed = F.regexp_replace(s, r"(\.\d*?)0+$", "$1")
     return F.regexp_replace(trimmed, r"\.$", "")
+
+
+def parse_number(text: Column) -> Column:
+    """Text to ``decimal(38,10)``; text that is not a number fails the query.
+
+    The failure does not depend on the session's ANSI setting.  NULL stays
+    NULL.
+    """
+    parsed = text.try_cast("decimal(38,10)")
+    bad = F.raise_error(F.concat(F.lit("not a number: "), text))
+    return F.when(text.isNotNull() & parsed.isNull(), bad).otherwise(parsed)

@@ -26,6 +26,7 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from bizreport.functions import (
     concat_text,
     format_amount,
+    parse_number,
     plain_decimal_text,
     title_case,
     whole_years_between,
@@ -248,7 +249,7 @@ def bonus_load(spark: SparkSession, p: Payroll, store: TableStore, as_of: dt.dat
 
 def bonus_readback(bonus_table: DataFrame) -> DataFrame:
     """The bonus table by numeric salary + bonus (separators removed) descending, then name."""
-    numeric = F.translate(F.col("simulacion_x_ticket"), ".,", "").cast("decimal(38,10)")
+    numeric = parse_number(F.translate(F.col("simulacion_x_ticket"), ".,", ""))
     return bonus_table.orderBy(numeric.desc_nulls_first(), F.col("nombre_trabajador").asc_nulls_last())
 
 
@@ -286,7 +287,7 @@ def education_raises(p: Payroll) -> DataFrame:
 
 def education_raises_readback(view: DataFrame) -> DataFrame:
     """The raise view by numeric bonus percentage, then name."""
-    pct = F.replace(F.col("porc_bono"), F.lit("%"), F.lit("")).cast("decimal(38,10)")
+    pct = parse_number(F.replace(F.col("porc_bono"), F.lit("%"), F.lit("")))
     return view.orderBy(pct.asc_nulls_last(), F.col("nombre_completo").asc_nulls_last())
 
 

@@ -90,7 +90,8 @@ def rent_per_area(propiedad: DataFrame, tipo_propiedad: DataFrame) -> DataFrame:
         exact_mean(F.col("valor_arriendo")).alias("_rent"),
         exact_mean(F.col("superficie")).alias("_area"),
     )
-    ratio = F.round(F.col("_rent") / F.col("_area")).cast("decimal(18,0)")
+    area = F.when(F.col("_area") == 0, F.raise_error(F.concat(F.lit("mean area is 0 for "), F.col("desc_tipo_propiedad"))))
+    ratio = F.round(F.col("_rent") / area.otherwise(F.col("_area"))).cast("decimal(18,0)")
     out = g.select(
         F.col("desc_tipo_propiedad").alias("tipo_propiedad"),
         F.col("total_propiedades").cast("long").alias("total_propiedades"),

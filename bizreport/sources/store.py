@@ -37,6 +37,11 @@ def _check_name(*names: str) -> None:
             raise ValueError(f"not a plain identifier: {n!r}")
 
 
+def _quoted(location: str) -> str:
+    """A location as a SQL string literal."""
+    return "'" + location.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def default_root(spark: SparkSession) -> str:
     """Folder for published tables: ``<warehouse>/bizreport``."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/bizreport"
@@ -105,11 +110,11 @@ class TableStore:
         if self.spark.catalog.tableExists(qualified):
             same = keep_schema or self.spark.table(qualified).schema == self.spark.read.parquet(location).schema
             if same:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(location)}")
                 self.spark.catalog.refreshTable(qualified)
                 return qualified
             self.spark.sql(f"DROP TABLE {qualified}")  # external table: files stay
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quoted(location)}")
         return qualified
 
     def register_external(self, ns: str, name: str, location: str) -> DataFrame:
@@ -118,7 +123,7 @@ class TableStore:
         qualified = f"{ns}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{location}'")
+        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quoted(location)}")
         return self.table(ns, name)
 
     def table(self, ns: str, name: str) -> DataFrame:
@@ -140,7 +145,7 @@ class TableStore:
         if not self.spark.catalog.tableExists(qualified):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
             empty = f"{self.path(ns, name)}/v000000"
-            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION '{empty}'")
+            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION {_quoted(empty)}")
         return qualified
 
     def truncate_reload(self, df: DataFrame, ns: str, name: str) -> DataFrame:

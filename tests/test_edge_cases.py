@@ -205,3 +205,10 @@ def test_lookup_fails_on_ambiguous_label(spark):
     ases = table(spark, "asesoria", [])
     with pytest.raises(Exception, match="more than one"):
         consulting.professional_lookup_or_count(prof, profesion, ases).collect()
+
+
+def test_rent_per_area_fails_on_zero_area(spark):
+    prop = spark.createDataFrame([(1, 1, D(100), D(0))], "nro_propiedad long, id_tipo_propiedad long, valor_arriendo decimal(18,0), superficie decimal(18,2)")
+    tipo = spark.createDataFrame([(1, "Tipo 0")], "id_tipo_propiedad long, desc_tipo_propiedad string")
+    with pytest.raises(Exception, match="mean area is 0"):
+        rentals.rent_per_area(prop, tipo).collect()

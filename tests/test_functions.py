@@ -107,3 +107,12 @@ def test_days_late_truncates(spark):
         "due timestamp_ntz, back timestamp_ntz",
     )
     assert [r[0] for r in df.select(whole_days_between(F.col("due"), F.col("back"))).collect()] == [0, 29]
+
+
+def test_parse_number_fails_on_text(spark):
+    from bizreport.functions import parse_number
+
+    df = one_col(spark, ["1200", None, "2.5"], "string")
+    assert [r[0] for r in df.select(parse_number(F.col("x"))).collect()] == [Decimal("1200"), None, Decimal("2.5")]
+    with pytest.raises(Exception, match="not a number"):
+        one_col(spark, ["12a"], "string").select(parse_number(F.col("x"))).collect()
