@@ -294,11 +294,17 @@ def load_billing_tables(spark: SparkSession, folder: str, store: TableStore | No
 LOAD_BILLING_TABLES_SQL = "SELECT DISTINCT * FROM factura"
 
 
-def invoice_date_clustering(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+def invoice_date_clustering(
+    spark: SparkSession, folder: str, store: TableStore | None = None, target_file_bytes: int = 256 * 1024 * 1024
+) -> DataFrame:
     """Rewrite all invoices clustered by issue date (NULL last); return the stored copy."""
     store = store or TableStore(spark)
     factura = read_table(spark, folder, "factura")
-    return store.write_clustered(factura, NS, "factura_por_fecha", [F.col("fecha").asc_nulls_last()])
+    size = store.size_of(f"{folder.rstrip('/')}/factura.parquet")
+    return store.write_clustered(
+        factura, NS, "factura_por_fecha", [F.col("fecha").asc_nulls_last()],
+        source_bytes=size, target_file_bytes=target_file_bytes,
+    )
 
 
 INVOICE_DATE_CLUSTERING_SQL = "SELECT * FROM factura"

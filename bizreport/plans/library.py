@@ -193,12 +193,17 @@ def late_fines(
 # ---------------------------------------------------------------------------
 # Loan table layout, profile, aliases and loading
 # ---------------------------------------------------------------------------
-def loan_date_clustering(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+def loan_date_clustering(
+    spark: SparkSession, folder: str, store: TableStore | None = None, target_file_bytes: int = 256 * 1024 * 1024
+) -> DataFrame:
     """Rewrite all loans clustered by due then return time (NULL last); return the stored copy."""
     store = store or TableStore(spark)
     prestamo = read_table(spark, folder, "prestamo")
     order = [F.col("fecha_termino").asc_nulls_last(), F.col("fecha_entrega").asc_nulls_last()]
-    return store.write_clustered(prestamo, NS, "prestamo_por_fechas", order)
+    size = store.size_of(f"{folder.rstrip('/')}/prestamo.parquet")
+    return store.write_clustered(
+        prestamo, NS, "prestamo_por_fechas", order, source_bytes=size, target_file_bytes=target_file_bytes
+    )
 
 
 LOAN_DATE_CLUSTERING_SQL = "SELECT * FROM prestamo"

@@ -10,14 +10,14 @@ the session's warehouse folder, which on a cluster is shared storage.
 * ``write_version``    writes an updated table as a new version folder; the
                        earlier versions stay readable and a reader only sees
                        versions whose write job committed (``_SUCCESS``).
-
-Each write lands in a new version folder and the catalog table is re-pointed
-afterwards, so no write deletes earlier files and no reader sees a partial
-result.
 * ``write_clustered``  rewrites a table range-partitioned and sorted on a key
                        so that range filters skip files.
 * ``publish_view`` / ``alias``  lazy named queries and second names.
 * ``analyze``          column statistics for the cost-based planner.
+
+Each write lands in a new version folder and the catalog table is re-pointed
+afterwards, so no write deletes earlier files and no reader sees a partial
+result.
 """
 
 from __future__ import annotations
@@ -129,6 +129,11 @@ class TableStore:
     def table(self, ns: str, name: str) -> DataFrame:
         return self.spark.table(f"{ns}.{name}")
 
+    def size_of(self, location: str) -> int:
+        """Bytes stored under ``location`` (one metadata call, no data read)."""
+        path, fs = self._fs(location)
+        return int(fs.getContentSummary(path).getLength())
+
     # -- snapshots ---------------------------------------------------------
     def replace(self, df: DataFrame, ns: str, name: str) -> DataFrame:
         """Store ``df`` as ``ns.name``, replacing what readers see; read it back."""
@@ -199,6 +204,8 @@ class TableStore:
         order: list[Column],
         *,
         partitions: int | None = None,
+        source_bytes: int | None = None,
+        target_file_bytes: int = 256 * 1024 * 1024,
         max_rows_per_file: int = 10_000_000,
     ) -> DataFrame:
         """Rewrite ``df`` range-partitioned and sorted by ``order``.
@@ -208,10 +215,13 @@ class TableStore:
         the whole row is added as a last range key: a key value holding a large
         share of the rows is spread over several tasks instead of landing in
         one, and the files still have tight ranges on ``order``.  The number
-        of range partitions is ``partitions`` or the session's shuffle
-        partitions (AQE may merge small ones); files are capped at
+        of range partitions is ``partitions``; else, given the stored size of
+        the source (``source_bytes``), one partition per ``target_file_bytes``;
+        else the session's shuffle partitions.  Files are capped at
         ``max_rows_per_file`` rows.
         """
+        if partitions is None and source_bytes is not None:
+            partitions = max(1, -(-source_bytes // target_file_bytes))
         _, location = self._next_location(ns, name)
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         keys = [*order, spread]

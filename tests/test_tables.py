@@ -88,10 +88,10 @@ def test_no_python_udf_or_cartesian_product(spark):
 
 def test_clustered_layout_skips_files(spark, store):
     path = data_dir("sf0.01")
-    # Small target partitions so that a small table still spans several files.
+    # A small target file size so that a small table still spans several files.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        stored = consulting.engagement_date_clustering(spark, path, store)
+        stored = consulting.engagement_date_clustering(spark, path, store, target_file_bytes=20_000)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     files = stored.inputFiles()
