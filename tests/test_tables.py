@@ -133,3 +133,14 @@ def test_views_publish_alias_and_drop(spark, store):
     store.publish_view(spark.range(6), "demo_view")
     assert spark.table(alias).count() == 6
     assert store.drop_view("demo_alias") and not store.drop_view("demo_alias")
+
+
+def test_profile_stores_planner_statistics(spark, store):
+    path = data_dir("sf0.001")
+    profile = {r.columna: r for r in library.loan_table_profile(spark, path, store).collect()}
+    rows = spark.read.parquet(os.path.join(path, "prestamo.parquet")).count()
+    assert profile["prestamoid"].n_filas == rows
+    stats = spark.sql("DESCRIBE EXTENDED library.prestamo_fuente").filter("col_name = 'Statistics'").first()
+    assert stats is not None and f"{rows} rows" in stats.data_type
+    col = {r.info_name: r.info_value for r in spark.sql("DESCRIBE EXTENDED library.prestamo_fuente fecha_termino").collect()}
+    assert col["max"] is not None and col["num_nulls"] is not None
