@@ -144,3 +144,14 @@ def test_profile_stores_planner_statistics(spark, store):
     assert stats is not None and f"{rows} rows" in stats.data_type
     col = {r.info_name: r.info_value for r in spark.sql("DESCRIBE EXTENDED library.prestamo_fuente fecha_termino").collect()}
     assert col["max"] is not None and col["num_nulls"] is not None
+
+
+def test_surname_lookup_any_casing(spark, store):
+    path = data_dir("odd")
+    keyed = consulting.surname_lookup_key(spark, path, store)
+    some = keyed.filter(F.col("apmaterno").isNotNull()).select("apmaterno").first()[0]
+    probe = some.swapcase()
+    found = {r.id_profesional for r in consulting.find_by_surname(keyed, probe).collect()}
+    raw = billing.read_table(spark, path, "profesional")
+    expected = {r.id_profesional for r in raw.filter(F.upper("apmaterno") == F.upper(F.lit(some))).collect()}
+    assert found == expected and found
