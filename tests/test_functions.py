@@ -116,3 +116,15 @@ def test_parse_number_fails_on_text(spark):
     assert [r[0] for r in df.select(parse_number(F.col("x"))).collect()] == [Decimal("1200"), None, Decimal("2.5")]
     with pytest.raises(Exception, match="not a number"):
         one_col(spark, ["12a"], "string").select(parse_number(F.col("x"))).collect()
+
+
+def test_month_and_year_ranges_are_half_open(spark):
+    from bizreport.functions import in_month, in_year
+
+    days = [dt.date(2024, 11, 30), dt.date(2024, 12, 1), dt.date(2024, 12, 31), dt.date(2025, 1, 1), None]
+    df = one_col(spark, days, "date")
+    dec = [r[0] for r in df.filter(in_month(F.col("x"), 2024, 12)).collect()]
+    assert dec == [dt.date(2024, 12, 1), dt.date(2024, 12, 31)]
+    assert df.filter(in_year(F.col("x"), 2024)).count() == 3
+    ts = spark.createDataFrame([(dt.datetime(2024, 12, 31, 23, 59, 59),), (dt.datetime(2025, 1, 1),)], "x timestamp_ntz")
+    assert ts.filter(in_year(F.col("x"), 2024, ts.schema["x"].dataType)).count() == 1
