@@ -155,3 +155,15 @@ def test_surname_lookup_any_casing(spark, store):
     raw = billing.read_table(spark, path, "profesional")
     expected = {r.id_profesional for r in raw.filter(F.upper("apmaterno") == F.upper(F.lit(some))).collect()}
     assert found == expected and found
+
+
+def test_uncommitted_version_is_not_readable(spark, store):
+    v1 = store.write_version(spark.range(3), "demo", "versions")
+    _, partial = store._next_location("demo", "versions")
+    spark.range(1).write.parquet(partial)
+    # Simulates a write that stopped before its commit marker was written.
+    os.remove(os.path.join(partial.removeprefix("file:"), "_SUCCESS"))
+    assert store.versions("demo", "versions") == [v1]
+    assert store.read_version("demo", "versions").count() == 3
+    with pytest.raises(FileNotFoundError):
+        store.read_version("demo", "versions", v1 + 1)
