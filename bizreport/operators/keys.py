@@ -12,7 +12,9 @@ from bizreport.sources.store import ensure_checkpoint_dir
 _ROW_BITS = 33  # monotonically_increasing_id keeps the partition in the upper bits
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "num", start: int = 1) -> DataFrame:
+def number_rows(
+    df: DataFrame, order: Sequence[Column], name: str = "num", start: int = 1, *, partitions: int | None = None
+) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order``.
 
     ``order`` must be a total order over the rows (end with a unique key).
@@ -22,9 +24,12 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "num", start
     its partition from the per-partition row counts (one small row per
     partition, broadcast back).  No global window, so no single task sees all
     rows, and the numbers do not depend on how the input was split.
+    ``partitions`` sets the number of ranges (default: the session's shuffle
+    partitions).
     """
     ensure_checkpoint_dir(df.sparkSession)
-    laid = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    laid = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = laid.withColumn("_mid", F.monotonically_increasing_id()).withColumn(
         "_part", F.shiftright(F.col("_mid"), _ROW_BITS)
     )

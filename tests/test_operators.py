@@ -82,6 +82,7 @@ def test_number_rows_independent_of_partitioning(spark):
     one = {r.id: r.num for r in number_rows(df.coalesce(1), order, start=1).collect()}
     many = {r.id: r.num for r in number_rows(df.repartition(8), order, start=1).collect()}
     assert one == many
+    assert {r.id: r.num for r in number_rows(df, order, start=1, partitions=3).collect()} == one
     assert sorted(one.values()) == list(range(1, 501))
     expected = sorted(rows, key=lambda r: (r[1] is None, r[1] or dt.date.min, r[0]))
     assert [one[r[0]] for r in expected] == list(range(1, 501))
