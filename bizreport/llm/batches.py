@@ -7,7 +7,8 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bizreport.sources.store import ensure_checkpoint_dir
@@ -64,3 +65,13 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def filtered(docs: DataFrame, find: Callable[[DataFrame], DataFrame], condition: Column, names: list[str]) -> DataFrame:
+    """The rows of ``docs`` that meet a condition on columns ``names`` that ``find`` adds.
+
+    The result has the columns of ``docs``, also those called like an added one.
+    """
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in names}
+    found = find(docs.withColumnsRenamed(own)).filter(condition)
+    return found.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
