@@ -112,9 +112,14 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids: str = "token_ids", deco
     return rows.mapInArrow(run, schema)
 
 
+def default_ranks() -> str:
+    """The multilingual rank file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
 def token_digests(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Per document: number of tokens, digest of its ids, digest of the bytes decoded from them."""
-    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    ranks_path = ranks_path or default_ranks()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     encoded = encode_texts(docs, ranks_path).drop("text")
     return decode_ids(encoded, ranks_path).select(

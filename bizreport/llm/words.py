@@ -27,6 +27,11 @@ def _power(name: str, base: int, n: int) -> np.ndarray:
     return _powers[name][:n]
 
 
+def polynomial(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash base and of its inverse: a difference of prefix sums over the first, times the second, hashes a substring."""
+    return _power("up", _BASE, n), _power("down", pow(_BASE, -1, 1 << 64), n)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit hashes."""
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -67,9 +72,10 @@ def _hash_block(data: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, n
         first = starts[a]
         b = max(a + 1, int(np.searchsorted(ends, first + 2 * _PIECE, side="right")))
         n = int(ends[b - 1] - first)
+        up, down = polynomial(n)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum((data[first : first + n].astype(np.uint64) + np.uint64(1)) * _power("up", _BASE, n), out=sums[1:])
+        np.cumsum((data[first : first + n].astype(np.uint64) + np.uint64(1)) * up, out=sums[1:])
         s, e = starts[a:b] - first, ends[a:b] - first
-        hashes[a:b] = (sums[e] - sums[s]) * _power("down", pow(_BASE, -1, 1 << 64), n)[s]
+        hashes[a:b] = (sums[e] - sums[s]) * down[s]
         a = b
     return starts, mixed(hashes)
