@@ -30,8 +30,8 @@ from bizreport.sources import read_table
 
 WIDTH = 400
 GRAM = 64
-#: Different runs of one anchor that a task compares with each other; beyond it their strings are counted by hash.
-MOST_RUNS = 256
+#: Different runs of one anchor that a task holds and compares, 12 MB of text; beyond it their strings are counted by hash.
+MOST_RUNS = 1 << 14
 
 _PIECE = 1 << 20
 _PLACE = np.uint64((1 << 21) - 1)
@@ -158,10 +158,39 @@ def _contexts(keyed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
 
 
 _FOUND = "anchor long, body long, at int, length int, repeat long"
+_SPANS = "anchor long, body long, spans array<struct<at:int,length:int>>"
+
+
+def _repeats_of(group: list[tuple], width: int) -> Iterator[tuple[int, int, int, int]]:
+    """Of the runs of one anchor: each repeat in each run, as (run, at, length, name)."""
+    for i, (_, body, n, _, text) in enumerate(group):
+        if n > 1:
+            yield i, 0, len(text), body
+    before = [text[:left][::-1] for _, _, _, left, text in group]
+    after = [text[left:] for _, _, _, left, text in group]
+    for left, right, runs in maximal_repeats(before, after, width):
+        _, _, _, offset, text = group[runs[0]]
+        name = xxhash.xxh64_intdigest(text[offset - left : offset + right]) - (1 << 63)
+        for i in runs:
+            yield i, group[i][3] - left, left + right, name
+
+
+def _united(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
+    """Overlapping spans, each (at, length), as one."""
+    out: list[dict[str, int]] = []
+    for at, length in sorted(spans):
+        if out and at <= out[-1]["at"] + out[-1]["length"]:
+            out[-1]["length"] = max(out[-1]["length"], at + length - out[-1]["at"])
+        else:
+            out.append({"at": at, "length": length})
+    return out
+
 
+def _compared(contexts: DataFrame, width: int, listed: bool) -> DataFrame:
+    """Repeats among the runs of each anchor: one by one, or united to the spans that they cover in each run.
 
-def _compared(contexts: DataFrame, width: int) -> DataFrame:
-    """Repeats among the runs of each anchor; an anchor's runs come together and are bounded in number."""
+    An anchor's runs come together and are bounded in number.
+    """
 
     def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         held: list[tuple] = []
@@ -174,27 +203,28 @@ def _compared(contexts: DataFrame, width: int) -> DataFrame:
         if held:
             yield held
 
+    schema = StructType.fromDDL(_FOUND if listed else _SPANS)
+    kinds = [pa.int64(), pa.int64(), *([pa.int32(), pa.int32(), pa.int64()] if listed else [pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32())]))])]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
-        names = [f.split()[0] for f in _FOUND.split(", ")]
         out: list[tuple] = []
+        table = lambda: pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=schema.names)
         for group in groups(batches):
-            anchor = group[0][0]
-            out += [(anchor, body, 0, len(text), body) for _, body, n, _, text in group if n > 1]
-            before = [text[:left][::-1] for _, _, _, left, text in group]
-            after = [text[left:] for _, _, _, left, text in group]
-            for left, right, runs in maximal_repeats(before, after, width):
-                _, _, _, offset, text = group[runs[0]]
-                name = xxhash.xxh64_intdigest(text[offset - left : offset + right]) - (1 << 63)
-                out += [(anchor, group[i][1], group[i][3] - left, left + right, name) for i in runs]
+            if listed:
+                out += [(*group[i][:2], at, length, name) for i, at, length, name in _repeats_of(group, width)]
+            else:
+                covered: dict[int, set[tuple[int, int]]] = {}
+                for i, at, length, _ in _repeats_of(group, width):
+                    covered.setdefault(i, set()).add((at, length))
+                out += [(*group[i][:2], _united(list(spans))) for i, spans in covered.items()]
             if len(out) > 50_000:
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+                yield table()
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
+            yield table()
 
     columns = contexts.select("anchor", "body", "n", "left", "context")
-    return columns.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, _FOUND)
+    return columns.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, schema)
 
 
 def _counted(contexts: DataFrame, width: int) -> DataFrame:
@@ -217,6 +247,21 @@ def _counted(contexts: DataFrame, width: int) -> DataFrame:
     return strings.join(again, ["anchor", "repeat"]).select("anchor", "body", "at", F.lit(width).alias("length"), "repeat")
 
 
+def _candidates(docs: DataFrame, key: str, text: str, width: int, most_runs: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All runs with their places; those whose anchor has no other run but stands in several places; the text of all others that share one."""
+    row, check = _row_hashes(key, text)
+    keyed = docs.select(F.col(text).cast("binary").alias("text"), row.alias("row"), check.alias("check"))
+    runs = stored(_runs(keyed, width), "repeat-runs")
+    # Equal runs have equal text, so any of their places will do.
+    place = [F.any_value(c).alias(c) for c in ("row", "check", "start", "left", "starts")]
+    bodies = runs.groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("n"), *place)
+    sizes = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("bodies"), F.sum("n").alias("total")).filter("total > 1").drop("total")
+    sized = stored(bodies.join(sizes, "anchor").withColumn("crowded", F.col("bodies") > most_runs), "repeat-bodies")
+    contexts = stored(_contexts(keyed, sized.filter("bodies > 1"), width), "repeat-contexts")
+    whole = sized.filter("bodies = 1").select("anchor", "body", (F.col("starts") + width - 1).alias("length"))
+    return runs, whole, contexts
+
+
 def find_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = WIDTH, most_runs: int = MOST_RUNS) -> tuple[DataFrame, DataFrame]:
     """All repeats of at least ``width`` bytes: (runs, repeats).
 
@@ -226,22 +271,9 @@ def find_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wi
     they list every occurrence of every repeat.  A repeat longer than a run
     comes as a chain of overlapping ones.
     """
-    row, check = _row_hashes(key, text)
-    keyed = docs.select(F.col(text).cast("binary").alias("text"), row.alias("row"), check.alias("check"))
-    runs = stored(_runs(keyed, width), "repeat-runs")
-    shared = runs.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    place = F.struct("row", "check", "start", "left", "starts")
-    bodies = stored(
-        runs.join(shared, "anchor").groupBy("anchor", "body").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("place"))
-        .select("anchor", "body", "n", "place.*"),
-        "repeat-bodies",
-    )
-    sizes = bodies.groupBy("anchor").agg(F.count(F.lit(1)).alias("bodies"))
-    sized = bodies.join(sizes, "anchor").withColumn("crowded", F.col("bodies") > most_runs)
-    whole = sized.filter("bodies = 1").select("anchor", "body", F.lit(0).alias("at"), (F.col("starts") + width - 1).alias("length"), F.col("body").alias("repeat"))
-    contexts = stored(_contexts(keyed, sized.filter("bodies > 1"), width), "repeat-contexts")
-    repeats = whole.union(_compared(contexts.filter("NOT crowded"), width)).union(_counted(contexts.filter("crowded"), width))
-    return runs, repeats
+    runs, whole, contexts = _candidates(docs, key, text, width, most_runs)
+    found = _compared(contexts.filter("NOT crowded"), width, listed=True).union(_counted(contexts.filter("crowded"), width))
+    return runs, whole.select("anchor", "body", F.lit(0).alias("at"), "length", F.col("body").alias("repeat")).union(found)
 
 
 def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", width: int = WIDTH, most_runs: int = MOST_RUNS) -> DataFrame:
@@ -254,8 +286,11 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wid
     kept are replaced.
     """
     docs = docs.drop("removed", "kept")
-    runs, repeats = find_repeats(docs, key=key, text=text, width=width, most_runs=most_runs)
-    spans = repeats.groupBy("anchor", "body").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    runs, whole, contexts = _candidates(docs, key, text, width, most_runs)
+    crowded = _counted(contexts.filter("crowded"), width).groupBy("anchor", "body").agg(F.collect_set(F.struct("at", "length")).alias("spans"))
+    whole = whole.select("anchor", "body", F.array(F.struct(F.lit(0).alias("at"), "length")).alias("spans"))
+    # Stored, so that Spark can split a run that stands in very many places when it joins them.
+    spans = stored(whole.union(_compared(contexts.filter("NOT crowded"), width, listed=False)).union(crowded), "repeat-spans")
     places = runs.select("row", "check", "anchor", "body", "start").join(spans, ["anchor", "body"])
     lists = places.groupBy(F.col("row").alias("_row"), F.col("check").alias("_check")).agg(F.collect_list(F.struct("start", "spans")).alias("_found"))
     joined = docs.withColumns(dict(zip(("_row", "_check"), _row_hashes(key, text)))).join(lists, ["_row", "_check"], "left")

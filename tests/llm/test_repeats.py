@@ -31,7 +31,7 @@ def made_up():
     return [(i, t) for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("most_runs", [256, 3])  # suffix arrays, and crowded anchors counted by hash
+@pytest.mark.parametrize("most_runs", [1 << 14, 3])  # suffix arrays, and crowded anchors counted by hash
 def test_cut_bytes_equal_brute_force(spark, most_runs):
     rows = made_up() + [(0, made_up()[0][1]), (None, "no key"), (None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4).withColumn("row", F.lit("clashing name")).withColumn("kept", F.lit(1))
