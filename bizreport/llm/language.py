@@ -98,7 +98,8 @@ def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> La
     order = F.xxhash64("text")
     # A share of the texts that holds some times the wanted length; ranked only after this cut.
     share = F.pmod(order, F.lit(1 << 20)) < F.lit(4.0 * sample_chars + 400_000) / F.col("total") * (1 << 20)
-    drawn = rows.join(totals, "lang").filter(share).select("lang", "text").distinct()
+    # One row per language, far less than the automaton that each one gets.
+    drawn = rows.join(F.broadcast(totals), "lang").filter(share).select("lang", "text").distinct()
     before = Window.partitionBy("lang").orderBy(order, "text").rowsBetween(Window.unboundedPreceding, -1)
     kept = drawn.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).filter(F.col("before") < sample_chars)
     samples = (
