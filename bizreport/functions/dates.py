@@ -53,5 +53,5 @@ def whole_years_between(later: Column, earlier: Column) -> Column:
 
 
 def whole_days_between(start: Column, end: Column) -> Column:
-    """Whole days elapsed, truncated: 23:00 to 01:00 the next day is 0."""
-    return F.timestamp_diff("DAY", start, end)
+    """Whole days elapsed, truncated: 23:00 to 01:00 the next day is 0, in any session time zone."""
+    return F.extract(F.lit("DAY"), end - start).cast("long")

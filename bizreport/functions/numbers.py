@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 class Mask:
     """A numeric display format.
 
-    ``digits``    integer digits the format can hold; more prints ``#``.
+    ``digits``    integer digits the format is laid out for.
+    ``bounded``   more digits print ``#``; otherwise they widen the text.
     ``decimals``  digits after the decimal mark.
     ``grouped``   thousands groups every three integer digits.
     ``currency``  a ``$`` after the sign.
@@ -33,6 +34,7 @@ class Mask:
     currency: bool = False
     padded: bool = False
     int_zero: bool = True
+    bounded: bool = True
 
     @property
     def width(self) -> int:
@@ -49,14 +51,14 @@ class Mask:
 
 # Formats used by the reports, named by what they print.
 MONEY_8 = Mask(8, currency=True)          # $99,999,990
-MONEY_9 = Mask(9, currency=True)          # $999,999,990
+MONEY = Mask(9, currency=True, bounded=False)  # $1,234, of any size
 MONEY_7 = Mask(7, currency=True)          # $9,999,990
 GROUPED_7 = Mask(7)                       # 9,999,999
-GROUPED_8 = Mask(8)                       # 99,999,999
+GROUPED = Mask(9, bounded=False)          # 1,234, of any size
 GROUPED_9 = Mask(9)                       # 999,999,999
 GROUPED_6 = Mask(6)                       # 999,990
 GROUPED_11 = Mask(11)                     # 99,999,999,999
-RUT_PADDED = Mask(8, padded=True)         # right-aligned national ID number
+RUT_PADDED = Mask(8, padded=True, bounded=False)  # right-aligned national ID number
 USD_2 = Mask(2, decimals=2, grouped=False, int_zero=False)
 
 
@@ -71,8 +73,8 @@ def format_amount(
     """Format ``value`` under ``mask``; NULL stays NULL.
 
     The amount is rounded half away from zero to ``mask.decimals``.  A
-    negative amount prints ``-`` before the ``$``.  Too many integer digits
-    prints ``#`` over the whole width.  ``suffix`` is appended in every case
+    negative amount prints ``-`` before the ``$``.  Too many integer digits for
+    a bounded mask print ``#`` over the whole width.  ``suffix`` is appended in every case
     except NULL.
     """
     r = F.round(value, mask.decimals)
@@ -86,9 +88,8 @@ def format_amount(
     if (group_mark, decimal_mark) != (",", "."):
         body = F.translate(body, ",.", group_mark + decimal_mark)
     if mask.padded:
-        body = F.lpad(body, mask.width, " ")
-    limit = F.lit(10**mask.digits)
-    text = F.when(mag >= limit, F.lit("#" * mask.width)).otherwise(body)
+        body = F.when(F.length(body) < mask.width, F.lpad(body, mask.width, " ")).otherwise(body)
+    text = F.when(mag >= F.lit(10**mask.digits), F.lit("#" * mask.width)).otherwise(body) if mask.bounded else body
     if suffix:
         text = F.concat(text, F.lit(suffix))
     return F.when(r.isNotNull(), text)

@@ -9,11 +9,9 @@ from pyspark.sql.types import DateType, TimestampNTZType, TimestampType
 
 def _as_text(c: Column, dtype) -> Column:
     if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        frac = F.date_format(c, "SSSSSS")
-        return F.concat(
-            F.date_format(c, "yyyy-MM-dd HH:mm:ss"),
-            F.when(frac != F.lit("000000"), F.concat(F.lit("."), frac)).otherwise(F.lit("")),
-        )
+        # A cast prints the stored time; date_format would move it through the session's time zone.
+        text = c.cast("string")
+        return F.when(F.contains(text, F.lit(".")), F.rpad(text, 26, "0")).otherwise(text)
     if isinstance(dtype, DateType):
         return F.date_format(c, "yyyy-MM-dd")
     return c.cast("string")

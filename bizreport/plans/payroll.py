@@ -224,7 +224,7 @@ def bonus_rows(
         .otherwise(amount * F.lit(Decimal("0.07")))
     )
     rows = banded.select(
-        F.concat_ws("-", F.col("numrut").cast("string"), F.col("dvrut")).alias("rut"),
+        concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")).alias("rut"),
         concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")).alias("nombre_trabajador"),
         format_amount(salary, GROUPED_7).alias("sueldo_base"),
         F.coalesce(F.col("nro_ticket").cast("string"), F.lit(NO_INFO)).alias("num_ticket"),
@@ -275,7 +275,7 @@ def education_raises(p: Payroll) -> DataFrame:
     joined = chosen.join(p.bono_escolar, F.col("id_escolaridad_t") == F.col("id_escolar"))
     salary, pct = F.col("sueldo_base"), F.col("porc_bono")
     return joined.select(
-        F.concat_ws("-", F.col("numrut").cast("string"), F.col("dvrut")),
+        concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")),
         concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")),
         F.col("descrip"),
         F.concat(plain_decimal_text(pct), F.lit("%")),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreport.functions import concat_text, exact_mean, format_amount
-from bizreport.functions.numbers import GROUPED_8, GROUPED_11
+from bizreport.functions.numbers import GROUPED, GROUPED_11
 
 
 def income_brackets(cliente: DataFrame, min_income: int = 200000, max_income: int = 1800000) -> DataFrame:
@@ -32,7 +32,7 @@ def income_brackets(cliente: DataFrame, min_income: int = 200000, max_income: in
     )
     return (
         c.select(
-            concat_text(format_amount(F.col("numrut_cli"), GROUPED_8), "-", F.col("dvrut_cli")).alias("rut_formateado"),
+            concat_text(format_amount(F.col("numrut_cli"), GROUPED), "-", F.col("dvrut_cli")).alias("rut_formateado"),
             name.alias("nombre_completo"),
             F.col("celular_cli").alias("celular"),
             renta.alias("renta_mensual"),
@@ -85,13 +85,18 @@ def rent_per_area(propiedad: DataFrame, tipo_propiedad: DataFrame) -> DataFrame:
     0 fails the job (division by zero).  Ordered by ratio, descending.
     """
     joined = propiedad.join(tipo_propiedad, "id_tipo_propiedad")
+    rent, size = F.col("valor_arriendo"), F.col("superficie")
     g = joined.groupBy("desc_tipo_propiedad").agg(
         F.count("nro_propiedad").alias("total_propiedades"),
-        exact_mean(F.col("valor_arriendo")).alias("_rent"),
-        exact_mean(F.col("superficie")).alias("_area"),
+        exact_mean(rent).alias("_rent"), exact_mean(size).alias("_area"),
+        F.sum(rent).alias("_rents"), F.count(rent).alias("_n_rents"), F.sum(size).alias("_areas"), F.count(size).alias("_n_areas"),
     )
-    area = F.when(F.col("_area") == 0, F.raise_error(F.concat(F.lit("mean area is 0 for "), F.col("desc_tipo_propiedad"))))
-    ratio = F.round(F.col("_rent") / area.otherwise(F.col("_area"))).cast("decimal(18,0)")
+    # Mean over mean as one fraction of whole sums and counts, so that it is rounded once.
+    over = (F.col("_rents") * F.col("_n_areas")).cast("decimal(38,4)")
+    under = (F.col("_areas") * F.col("_n_rents")).cast("decimal(38,4)")
+    under = F.when(under == 0, F.raise_error(F.concat(F.lit("mean area is 0 for "), F.col("desc_tipo_propiedad")))).otherwise(under)
+    g = g.withColumns({"_over": F.abs(over), "_under": F.abs(under), "_sign": F.signum(over) * F.signum(under)})
+    ratio = (F.expr("(2 * _over + _under) div (2 * _under)") * F.col("_sign")).cast("decimal(18,0)")
     out = g.select(
         F.col("desc_tipo_propiedad").alias("tipo_propiedad"),
         F.col("total_propiedades").cast("long").alias("total_propiedades"),

@@ -23,6 +23,8 @@ result.
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +45,14 @@ def _quoted(location: str) -> str:
 
 
 def default_root(spark: SparkSession) -> str:
-    """Folder for published tables: ``<warehouse>/bizreport``."""
+    """Folder for published tables: ``<warehouse>/bizreport``.
+
+    On a cluster the session must name its warehouse, since the default one
+    lies on a single machine.
+    """
+    conf = spark.sparkContext.getConf()
+    if not conf.get("spark.master", "local").startswith("local") and not conf.contains("spark.sql.warehouse.dir"):
+        raise ValueError("set spark.sql.warehouse.dir to a folder that all executors share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/bizreport"
 
 
@@ -59,7 +68,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    folder = configured or default_root(spark).removesuffix("/bizreport") + "/_checkpoints"
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -67,7 +76,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 class TableStore:
     """Published tables of one application, under ``root``.
 
-    Every write goes to a new version folder ``<root>/<ns>/<name>/vNNNNNN``
+    Every write goes to a new version folder of its own
+    below ``<root>/<ns>/<name>``
     and only then is the catalog table re-pointed to it, so a reader sees the
     previous rows or the new ones, never a partial write, and nothing written
     earlier is deleted.  Pruning old versions is left to the operator.
@@ -87,43 +97,33 @@ class TableStore:
         path = jvm.org.apache.hadoop.fs.Path(location)
         return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _version_dirs(self, ns: str, name: str, committed: bool) -> list[int]:
-        base, fs = self._fs(self.path(ns, name))
-        if not fs.exists(base):
-            return []
-        found = []
-        for status in fs.listStatus(base):
-            m = re.fullmatch(r"v(\d+)", status.getPath().getName())
-            if m and status.isDirectory() and (not committed or fs.exists(status.getPath().suffix("/_SUCCESS"))):
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def _next_location(self, ns: str, name: str) -> tuple[int, str]:
-        version = max(self._version_dirs(ns, name, committed=False), default=0) + 1
-        return version, f"{self.path(ns, name)}/v{version:06d}"
+    def _next_location(self, ns: str, name: str) -> tuple[str, str]:
+        """A new version and its folder; the random part keeps simultaneous writers apart."""
+        version = f"v{time.time_ns() // 1000:017d}_{uuid.uuid4().hex[:12]}"
+        return version, f"{self.path(ns, name)}/{version}"
+
+    def _refuse_managed(self, qualified: str) -> None:
+        """Fail if Spark owns the files of that table, because replacing it would delete them."""
+        if self.spark.catalog.tableExists(qualified) and self.spark.catalog.getTable(qualified).tableType == "MANAGED":
+            raise ValueError(f"{qualified} is a managed table; publishing would delete its files")
 
     def _point(self, ns: str, name: str, location: str, *, keep_schema: bool = False) -> str:
-        """Make catalog table ``ns.name`` read ``location``."""
+        """Make catalog table ``ns.name`` read ``location``; the last of several writers wins."""
         _check_name(ns, name)
         qualified = f"{ns}.{name}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        if self.spark.catalog.tableExists(qualified):
-            same = keep_schema or self.spark.table(qualified).schema == self.spark.read.parquet(location).schema
-            if same:
-                self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(location)}")
-                self.spark.catalog.refreshTable(qualified)
-                return qualified
-            self.spark.sql(f"DROP TABLE {qualified}")  # external table: files stay
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quoted(location)}")
+        self._refuse_managed(qualified)
+        if self.spark.catalog.tableExists(qualified) and not keep_schema:
+            if self.spark.table(qualified).schema != self.spark.read.parquet(location).schema:
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # external table: files stay
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} USING parquet LOCATION {_quoted(location)}")
+        self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(location)}")
+        self.spark.catalog.refreshTable(qualified)
         return qualified
 
     def register_external(self, ns: str, name: str, location: str) -> DataFrame:
         """Name existing Parquet data ``ns.name`` in the catalog without copying it."""
-        _check_name(ns, name)
-        qualified = f"{ns}.{name}"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION {_quoted(location)}")
+        self._point(ns, name, location)
         return self.table(ns, name)
 
     def table(self, ns: str, name: str) -> DataFrame:
@@ -140,7 +140,7 @@ class TableStore:
         _, location = self._next_location(ns, name)
         df.write.mode("errorifexists").parquet(location)
         self._point(ns, name, location)
-        return self.table(ns, name)
+        return self.spark.read.parquet(location)
 
     def create_if_absent(self, ns: str, name: str, schema: StructType) -> str:
         """Create an empty fixed-schema table unless the catalog already has it."""
@@ -149,8 +149,8 @@ class TableStore:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
         if not self.spark.catalog.tableExists(qualified):
             cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            empty = f"{self.path(ns, name)}/v000000"
-            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet LOCATION {_quoted(empty)}")
+            _, empty = self._next_location(ns, name)
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({cols}) USING parquet LOCATION {_quoted(empty)}")
         return qualified
 
     def truncate_reload(self, df: DataFrame, ns: str, name: str) -> DataFrame:
@@ -167,33 +167,35 @@ class TableStore:
         _, location = self._next_location(ns, name)
         ordered.write.mode("errorifexists").parquet(location)
         self._point(ns, name, location, keep_schema=True)
-        return self.spark.table(qualified)
+        return self.spark.read.schema(target).parquet(location)
 
     # -- versions ----------------------------------------------------------
-    def versions(self, ns: str, name: str) -> list[int]:
+    def versions(self, ns: str, name: str) -> list[str]:
         """Committed versions of ``ns.name``, oldest first."""
-        return self._version_dirs(ns, name, committed=True)
+        base, fs = self._fs(self.path(ns, name))
+        found = fs.listStatus(base) if fs.exists(base) else []
+        return sorted(s.getPath().getName() for s in found if fs.exists(s.getPath().suffix("/_SUCCESS")))
 
-    def write_version(self, df: DataFrame, ns: str, name: str) -> int:
-        """Write ``df`` as the next version of ``ns.name`` and return its number.
+    def write_version(self, df: DataFrame, ns: str, name: str) -> str:
+        """Write ``df`` as a new version of ``ns.name``, point the table at it and return the version's name.
 
-        The new folder becomes visible to ``read_version`` only once Spark has
-        committed the write; earlier versions are left untouched.  One writer
-        per table is assumed.
+        The version becomes visible only once Spark has committed the write;
+        earlier versions are left untouched and stay readable.
         """
         version, location = self._next_location(ns, name)
         df.write.mode("errorifexists").parquet(location)
+        self._point(ns, name, location)
         return version
 
-    def read_version(self, ns: str, name: str, version: int | None = None) -> DataFrame:
+    def read_version(self, ns: str, name: str, version: str | None = None) -> DataFrame:
         """Read one committed version (the latest when ``version`` is None)."""
         committed = self.versions(ns, name)
         if not committed:
             raise FileNotFoundError(f"no committed version of {ns}.{name}")
-        v = committed[-1] if version is None else version
+        v = version or committed[-1]
         if v not in committed:
             raise FileNotFoundError(f"version {v} of {ns}.{name} is not committed")
-        return self.spark.read.parquet(f"{self.path(ns, name)}/v{v:06d}")
+        return self.spark.read.parquet(f"{self.path(ns, name)}/{v}")
 
     # -- layout and statistics -------------------------------------------
     def write_clustered(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -166,4 +167,25 @@ def test_uncommitted_version_is_not_readable(spark, store):
     assert store.versions("demo", "versions") == [v1]
     assert store.read_version("demo", "versions").count() == 3
     with pytest.raises(FileNotFoundError):
-        store.read_version("demo", "versions", v1 + 1)
+        store.read_version("demo", "versions", "v0")
+
+
+def test_two_writers_leave_the_rows_of_one(spark, store):
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(3):
+            sizes = [1000, 2000]
+            results = list(pool.map(lambda n: store.replace(spark.range(n), "writers", "both").count(), sizes))
+            assert results == sizes
+            assert store.table("writers", "both").count() in sizes
+
+
+def test_managed_tables_keep_their_files(spark, store):
+    spark.sql("CREATE DATABASE IF NOT EXISTS owned")
+    spark.range(5).write.mode("overwrite").saveAsTable("owned.libro")
+    for publish in (
+        lambda: store.replace(spark.range(1), "owned", "libro"),
+        lambda: store.register_external("owned", "libro", f'{data_dir("sf0.001")}/libro.parquet'),
+    ):
+        with pytest.raises(ValueError, match="managed"):
+            publish()
+    assert spark.table("owned.libro").count() == 5
