@@ -14,6 +14,7 @@ reading planes, where in the corpus each chunk starts and which keys it holds.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from bizreport.llm.batches import slices, text_bytes
-from bizreport.llm.byte_bpe import pieces
 from bizreport.sources import read_table
 from bizreport.sources.store import ensure_checkpoint_dir
 
@@ -51,6 +51,61 @@ def unpack_ids(planes: list[bytes]) -> np.ndarray:
     return np.concatenate(blocks) if blocks else np.zeros(0, "<u4")
 
 
+_MARK = "\x00"
+_CUT = r"\g<0>" + _MARK
+_WORDS = re.compile(r"\S(?=[ \n])")
+_BLANK_RUN = re.compile(r"\s[ \n]")
+#: Different words whose ids a task remembers; beyond it it starts anew.
+MEMORY_WORDS = 500_000
+
+
+def _cut(text: str) -> list[str]:
+    """The words of a text, each with the blank before it; a text that has the mark itself stays whole."""
+    if _MARK in text:
+        return [text]
+    if _BLANK_RUN.search(text):
+        return _WORDS.sub(_CUT, text).split(_MARK)
+    return text.replace(" ", _MARK + " ").replace("\n", _MARK + "\n").split(_MARK)
+
+
+class WordEncoder:
+    """Encodes texts word by word and remembers the ids of each word.
+
+    Words are cut where a visible character is followed by a space or line
+    feed; no token crosses that border, so the ids are those of the whole text.
+    """
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        self.known: dict[str, bytes] = {}
+        vocabulary = tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # bytes of each token: one character stands for a byte
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(c.ids, np.uint32) for c in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words from within texts: joined, they keep their borders, and the tokens' sizes tell them apart."""
+        for i in range(0, len(words), 20_000):
+            part = words[i : i + 20_000]
+            ids = self._ids(["".join(part)])[0]
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
+            raw, starts = ids.tobytes(), [0, *ends.tolist()]
+            self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, starts, starts[1:]))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if len(self.known) > MEMORY_WORDS:
+            self.known.clear()
+        cut = [_cut(t) for t in texts]
+        self._learn(list({w for words in cut for w in words[1:-1]} - self.known.keys()))
+        firsts = self._ids([words[0] for words in cut])
+        lasts = self._ids([words[-1] if len(words) > 1 else "" for words in cut])
+        ids = self.known.__getitem__
+        inner = (np.frombuffer(b"".join(map(ids, words[1:-1])), np.uint32) for words in cut)
+        return [np.concatenate(x) for x in zip(firsts, inner, lasts)]
+
+
 def write_token_ids(
     docs: DataFrame, path: str, tokenizer_path: str, end_id: int, *, key: str = "doc_id", text: str = "text",
     chunk_ids: int = CHUNK_IDS, block_ids: int = BLOCK_IDS,
@@ -74,6 +129,7 @@ def write_token_ids(
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
         tokenizer.encode_special_tokens = True
+        encoder = WordEncoder(tokenizer)
         shard, chunk, first = TaskContext.get().partitionId(), 0, 0
         keys: list[pa.Array] = []
         ids: list[np.ndarray] = []
@@ -88,11 +144,8 @@ def write_token_ids(
             return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
         for batch in slices(batches, "text", 1 << 20):
-            parts = [list(pieces(t.decode("utf-8", "replace"))) for t in text_bytes(batch.column(1))]
-            coded = iter(tokenizer.encode_batch_fast([p for ps in parts for p in ps], add_special_tokens=False))
-            for i, ps in enumerate(parts):
-                own = [np.array(next(coded).ids, np.uint32) for _ in ps]
-                ids.append(np.concatenate([*own, np.array([end_id], np.uint32)]))
+            for i, own in enumerate(encoder.encode([t.decode("utf-8", "replace") for t in text_bytes(batch.column(1))])):
+                ids.append(np.append(own, np.uint32(end_id)))
                 keys.append(batch.column(0).slice(i, 1))
                 size += len(ids[-1])
                 if size >= chunk_ids:
