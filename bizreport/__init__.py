@@ -15,7 +15,6 @@ Sub-packages:
 * ``sources``   -- declared schemas, typed readers and the table store
   (replace, truncate-reload, versions, views, aliases, clustered layout).
 * ``plans``     -- the reports and jobs, one module per business domain.
-* ``streaming`` -- intentionally empty: every job here is a batch job.
 """
 
 __all__ = ["functions", "operators", "sources", "plans"]
