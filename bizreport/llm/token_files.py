@@ -13,6 +13,7 @@ reading planes, where in the corpus each chunk starts and which keys it holds.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import uuid
@@ -20,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -55,17 +57,15 @@ _MARK = "\x00"
 _CUT = r"\g<0>" + _MARK
 _WORDS = re.compile(r"\S(?=[ \n])")
 _BLANK_RUN = re.compile(r"\s[ \n]")
-#: Different words whose ids a task remembers; beyond it it starts anew.
-MEMORY_WORDS = 500_000
+#: Different words whose ids a worker remembers; beyond it only those of the latest texts stay.
+MEMORY_WORDS = 1_000_000
 
 
-def _cut(text: str) -> list[str]:
-    """The words of a text, each with the blank before it; a text that has the mark itself stays whole."""
-    if _MARK in text:
-        return [text]
+def _marked(text: str) -> str:
+    """The text with a mark after each word that a space or line feed follows."""
     if _BLANK_RUN.search(text):
-        return _WORDS.sub(_CUT, text).split(_MARK)
-    return text.replace(" ", _MARK + " ").replace("\n", _MARK + "\n").split(_MARK)
+        return _WORDS.sub(_CUT, text)
+    return text.replace(" ", _MARK + " ").replace("\n", _MARK + "\n")
 
 
 class WordEncoder:
@@ -94,16 +94,46 @@ class WordEncoder:
             raw, starts = ids.tobytes(), [0, *ends.tolist()]
             self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, starts, starts[1:]))
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _recall(self, words: list[str]) -> list[bytes]:
+        self._learn([w for w in words if w not in self.known])
+        found = [self.known[w] for w in words]
         if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
-        cut = [_cut(t) for t in texts]
-        self._learn(list({w for words in cut for w in words[1:-1]} - self.known.keys()))
-        firsts = self._ids([words[0] for words in cut])
-        lasts = self._ids([words[-1] if len(words) > 1 else "" for words in cut])
-        ids = self.known.__getitem__
-        inner = (np.frombuffer(b"".join(map(ids, words[1:-1])), np.uint32) for words in cut)
-        return [np.concatenate(x) for x in zip(firsts, inner, lasts)]
+            self.known = dict(zip(words, found))
+        return found
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of each text.  A text's first and last word lack a border, so they are encoded on their own."""
+        whole = {i: self._ids([t])[0] for i, t in enumerate(texts) if _MARK in t}
+        cut = pa.compute.split_pattern(pa.array(["" if i in whole else _marked(t) for i, t in enumerate(texts)], pa.large_string()), _MARK)
+        words = cut.values.dictionary_encode()
+        codes, ends = words.indices.to_numpy().astype(np.int64), cut.offsets.to_numpy()[1:].astype(np.int64)
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        more = ends - starts > 1
+
+        edges = np.concatenate([starts, ends[more] - 1])
+        edge_ids = [x.tobytes() for x in self._ids(cut.values.take(pa.array(edges)).to_pylist())]
+        codes[edges] = len(words.dictionary) + np.arange(len(edges))
+        used = np.zeros(len(words.dictionary) + len(edges), bool)
+        used[codes] = True
+        inner = words.dictionary.take(pa.array(np.flatnonzero(used[: len(words.dictionary)])))
+        table = pa.array([*self._recall(inner.to_pylist()), *edge_ids], pa.large_binary())
+
+        laid = table.take(pa.array((np.cumsum(used) - 1)[codes]))
+        _, places, raw = laid.buffers()
+        places = np.frombuffer(places, np.int64, len(laid) + 1) // 4
+        parts = np.split(np.frombuffer(raw or b"", np.uint32, places[-1]), places[ends[:-1]])
+        return [whole.get(i, part) for i, part in enumerate(parts)]
+
+
+@functools.lru_cache(maxsize=1)
+def word_encoder(tokenizer_path: str) -> WordEncoder:
+    """The encoder of a tokenizer file; a Python worker keeps it, and the words it knows, from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core to a task
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_path)
+    tokenizer.encode_special_tokens = True
+    return WordEncoder(tokenizer)
 
 
 def write_token_ids(
@@ -124,12 +154,7 @@ def write_token_ids(
     schema = StructType([*fixed.fields, StructField("keys", StructType.fromDDL(f"k array<{kind.simpleString()}>")["k"].dataType)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core to a task
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer_path)
         shard, chunk, first = TaskContext.get().partitionId(), 0, 0
         keys: list[pa.Array] = []
         ids: list[np.ndarray] = []
@@ -143,7 +168,7 @@ def write_token_ids(
             arrays.append(pa.ListArray.from_arrays(pa.array([0, len(held)], pa.int32()), held))
             return pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
-        for batch in slices(batches, "text", 1 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             for i, own in enumerate(encoder.encode([t.decode("utf-8", "replace") for t in text_bytes(batch.column(1))])):
                 ids.append(np.append(own, np.uint32(end_id)))
                 keys.append(batch.column(0).slice(i, 1))
