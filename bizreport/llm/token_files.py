@@ -90,13 +90,18 @@ class WordEncoder:
         for i in range(0, len(words), 20_000):
             part = words[i : i + 20_000]
             ids = self._ids(["".join(part)])[0]
-            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in part])) + 1
-            raw, starts = ids.tobytes(), [0, *ends.tolist()]
-            self.known.update((w, raw[4 * a : 4 * b]) for w, a, b in zip(part, starts, starts[1:]))
+            lengths = pa.compute.binary_length(pa.array(part)).to_numpy()
+            ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(lengths, dtype=np.int64)) + 1
+            places = pa.array(np.concatenate([[0], 4 * ends]), pa.int32())
+            own = pa.Array.from_buffers(pa.binary(), len(part), [None, places.buffers()[1], pa.py_buffer(ids)])
+            self.known.update(zip(part, own.to_pylist()))
 
     def _recall(self, words: list[str]) -> list[bytes]:
-        self._learn([w for w in words if w not in self.known])
-        found = [self.known[w] for w in words]
+        found = list(map(self.known.get, words))
+        new = [w for w, ids in zip(words, found) if ids is None]
+        if new:
+            self._learn(new)
+            found = list(map(self.known.get, words))
         if len(self.known) > MEMORY_WORDS:
             self.known = dict(zip(words, found))
         return found
