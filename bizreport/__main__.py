@@ -24,6 +24,7 @@ JOBS = {
     "invoice_date_clustering": billing.invoice_date_clustering,
     "invoice_year_reload": billing.invoice_year_reload_job,
     "billing_report_set": billing.billing_report_set,
+    "customer_billing_statement": billing.customer_billing_statement_job,
     "dual_sector_fees": consulting.dual_sector_fees_job,
     "monthly_fees": consulting.monthly_fees_report,
     "salary_audit": consulting.salary_audit_job,
@@ -36,8 +37,11 @@ JOBS = {
     "engagement_date_clustering": consulting.engagement_date_clustering,
     "surname_lookup_key": consulting.surname_lookup_key,
     "load_consulting_tables": consulting.load_consulting_tables,
+    "fee_history_append": consulting.fee_history_append,
+    "consulting_publish": consulting.consulting_publish,
     "book_stock": library.book_stock_report,
-    "high_use_books": library.high_use_books,
+    "high_use_books": library.high_use_books_job,
+    "peak_book_loans": library.peak_book_loans_job,
     "loan_fine_bands": library.loan_fine_bands_job,
     "loan_date_clustering": library.loan_date_clustering,
     "loan_table_profile": library.loan_table_profile,
@@ -74,7 +78,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
-        result.show(args.show, truncate=False)
+        rows = result.take(args.show + 1)
+        spark.createDataFrame(rows[: args.show], result.schema).show(args.show, truncate=False)
+        if len(rows) > args.show:
+            print(f"There are more rows than these {args.show}: --show N prints more, --out PATH writes all.")
     return 0
 
 

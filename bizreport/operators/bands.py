@@ -1,9 +1,8 @@
 """Band tables: value ranges mapped to a label, rate or fine.
 
-Bands are job parameters, so their number is known and small.  A band lookup
-that must yield at most one value per row is evaluated as a column
-expression (no join at all); a band join that may repeat rows is a broadcast
-range join against a DataFrame built from the same short list.
+A band lookup that must yield at most one value per row takes a list of
+bands and is evaluated as a column expression (no join at all).  A band join
+may repeat rows; its bands are a list or a table of any length.
 """
 
 from __future__ import annotations
@@ -16,8 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-_MAX_BANDS = 10_000
-
 
 @dataclass(frozen=True)
 class Band:
@@ -29,8 +26,6 @@ class Band:
 def _check(bands: Sequence[Band]) -> None:
     if not bands:
         raise ValueError("at least one band is required")
-    if len(bands) > _MAX_BANDS:
-        raise ValueError(f"{len(bands)} bands; band tables are expected to be small")
 
 
 def band_value(x: Column, bands: Sequence[Band], *, closed_high: bool = False, what: str = "band") -> Column:
@@ -52,16 +47,23 @@ def band_join(
     spark: SparkSession,
     df: DataFrame,
     x: Column,
-    bands: Sequence[Band],
+    bands: Sequence[Band] | DataFrame,
     value_name: str,
     value_type: DataType,
 ) -> DataFrame:
     """Inner range join of ``x`` to closed bands ``[low, high]``.
 
     Rows outside every band drop; a row inside two overlapping bands comes
-    out twice.  The band side is built from the parameter list, so its size
-    is bounded and it is broadcast.
+    out twice.  ``bands`` is a list or a table with columns ``low``, ``high``
+    and ``value``; Spark decides by its size whether to broadcast it.
     """
+    if isinstance(bands, DataFrame):
+        table = bands.select(
+            F.col("low").cast("long").alias("_band_low"),
+            F.col("high").cast("long").alias("_band_high"),
+            F.col("value").cast(value_type).alias(value_name),
+        )
+        return _range_join(df, x, table)
     _check(bands)
     schema = StructType([
         StructField("_band_low", LongType(), False),
@@ -70,5 +72,9 @@ def band_join(
     ])
     rows = [(int(b.low), int(b.high), Decimal(str(b.value)) if isinstance(b.value, float) else b.value) for b in bands]
     table = spark.createDataFrame(rows, schema)
-    joined = df.join(F.broadcast(table), (x >= F.col("_band_low")) & (x <= F.col("_band_high")), "inner")
+    return _range_join(df, x, table)
+
+
+def _range_join(df: DataFrame, x: Column, table: DataFrame) -> DataFrame:
+    joined = df.join(table, (x >= F.col("_band_low")) & (x <= F.col("_band_high")), "inner")
     return joined.drop("_band_low", "_band_high")

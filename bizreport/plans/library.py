@@ -12,7 +12,7 @@ import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
@@ -58,6 +58,7 @@ def book_stock(libro: DataFrame, ejemplar: DataFrame, prestamo: DataFrame, as_of
 
 
 STOCK_TABLE = "control_stock_libros"
+STOCK_ALIAS = "syn_" + STOCK_TABLE
 
 
 def book_stock_report(spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF) -> DataFrame:
@@ -65,7 +66,7 @@ def book_stock_report(spark: SparkSession, folder: str, store: TableStore | None
     store = store or TableStore(spark)
     report = book_stock(*(read_table(spark, folder, t) for t in ("libro", "ejemplar", "prestamo")), as_of)
     store.replace(report, NS, STOCK_TABLE)
-    alias = store.alias(STOCK_TABLE, f"{NS}.{STOCK_TABLE}")
+    alias = store.alias(STOCK_ALIAS, f"{NS}.{STOCK_TABLE}")
     return spark.table(alias).orderBy(F.col("id_libro").asc_nulls_last())
 
 
@@ -88,15 +89,88 @@ FROM s ORDER BY id_libro
 """
 
 
-def high_use_books(spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+def high_use_books(spark: SparkSession) -> DataFrame:
     """Consumer read of the stored book-stock table (through its alias): high use only."""
+    return spark.table(f"{NS}.{STOCK_ALIAS}").filter(F.col("indicador_uso") == "Alto")
+
+
+def high_use_books_job(
+    spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Store book stock, then read its high-use books the way consumers do."""
     book_stock_report(spark, folder, store, as_of)
-    return spark.table(f"global_temp.{STOCK_TABLE}").filter(F.col("indicador_uso") == "Alto")
+    return high_use_books(spark)
 
 
 HIGH_USE_BOOKS_SQL = f"SELECT * FROM ({BOOK_STOCK_SQL}) WHERE indicador_uso = 'Alto'"
 
 
+# ---------------------------------------------------------------------------
+# Loans open at the same time
+# ---------------------------------------------------------------------------
+def peak_book_loans(libro: DataFrame, ejemplar: DataFrame, prestamo: DataFrame) -> DataFrame:
+    """Per book, the most loans ever open at one moment, against its copies.
+
+    A loan is open from its start until just before its return, for ever
+    without one.  The running number of open loans is built in two steps,
+    within each month of a book and then over its months, so that the loans
+    of a popular book are shared among tasks.
+    """
+    start, back = F.col("fecha_inicio"), F.col("fecha_entrega")
+    loans = prestamo.select("prestamoid", "libroid", "fecha_inicio", "fecha_entrega").distinct()
+    opened = loans.filter(back.isNull() | (back > start))
+    changes = (
+        opened.select("libroid", start.alias("t"), F.lit(1).alias("d"))
+        .unionByName(opened.filter(back.isNotNull()).select("libroid", back.alias("t"), F.lit(-1).alias("d")))
+        .groupBy("libroid", "t")
+        .agg(F.sum("d").alias("d"))
+        .withColumn("month", F.year("t") * 12 + F.month("t"))
+    )
+    within = Window.partitionBy("libroid", "month").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    months = (
+        changes.withColumn("open", F.sum("d").over(within))
+        .groupBy("libroid", "month")
+        .agg(F.max("open").alias("peak"), F.sum("d").alias("net"))
+    )
+    earlier = Window.partitionBy("libroid").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (
+        months.withColumn("peak", F.col("peak") + F.coalesce(F.sum("net").over(earlier), F.lit(0)))
+        .groupBy("libroid")
+        .agg(F.max("peak").alias("peak"))
+    )
+    copies = ejemplar.groupBy("libroid").agg(F.count(F.lit(1)).alias("copies"))
+    peak, owned = F.coalesce("peak", F.lit(0)), F.coalesce("copies", F.lit(0))
+    return libro.join(copies, "libroid", "left").join(peaks, "libroid", "left").select(
+        F.col("libroid").alias("id_libro"),
+        "nombre_libro",
+        owned.alias("total_ejemplares"),
+        peak.alias("max_prestamos"),
+        F.greatest(peak - owned, F.lit(0)).cast("long").alias("faltantes"),
+    )
+
+
+def peak_book_loans_job(spark: SparkSession, folder: str) -> DataFrame:
+    return peak_book_loans(*(read_table(spark, folder, t) for t in ("libro", "ejemplar", "prestamo")))
+
+
+PEAK_BOOK_LOANS_SQL = """
+WITH p AS (
+  SELECT DISTINCT prestamoid, libroid, fecha_inicio AS a, coalesce(fecha_entrega, TIMESTAMP '9999-01-01') AS b FROM prestamo
+),
+peak AS (
+  SELECT libroid, max(n) AS n FROM (
+    SELECT x.libroid, x.prestamoid, count(*) AS n
+    FROM p x JOIN p y ON x.libroid = y.libroid AND y.a <= x.a AND x.a < y.b
+    WHERE x.a < x.b GROUP BY ALL
+  ) GROUP BY libroid
+),
+c AS (SELECT libroid, count(*) AS n FROM ejemplar GROUP BY libroid)
+SELECT l.libroid AS id_libro, l.nombre_libro, coalesce(c.n, 0) AS total_ejemplares, coalesce(peak.n, 0) AS max_prestamos,
+  greatest(coalesce(peak.n, 0) - coalesce(c.n, 0), 0) AS faltantes
+FROM libro l LEFT JOIN c ON c.libroid = l.libroid LEFT JOIN peak ON peak.libroid = l.libroid
+"""
+
+
 # ---------------------------------------------------------------------------
 # Late returns and fines
 # ---------------------------------------------------------------------------
@@ -247,16 +321,16 @@ LIBRARY_ALIASES = {"s_libro": "libro", "s_ejemplar": "ejemplar", "s_prestamo": "
 def library_aliases(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Name the three library tables in the catalog and publish ``s_*`` aliases.
 
-    Consumers read ``global_temp.s_libro`` etc. without knowing where the
+    Consumers read ``library.s_libro`` etc. without knowing where the
     owner keeps the tables; an alias always shows the table's current rows.
     Returns the rows read through ``s_libro``.
     """
     store = store or TableStore(spark)
     for alias, table in LIBRARY_ALIASES.items():
         read_table(spark, folder, table)  # type check of the raw file
-        store.register_external(NS, table, f"{folder.rstrip('/')}/{table}.parquet")
-        store.alias(alias, f"{NS}.{table}")
-    return spark.table("global_temp.s_libro")
+        store.register_external(NS, f"{table}_fuente", f"{folder.rstrip('/')}/{table}.parquet")
+        store.alias(alias, f"{NS}.{table}_fuente")
+    return spark.table(f"{NS}.s_libro")
 
 
 LIBRARY_ALIASES_SQL = "SELECT * FROM libro"
@@ -271,8 +345,8 @@ def load_library_tables(spark: SparkSession, folder: str, store: TableStore | No
     store = store or TableStore(spark)
     for name in LIBRARY:
         if name != "prestamo":
-            store.replace(read_table(spark, folder, name), NS, name + "_cargado")
-    return store.replace(read_table(spark, folder, "prestamo").distinct(), NS, "prestamo_cargado")
+            store.replace(read_table(spark, folder, name), NS, name)
+    return store.replace(read_table(spark, folder, "prestamo").distinct(), NS, "prestamo")
 
 
 LOAD_LIBRARY_TABLES_SQL = "SELECT DISTINCT * FROM prestamo"

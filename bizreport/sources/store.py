@@ -169,6 +169,27 @@ class TableStore:
         self._point(ns, name, location, keep_schema=True)
         return self.spark.read.schema(target).parquet(location)
 
+    def start_history(self, ns: str, name: str) -> str:
+        """A new, empty folder for a table that grows by ``append_absent``."""
+        return self._next_location(ns, name)[1]
+
+    def append_absent(self, df: DataFrame, location: str, part: str) -> DataFrame:
+        """Append the rows of ``df`` whose value of ``part`` the table at ``location`` lacks.
+
+        Each value has a folder of its own, which appears as a whole when the
+        write commits.  A repeated run adds nothing, a restarted one only what
+        is missing, and stored rows are never rewritten.
+        """
+        path, fs = self._fs(location)
+        schema = StructType([*[f for f in df.schema if f.name != part], df.schema[part]])
+        if fs.exists(path):
+            stored = self.spark.read.schema(schema).parquet(location).select(part).distinct()
+            df = df.join(stored, part, "left_anti")
+        # Rebalancing puts a part in few files and splits a large one.
+        laid = df.hint("rebalance", part).write.partitionBy(part).mode("overwrite")
+        laid.option("partitionOverwriteMode", "dynamic").parquet(location)
+        return self.spark.read.schema(schema).parquet(location)
+
     # -- versions ----------------------------------------------------------
     def versions(self, ns: str, name: str) -> list[str]:
         """Committed versions of ``ns.name``, oldest first."""
@@ -259,10 +280,16 @@ class TableStore:
 
         The alias is a view over the name, resolved again at every read, so
         it always shows the target's current rows.  Re-publishing an alias
-        re-points it.
+        re-points it.  An alias of a table is a view in the catalog, in the
+        table's database, and lasts as long as the table; an alias of a
+        published view lasts as long as that view, until the application ends.
         """
         _check_name(alias)
         if not all(_NAME.match(p) for p in target.split(".")):
             raise ValueError(f"not a qualified name: {target!r}")
-        self.spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {alias} AS SELECT * FROM {target}")
-        return f"global_temp.{alias}"
+        ns = target.rpartition(".")[0]
+        if ns == "global_temp":
+            self.spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {alias} AS SELECT * FROM {target}")
+        else:
+            self.spark.sql(f"CREATE OR REPLACE VIEW {ns}.{alias} AS SELECT * FROM {target}")
+        return f"{ns}.{alias}"

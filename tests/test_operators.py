@@ -100,3 +100,10 @@ def test_profile_matches_brute_force(spark):
     assert got["n"] == (4, 1, 2, "1", "7")
     assert got["t"] == (4, 1, 3, "2019-05-06 07:08:09", "2020-01-01 10:00:00.000005")
     assert got["s"] == (4, 1, 2, "a", "b")
+
+
+def test_band_join_takes_a_table(spark):
+    df = spark.createDataFrame([(1, 5), (2, 20_001), (3, -1)], "id long, t long")
+    bands = spark.range(20_000).select((F.col("id") * 2).alias("low"), (F.col("id") * 2 + 1).alias("high"), F.col("id").cast("string").alias("value"))
+    out = band_join(spark, df, F.col("t"), bands, "band", StringType())
+    assert sorted((r.id, r.band) for r in out.collect()) == [(1, "2"), (2, "10000")]

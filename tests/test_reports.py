@@ -13,6 +13,8 @@ CASES = [
     (billing.load_billing_tables, billing.LOAD_BILLING_TABLES_SQL),
     (billing.invoice_date_clustering, billing.INVOICE_DATE_CLUSTERING_SQL),
     (billing.invoice_year_reload_job, billing.INVOICE_YEAR_RELOAD_SQL),
+    (billing.customer_billing_statement_job, billing.CUSTOMER_BILLING_STATEMENT_SQL),
+    (consulting.fee_history_append, consulting.FEE_HISTORY_APPEND_SQL),
     (consulting.dual_sector_fees_job, consulting.DUAL_SECTOR_FEES_SQL),
     (consulting.company_engagement_counts_job, consulting.COMPANY_ENGAGEMENT_COUNTS_SQL),
     (consulting.professional_lookup_or_count_job, consulting.PROFESSIONAL_LOOKUP_OR_COUNT_SQL),
@@ -21,7 +23,8 @@ CASES = [
     (consulting.surname_lookup_key, consulting.SURNAME_LOOKUP_KEY_SQL),
     (consulting.load_consulting_tables, consulting.LOAD_CONSULTING_TABLES_SQL),
     (library.book_stock_report, library.BOOK_STOCK_SQL),
-    (library.high_use_books, library.HIGH_USE_BOOKS_SQL),
+    (library.high_use_books_job, library.HIGH_USE_BOOKS_SQL),
+    (library.peak_book_loans_job, library.PEAK_BOOK_LOANS_SQL),
     (library.loan_fine_bands_job, library.LOAN_FINE_BANDS_SQL),
     (library.loan_date_clustering, library.LOAN_DATE_CLUSTERING_SQL),
     (library.loan_table_profile, library.LOAN_TABLE_PROFILE_SQL),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
@@ -66,8 +67,8 @@ def test_schema_mismatch_fails(spark):
 def test_alias_shows_current_rows(spark, store):
     path = data_dir("sf0.001")
     library.library_aliases(spark, path, store)
-    assert spark.table("global_temp.s_prestamo").count() == spark.read.parquet(os.path.join(path, "prestamo.parquet")).count()
-    assert spark.newSession().table("global_temp.s_libro").count() == spark.read.parquet(os.path.join(path, "libro.parquet")).count()
+    assert spark.table("library.s_prestamo").count() == spark.read.parquet(os.path.join(path, "prestamo.parquet")).count()
+    assert spark.newSession().table("library.s_libro").count() == spark.read.parquet(os.path.join(path, "libro.parquet")).count()
 
 
 def _plan(df) -> str:
@@ -189,3 +190,36 @@ def test_managed_tables_keep_their_files(spark, store):
         with pytest.raises(ValueError, match="managed"):
             publish()
     assert spark.table("owned.libro").count() == 5
+
+
+def test_history_grows_by_missing_months_only(spark, store):
+    asesoria = billing.read_table(spark, data_dir("sf0.001"), "asesoria")
+    place = store.start_history("consulting", "h")
+    early = consulting.fees_per_month(asesoria, dt.date(2025, 6, 10))
+    files = set(store.append_absent(early, place, "mes").inputFiles())
+    whole = consulting.fees_per_month(asesoria, dt.date(2026, 6, 10))
+    grown = store.append_absent(whole, place, "mes")
+    assert files < set(grown.inputFiles())
+    again = store.append_absent(whole, place, "mes")
+    assert set(again.inputFiles()) == set(grown.inputFiles()) and again.count() == whole.count()
+
+
+def test_consulting_job_raises_once(spark, store):
+    path = data_dir("sf0.001")
+    first = {r.objeto: (r.n_filas, r.total) for r in consulting.consulting_publish(spark, path, store).collect()}
+    assert first == {r.objeto: (r.n_filas, r.total) for r in consulting.consulting_publish(spark, path, store).collect()}
+    professionals, engagements = (billing.read_table(spark, path, t) for t in ("profesional", "asesoria"))
+    raised = consulting.salary_raise(professionals, engagements).agg(F.sum("sueldo")).first()[0]
+    assert first["profesional"] == (professionals.count(), raised)
+    stored = spark.newSession().table("consulting.profesional_versiones")
+    assert stored.agg(F.sum("sueldo")).first()[0] == raised
+    before = store.read_version("consulting", "profesional_versiones", store.versions("consulting", "profesional_versiones")[-2])
+    assert before.agg(F.sum("sueldo")).first()[0] == professionals.agg(F.sum("sueldo")).first()[0]
+
+
+def test_invoices_without_customer_complete_the_statement(spark, store):
+    path = data_dir("odd")
+    invoices = billing.read_table(spark, path, "factura")
+    rows = billing.customer_billing_statement_job(spark, path, store).agg(F.sum("n_facturas")).first()[0]
+    aside = store.table("billing", "facturas_sin_cliente")
+    assert rows + aside.count() == invoices.select("numfactura").distinct().count()
