@@ -20,8 +20,9 @@ def _as_text(c: Column, dtype) -> Column:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: columna, n_filas, n_nulos, n_distintos, minimo, maximo.
 
-    Every row is read (no sampling).  All statistics come from one
-    aggregation; the extremes are computed on the typed values and only then
+    Every row is read (no sampling).  Counts and extremes come from one
+    aggregation, and each column's distinct values from a scan of that column
+    alone.  The extremes are computed on the typed values and only then
     printed, so numbers and timestamps compare by value, not as text.
     """
     fields = df.schema.fields
@@ -30,7 +31,6 @@ def profile_columns(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         aggs += [
             F.count(c).alias(f"_nn{i}"),
-            F.count_distinct(c).alias(f"_nd{i}"),
             F.min(c).alias(f"_min{i}"),
             F.max(c).alias(f"_max{i}"),
         ]
@@ -40,7 +40,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
             F.lit(f.name).alias("columna"),
             F.col("_rows").alias("n_filas"),
             (F.col("_rows") - F.col(f"_nn{i}")).alias("n_nulos"),
-            F.col(f"_nd{i}").alias("n_distintos"),
+            df.agg(F.count_distinct(F.col(f"`{f.name}`"))).scalar().alias("n_distintos"),
             _as_text(F.col(f"_min{i}"), f.dataType).alias("minimo"),
             _as_text(F.col(f"_max{i}"), f.dataType).alias("maximo"),
         )

@@ -45,7 +45,7 @@ PADDED_4 = Mask(4, padded=True)
 class Payroll:
     trabajador: DataFrame
     tipo_trabajador: DataFrame
-    comuna_ciudad: DataFrame
+    comuna_ciudad: DataFrame | None = None
     tickets_concierto: DataFrame | None = None
     comisiones_ticket: DataFrame | None = None
     isapre: DataFrame | None = None
@@ -72,16 +72,14 @@ def worker_roster(p: Payroll, low: int = 650000, high: int = 3000000) -> DataFra
     )
     name = concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno"))
     return (
-        joined.select(
+        joined.orderBy(title_case(F.col("nombre_ciudad")).desc_nulls_first(), F.col("sueldo_base").asc_nulls_last())
+        .select(
             _rut_padded().alias("rut_trabajador"),
             title_case(name).alias("nombre_completo"),
             F.col("desc_categoria").alias("tipo_trabajador"),
             title_case(F.col("nombre_ciudad")).alias("ciudad"),
             format_amount(F.round("sueldo_base"), MONEY_7).alias("sueldo_base"),
-            F.col("sueldo_base").alias("_salary"),
         )
-        .orderBy(F.col("ciudad").desc_nulls_first(), F.col("_salary").asc_nulls_last())
-        .drop("_salary")
     )
 
 
@@ -109,15 +107,16 @@ def cashier_sales(p: Payroll, min_sales: int = 50000) -> DataFrame:
         .filter(F.col("_sales") > min_sales)
     )
     named = per_worker.join(cashiers, F.col("numrut_t") == F.col("numrut")).join(p.comuna_ciudad, "id_ciudad")
-    return named.select(
+    sales = format_amount(F.col("_sales"), MONEY_7)
+    return named.orderBy(sales.desc_nulls_first()).select(
         _rut_padded().alias("rut_trabajador"),
         title_case(concat_text(F.col("nombre"), " ", F.col("appaterno"))).alias("nombre_trabajador"),
         "total_tickets",
-        format_amount(F.col("_sales"), MONEY_7).alias("total_vendido"),
+        sales.alias("total_vendido"),
         format_amount(F.col("_commission"), MONEY_7).alias("comision_total"),
         F.col("desc_categoria").alias("tipo_trabajador"),
         title_case(F.col("nombre_ciudad")).alias("ciudad_trabajador"),
-    ).orderBy(F.col("total_vendido").desc_nulls_first())
+    )
 
 
 def worker_benefits(p: Payroll, as_of: dt.date, *, public_insurer: str = "FONASA") -> DataFrame:
@@ -147,7 +146,8 @@ def worker_benefits(p: Payroll, as_of: dt.date, *, public_insurer: str = "FONASA
     health = F.round(F.when(F.col("nombre_isapre") == public_insurer, salary * F.lit(Decimal("0.01"))).otherwise(F.lit(Decimal(0))))
     seniority = F.round(salary * F.when(tenure <= 10, F.lit(Decimal("0.10"))).otherwise(F.lit(Decimal("0.15"))))
     return (
-        joined.select(
+        joined.orderBy(F.col("numrut").asc_nulls_last())
+        .select(
             _rut_padded().alias("rut_trabajador"),
             title_case(concat_text(F.col("nombre"), " ", F.col("appaterno"))).alias("nombre_trabajador"),
             F.year("fecing").cast("long").alias("anio_ingreso"),
@@ -159,10 +159,7 @@ def worker_benefits(p: Payroll, as_of: dt.date, *, public_insurer: str = "FONASA
             format_amount(seniority, PADDED_7).alias("bono_antiguedad"),
             "nombre_afp",
             F.col("desc_estcivil").alias("estado_civil"),
-            "numrut",
         )
-        .orderBy(F.col("numrut").asc_nulls_last())
-        .drop("numrut")
     )
 
 
@@ -223,7 +220,13 @@ def bonus_rows(
         .when(amount <= 100000, amount * F.lit(Decimal("0.05")))
         .otherwise(amount * F.lit(Decimal("0.07")))
     )
-    rows = banded.select(
+    typed = banded.select(
+        "numrut", "dvrut", "nombre", "appaterno", "apmaterno", "sueldo_base", "nro_ticket", "monto_ticket", "direccion",
+        "nombre_ciudad", "nombre_afp", "nombre_isapre", "_pct",
+    )
+    numbered = number_rows(typed, [F.col("numrut").asc_nulls_last(), F.col("_pct").asc_nulls_last()])
+    return numbered.select(
+        "num",
         concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")).alias("rut"),
         concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")).alias("nombre_trabajador"),
         format_amount(salary, GROUPED_7).alias("sueldo_base"),
@@ -234,11 +237,7 @@ def bonus_rows(
         F.coalesce(F.round(bonus).cast("string"), F.lit(NO_INFO)).alias("bonif_x_ticket"),
         F.coalesce(F.round(salary + bonus).cast("string"), salary.cast("string")).alias("simulacion_x_ticket"),
         F.round(salary * (F.lit(1) + F.col("_pct") / F.lit(100))).cast("string").alias("simulacion_antiguedad"),
-        F.col("numrut").alias("_rut"),
-        F.col("_pct"),
     )
-    numbered = number_rows(rows, [F.col("_rut").asc_nulls_last(), F.col("_pct").asc_nulls_last()])
-    return numbered.select(*[f.name for f in BONUS_SCHEMA.fields])
 
 
 def bonus_load(spark: SparkSession, p: Payroll, store: TableStore, as_of: dt.date, **kwargs) -> DataFrame:

@@ -31,14 +31,14 @@ def income_brackets(cliente: DataFrame, min_income: int = 200000, max_income: in
         .otherwise("TRAMO 4")
     )
     return (
-        c.select(
+        c.orderBy(name.asc_nulls_last())
+        .select(
             concat_text(format_amount(F.col("numrut_cli"), GROUPED), "-", F.col("dvrut_cli")).alias("rut_formateado"),
             name.alias("nombre_completo"),
             F.col("celular_cli").alias("celular"),
             renta.alias("renta_mensual"),
             bracket.alias("tramo_renta"),
         )
-        .orderBy(F.col("nombre_completo").asc_nulls_last())
     )
 
 

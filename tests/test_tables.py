@@ -223,3 +223,15 @@ def test_invoices_without_customer_complete_the_statement(spark, store):
     rows = billing.customer_billing_statement_job(spark, path, store).agg(F.sum("n_facturas")).first()[0]
     aside = store.table("billing", "facturas_sin_cliente")
     assert rows + aside.count() == invoices.select("numfactura").distinct().count()
+
+
+def test_reports_format_after_the_sort(spark):
+    path = data_dir("sf0.001")
+    for job in (billing.invoice_analysis_job, billing.credit_status_job, billing.stock_alerts_job, consulting.dual_sector_fees_job):
+        plan = job(spark, path)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        sort = next(i for i, line in enumerate(plan) if "Sort [" in line)
+        # Formatting takes place in the projections above the sort, none of it below.
+        assert sort > 0 and all("Project [" in line for line in plan[:sort])
+        assert not any("lpad" in line or "regexp" in line for line in plan[sort:])
+    # Engagements are summed per company before they meet the companies, then per professional.
+    assert sum("Aggregate [" in line for line in plan) == 2
