@@ -22,6 +22,8 @@ from bizreport.sources import read_table
 
 #: Characters of labelled text kept per language; each language takes about 350 bytes of memory per character.
 SAMPLE_CHARS = 30_000
+#: Samples are drawn in pieces of at most this many characters, so that they come from many places.
+PIECE_CHARS = 500
 #: Letters told apart, by frequency in the samples; all others match nothing.
 LETTERS = 62
 UNKNOWN = "und"
@@ -87,25 +89,34 @@ def _code_points(text: bytes) -> np.ndarray:
     return np.frombuffer(text.decode("utf-8", "replace").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
+def _pieces(texts: DataFrame) -> DataFrame:
+    """One row per piece of each text, given by its hash ``id`` and length ``n``, with a random place in the order of drawing.
+
+    ``bits`` is the length of that place as a binary number: each limit of it lets about half as many pieces through as the next.
+    """
+    pieces = texts.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / PIECE_CHARS).cast("int"))))
+    pieces = pieces.withColumn("place", F.shiftrightunsigned(F.xxhash64("id", "piece"), 1))
+    return pieces.withColumn("bits", F.length(F.bin("place")))
+
+
 def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Learn from ``labelled(lang, text)``; rows without a language or text are left out.
 
-    The sample of a language is drawn by the texts' hashes from all of its
-    distinct texts and holds whole texts, but for the last.
+    The sample of a language is drawn by hash from the pieces of all its
+    distinct texts.  It is as long as wanted, or holds all text there is.
     """
-    rows = labelled.select("lang", "text").filter("lang IS NOT NULL AND length(text) > 0")
-    totals = rows.groupBy("lang").agg(F.sum(F.length("text")).alias("total"))
-    order = F.xxhash64("text")
-    # A share of the texts that holds some times the wanted length; ranked only after this cut.
-    share = F.pmod(order, F.lit(1 << 20)) < F.lit(4.0 * sample_chars + 400_000) / F.col("total") * (1 << 20)
+    rows = labelled.select("lang", "text", F.xxhash64("text").alias("id"), F.length("text").alias("n")).filter("lang IS NOT NULL AND n > 0")
+    start = F.col("piece") * PIECE_CHARS
+    amounts = _pieces(rows.drop("text").distinct()).groupBy("lang", "bits").agg(F.sum(F.least(F.lit(PIECE_CHARS), F.col("n") - start)).alias("chars"))
+    before = F.sum("chars").over(Window.partitionBy("lang").orderBy("bits").rowsBetween(Window.unboundedPreceding, -1))
+    # The lowest limit that lets enough text through, which is then seldom much more than enough.
+    limits = amounts.withColumn("before", F.coalesce(before, F.lit(0))).filter(F.col("before") < sample_chars).groupBy("lang").agg(F.max("bits").alias("most"))
     # One row per language, far less than the automaton that each one gets.
-    drawn = rows.join(F.broadcast(totals), "lang").filter(share).select("lang", "text").distinct()
-    before = Window.partitionBy("lang").orderBy(order, "text").rowsBetween(Window.unboundedPreceding, -1)
-    kept = drawn.withColumn("before", F.coalesce(F.sum(F.length("text")).over(before), F.lit(0))).filter(F.col("before") < sample_chars)
+    drawn = _pieces(rows.join(F.broadcast(limits), "lang")).filter(F.col("bits") <= F.col("most"))
     samples = (
-        kept.select("lang", "before", F.substring("text", 1, sample_chars).alias("text"))
-        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("before", "text"))).alias("texts"))
-        .select("lang", F.substring(F.array_join("texts.text", "\n"), 1, sample_chars).alias("text"))
+        drawn.select("lang", "place", F.substring("text", start + 1, F.lit(PIECE_CHARS)).alias("text")).distinct()
+        .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("pieces"))
+        .select("lang", F.substring(F.array_join("pieces.text", "\n"), 1, sample_chars).alias("text"))
         .orderBy("lang").collect()
     )
     points = {r.lang: _code_points(r.text.encode()) for r in samples}

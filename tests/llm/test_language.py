@@ -49,6 +49,19 @@ def test_languages_and_odd_texts(spark):
     assert kept.columns == ["doc_id", "text", "score"] and sorted((r.doc_id, r.score) for r in kept.collect()) == [(4, 5), (5, 5)]
 
 
+def test_few_long_texts_and_many_copies_are_learned(spark):
+    long = [(f"l{i}", f"repeat('{a} ', 500000) || repeat('{b} ', 1500000)") for i, (a, b) in enumerate(["kalo mita".split(), "the wor".split(), "бук жы".split()])]
+    texts = [spark.range(1).selectExpr(f"'{lang}' AS lang", f"{text} AS text") for lang, text in long]
+    copies = spark.range(2000).selectExpr("'copied' AS lang", "repeat('zun ', 1000) AS text")
+    short = spark.range(3).selectExpr("'short' AS lang", "'ebi' || id AS text")
+    model = learn_languages(texts[0].union(texts[1]).union(texts[2]).union(copies).union(short))
+    lengths = {name: 2**bits for name, _, bits in model.languages}
+    assert sorted(lengths) == ["copied", "l0", "l1", "l2", "short"]
+    assert all(lengths[lang] > 29_000 for lang, _ in long) and 3900 < lengths["copied"] < 4100 and lengths["short"] > 12
+    docs = spark.createDataFrame([(w, lang) for lang, w in [("l0", "kalo"), ("l0", "mita"), ("l1", "the"), ("l1", "wor"), ("l2", "бук"), ("l2", "жы")]], "text string, lang string")
+    assert detect_languages(docs.withColumn("text", F.expr("repeat(text || ' ', 50)")), model).filter("lang != lang_pred").count() == 0
+
+
 def test_nothing_to_learn_or_to_detect(spark):
     docs = made_up(spark)
     empty = learn_languages(docs.limit(0))
