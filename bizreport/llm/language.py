@@ -20,69 +20,94 @@ from pyspark.sql import functions as F
 from bizreport.llm.batches import filtered, with_text_columns
 from bizreport.sources import read_table
 
-#: Characters of labelled text kept per language; each language takes about 350 bytes of memory per character.
+#: Characters of labelled text kept per language; each language takes about 25 bytes of memory per character.
 SAMPLE_CHARS = 30_000
 #: Samples are drawn in pieces of at most this many characters, so that they come from many places.
 PIECE_CHARS = 500
-#: Letters told apart, by frequency in the samples; all others match nothing.
-LETTERS = 62
+#: Places looked at together for a gap that a state's row fits in.
+SEARCHED = 2048
 UNKNOWN = "und"
 #: Phrases end at the borders of blocks of this many letters, so that long texts are parsed side by side.
 BLOCK = 2048
 
+#: Where each state's row starts; per place the state that it belongs to, and ``next state * 4 + phrases ended``.
+ParsingTable = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass
 class LanguageModel:
     """Symbol of each code point, and per language its name, automaton table and log2 of its sample's length."""
 
     symbols: np.ndarray
-    languages: list[tuple[str, np.ndarray, float]]
+    languages: list[tuple[str, ParsingTable, float]]
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions of the suffix automaton, one row per state; 0 where there is none, state 1 is the start."""
-    size = 2 * len(symbols) + 2
-    table = np.zeros((size, width), np.int32)
-    link, length = [0] * size, [0] * size
-    last, states = 1, 2
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The next state by symbol for each state of the suffix automaton; state 1 is the start, state 0 stands for none."""
+    moves: list[dict[int, int]] = [{}, {}]
+    link, length = [0, 0], [0, 0]
+    last = 1
     for c in symbols:
-        new, states = states, states + 1
-        length[new] = length[last] + 1
+        new = len(moves)
+        moves.append({})
+        length.append(length[last] + 1)
+        link.append(1)
         p = last
-        while p and not table[p, c]:
-            table[p, c] = new
+        while p and c not in moves[p]:
+            moves[p][c] = new
             p = link[p]
-        if not p:
-            link[new] = 1
-        else:
-            q = int(table[p, c])
+        if p:
+            q = moves[p][c]
             if length[q] == length[p] + 1:
                 link[new] = q
             else:
-                copy, states = states, states + 1
-                table[copy] = table[q]
-                length[copy], link[copy] = length[p] + 1, link[q]
-                while p and table[p, c] == q:
-                    table[p, c] = copy
+                copy = len(moves)
+                moves.append(dict(moves[q]))
+                length.append(length[p] + 1)
+                link.append(link[q])
+                while p and moves[p].get(c) == q:
+                    moves[p][c] = copy
                     p = link[p]
                 link[q] = link[new] = copy
         last = new
-    return table[:states]
+    return moves
 
 
-def _parsing_table(automaton: np.ndarray) -> np.ndarray:
-    """Where a letter leads from each state and how many phrases end on the way, as ``offset * 4 + phrases``.
+def _parsing_table(automaton: list[dict[int, int]], width: int) -> ParsingTable:
+    """The automaton over symbols below ``width`` with its rows pushed into each other's gaps.
 
-    Without a transition the phrase ends and the letter starts the next one;
-    a letter that the sample lacks is a phrase of its own.
+    Only the start has a place for every symbol; one that the sample lacks is a
+    phrase of its own there.
     """
-    width = automaton.shape[1]
-    start = automaton[1]
-    failed = automaton == 0
-    goal = np.where(failed, np.where(start == 0, 1, start), automaton)
-    within = (np.arange(len(automaton)) != 1)[:, None]
-    ended = failed * (within.astype(np.int32) + (start == 0))
-    return (goal * width * 4 + ended).astype(np.int32).ravel()
+    places = width + sum(map(len, automaton))
+    rows = np.zeros(len(automaton), np.int32)
+    owner, step = np.zeros(2 * places + width, np.int32), np.zeros(2 * places + width, np.int32)
+    owner[:width], step[:width] = 1, 4 + 1
+    for c, goal in automaton[1].items():
+        step[c] = goal * 4
+    branching = sorted((i for i, m in enumerate(automaton) if i != 1 and len(m) > 1), key=lambda i: -len(automaton[i]))
+    row = size = 0
+    for state in branching:
+        moves = automaton[state]
+        if len(moves) != size:  # smaller rows may fit in gaps that larger ones left
+            row, size = 0, len(moves)
+        while True:
+            if row + SEARCHED + width > len(owner):
+                owner, step = (np.append(x, np.zeros(len(x) + SEARCHED, np.int32)) for x in (owner, step))
+            taken = np.bitwise_or.reduce([owner[row + c : row + c + SEARCHED] for c in moves])
+            free = int((taken == 0).argmax())
+            if not taken[free]:
+                break
+            row += SEARCHED
+        rows[state] = row + free
+        for c, goal in moves.items():
+            owner[row + free + c], step[row + free + c] = state, goal * 4
+    single = np.array([(i, *m.popitem()) for i, m in enumerate(map(dict, automaton)) if i != 1 and len(m) == 1], np.int32).reshape(-1, 3)
+    owner, step = (np.append(x, np.zeros(len(single) + width, np.int32)) for x in (owner, step))
+    gaps = np.flatnonzero(owner == 0)[: len(single)]
+    rows[single[:, 0]], owner[gaps], step[gaps] = gaps - single[:, 1], single[:, 0], single[:, 2] * 4
+    end = int(rows.max()) + width
+    return rows, owner[:end].copy(), step[:end].copy()
 
 
 def _code_points(text: bytes) -> np.ndarray:
@@ -121,16 +146,15 @@ def learn_languages(labelled: DataFrame, sample_chars: int = SAMPLE_CHARS) -> La
     )
     points = {r.lang: _code_points(r.text.encode()) for r in samples}
     counts = Counter(c for p in points.values() for c in map(chr, p.tolist()) if c.isalpha())
-    symbols = np.array([2 if chr(i).isalpha() else 1 for i in range(0x110000)], np.uint8)  # 1: between words, 2: other letters
-    for i, (letter, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS]):
+    width = len(counts) + 3
+    symbols = np.array([2 if chr(i).isalpha() else 1 for i in range(0x110000)], np.min_scalar_type(width))  # 1: between words, 2: letters of no sample
+    for i, letter in enumerate(sorted(counts, key=lambda x: (-counts[x], x))):
         symbols[ord(letter)] = i + 3
     languages = []
     for lang, p in points.items():
         s = _squeezed(symbols[p])
         if (s > 1).any():
-            automaton = suffix_automaton([int(c) for c in s], LETTERS + 3)
-            automaton[:, 2] = 0
-            languages.append((lang, _parsing_table(automaton), math.log2(len(s) + 1)))
+            languages.append((lang, _parsing_table(suffix_automaton(s.tolist()), width), math.log2(len(s) + 1)))
     return LanguageModel(symbols, languages)
 
 
@@ -139,25 +163,29 @@ def _squeezed(s: np.ndarray) -> np.ndarray:
     return s[np.append(True, (s[1:] > 1) | (s[:-1] > 1))] if len(s) else s
 
 
-def count_phrases(texts: list[np.ndarray], table: np.ndarray, width: int = LETTERS + 3) -> np.ndarray:
+def count_phrases(texts: list[np.ndarray], table: ParsingTable) -> np.ndarray:
     """Phrases that each text, given as symbols, needs in one language; all texts advance letter by letter together."""
     owner = np.concatenate([np.full(-(-len(t) // BLOCK), i) for i, t in enumerate(texts)]).astype(np.int64)
     blocks = [t[i : i + BLOCK] for t in texts for i in range(0, len(t), BLOCK)]
     lengths = np.array([len(b) for b in blocks])
     order = np.argsort(-lengths, kind="stable")
-    grid = np.zeros((len(blocks), BLOCK), np.uint8)
+    grid = np.zeros((len(blocks), BLOCK), texts[0].dtype)
     for row, i in enumerate(order):
         grid[row, : lengths[i]] = blocks[i]
     grid = np.ascontiguousarray(grid.T)
     active = np.searchsorted(-lengths[order], -np.arange(BLOCK), side="left")  # blocks longer than each position
-    at, phrases = np.full(len(blocks), width, np.int32), np.zeros(len(blocks), np.int32)
+    rows, state, step = table
+    at, phrases = np.ones(len(blocks), np.int32), np.zeros(len(blocks), np.int32)
     for letters, n in zip(grid, active):
         if not n:
             break
-        step = table[at[:n] + letters[:n]]
-        phrases[:n] += step & 3
-        at[:n] = step >> 2
-    return np.bincount(owner[order], phrases + (at != width), minlength=len(texts))
+        place = rows[at[:n]] + letters[:n]
+        # Without a transition the phrase ends and the letter starts the next one; the start's row comes first.
+        ended = state[place] != at[:n]
+        move = step[np.where(ended, letters[:n], place)] + ended
+        phrases[:n] += move & 3
+        at[:n] = move >> 2
+    return np.bincount(owner[order], phrases + (at != 1), minlength=len(texts))
 
 
 def detect_languages(docs: DataFrame, model: LanguageModel, *, text: str = "text") -> DataFrame:

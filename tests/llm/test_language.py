@@ -5,7 +5,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from bizreport.llm.language import LETTERS, _parsing_table, count_phrases, detect_languages, keep_recognised, learn_languages, suffix_automaton
+from bizreport.llm.language import _parsing_table, count_phrases, detect_languages, keep_recognised, learn_languages, suffix_automaton
 
 
 def greedy(sample, text):
@@ -24,7 +24,7 @@ def test_phrases_equal_a_greedy_search():
     for letters in (2, 4, 9):
         sample = bytes(rng.randrange(3, 3 + letters) for _ in range(300))
         texts = [bytes(rng.randrange(3, 4 + letters) for _ in range(n)) for n in (1, 2, 50, 400, 1500)]
-        table = _parsing_table(suffix_automaton(list(sample), LETTERS + 3))
+        table = _parsing_table(suffix_automaton(list(sample)), 65)
         got = count_phrases([np.frombuffer(t, np.uint8) for t in texts], table)
         assert got.tolist() == [greedy(sample, t) for t in texts]
 
@@ -49,6 +49,17 @@ def test_languages_and_odd_texts(spark):
     assert kept.columns == ["doc_id", "text", "score"] and sorted((r.doc_id, r.score) for r in kept.collect()) == [(4, 5), (5, 5)]
 
 
+def test_languages_with_thousands_of_letters(spark):
+    rng = random.Random(4)
+    scripts = {"han": range(0x4E00, 0x5600), "hangul": range(0xAC00, 0xB400), "kana": range(0x3041, 0x3091), "latin": range(97, 123), "mixed": range(0x4E00, 0x5600)}
+    words = {lang: ["".join(map(chr, rng.choices(letters, k=3))) for _ in range(700)] for lang, letters in scripts.items()}
+    say = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    labelled = spark.createDataFrame([(lang, say(lang, 400)) for lang in words for _ in range(20)], "lang string, text string")
+    docs = spark.createDataFrame([(lang, say(lang, 30)) for lang in words for _ in range(20)], "lang string, text string")
+    found = detect_languages(docs, learn_languages(labelled))
+    assert found.filter("lang != lang_pred OR score < 0.2").count() == 0
+
+
 def test_few_long_texts_and_many_copies_are_learned(spark):
     long = [(f"l{i}", f"repeat('{a} ', 500000) || repeat('{b} ', 1500000)") for i, (a, b) in enumerate(["kalo mita".split(), "the wor".split(), "бук жы".split()])]
     texts = [spark.range(1).selectExpr(f"'{lang}' AS lang", f"{text} AS text") for lang, text in long]
