@@ -41,6 +41,8 @@ IMPLIED = {
     "tfoot": ({"thead", "tbody", "tfoot", "caption"}, {"table"}),
     "body": ({"head"}, set()),
 }
+#: Elements that leave the head open; any other, or text, starts the body.
+IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 #: Wider cells are not filled up to the width of their column.
 WIDEST_CELL = 60
 
@@ -147,7 +149,14 @@ class PageText(HTMLParser):
                 if self.open[depth][0] in border:
                     return
 
+    def _end_head(self) -> None:
+        """Close a head that has no end tag, unless one of its elements is still open."""
+        while self.open and self.open[-1][0] == "head":
+            self._leave()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCKS:
             self._close_through({"p"}, {"td", "th", "table", "li", "body", "button"})
         if tag in IMPLIED:
@@ -169,6 +178,8 @@ class PageText(HTMLParser):
         self._close_through({tag}, {"td", "th", "table"} - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else set())
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         box = self.boxes[-1]
         if not box.hidden and (box.name not in ("table", "tr", "tbody", "thead", "tfoot") or data.strip()):
             box.words.append(data)

@@ -12,6 +12,8 @@ PAGES = [
     ("<table><tr><th>Name<th>No<tr><td>Ann<td>12<tr><td>Bo<br>Lee<td>3</table>", "Name  No\nAnn   12\nBo    3\nLee"),
     ("<table><tr><td>a<table><tr><td>b<td>c</table><td>d</table>", "a     d\n\nb  c"),
     ("<head><title>no</title><style>p{}</style></head><script>var a='<p>no'</script>yes<!-- no -->", "yes"),
+    ("<html><head><title>no</title><meta charset=x><p>Text<p>more", "Text\n\nmore"),
+    ("<head>\n<noscript><p>no</p></noscript><script>no</script>\nText <b>more</b>", "Text more"),
     ("<div hidden>no<p>no</div>a<span style='DISPLAY : none'>no</span>b<i style='visibility:hidden'>no</i>", "ab"),
     ("<pre>  a\n   b</pre>end", "  a\n   b\n\nend"),
     ("&copy; 5 &lt; 6 &amp;amp;", "© 5 < 6 &amp;"),
