@@ -126,10 +126,16 @@ def near_duplicate_groups(
 
 
 def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose key is their group's component_id: one document of each near-duplicate group stays."""
-    groups = near_duplicate_groups(docs, key=key, text=text)
-    keep = groups.filter(F.col(key).eqNullSafe(F.col("component_id"))).select(key).distinct()
-    return docs.join(keep, docs[key].eqNullSafe(keep[key]), "left_semi")
+    """One row of ``docs`` for each near-duplicate group: one with the smallest key, null only if the group has no other."""
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    # Rows can be equal in all columns; stored, each keeps the number that tells it apart.
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("number"))
+    rows = stored(docs.withColumn(name, order), "simhash-rows")
+    groups = near_duplicate_groups(rows, key=name, text=text)
+    keep = groups.filter(F.col(f"{name}.number") == F.col("component_id.number")).select(F.col(f"{name}.number").alias("kept"))
+    return rows.join(keep, rows[name]["number"] == keep["kept"], "left_semi").drop(name)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -71,4 +71,11 @@ def test_groups_of_documents(spark):
     kept = keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {3, 4, 5, None}
+    assert kept.count() == 4
     assert near_duplicate_groups(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_rows_with_the_same_or_no_key(spark):
+    rows = [(1, "a b c d"), (1, "A b c d"), (2, "a b c d"), (2, "other words here now"), (None, "x y"), (None, "X y"), (None, "x y"), (None, "a b c d")]
+    kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(((r.doc_id, r.text.lower()) for r in kept), key=str) == [(1, "a b c d"), (2, "other words here now"), (None, "x y")]
