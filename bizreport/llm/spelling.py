@@ -33,7 +33,7 @@ LEAST_COUNT = 3
 FORM_RATIO = 2
 GROUPS = 16
 #: Words that the part of the trie in one place holds.
-PLACE_WORDS = 2048
+PLACE_WORDS = 8192
 
 _COUNTED = 200_000
 
@@ -104,11 +104,15 @@ class ShapeTrie:
 
     def near(self, word: str, counts: bytes, surplus: int, deficit: int) -> Iterator[tuple[str, int]]:
         """Words one letter away, with their counts, for a budget of one surplus and one deficit less what is spent."""
+        half = (len(word) - 1) // 2  # one changed letter leaves the first or the last half as it is
+        head, tail = word[:half], word[len(word) - half :]
         ahead = [(self.root, self.first, surplus, deficit)]
         while ahead:
             node, level, more, fewer = ahead.pop()
             if level == GROUPS:
-                yield from ((other, n) for other, n in node.items() if one_letter_apart(word, other))
+                for other, n in node.items():
+                    if (other.startswith(head) or other.endswith(tail)) and one_letter_apart(word, other):
+                        yield other, n
                 continue
             c = counts[level]
             if c in node:
@@ -186,7 +190,7 @@ def spelling_variants(words: DataFrame, *, form_ratio: int = FORM_RATIO, place_w
     null.  root is where the forms lead from word to word, the word itself if
     it has no form.
     """
-    words = words.select("word", "n")
+    words = stored(words.select("word", "n"), "word-counts")
     best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
     near = near_words(words, place_words=place_words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
     usual = -F.col("best.less") >= form_ratio * F.col("n")
