@@ -67,11 +67,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def set_aside(docs: DataFrame, names: list[str]) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with its columns called like one of ``names`` renamed, and the columns that give them back as they were."""
+    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(own), [F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns]
+
+
 def filtered(docs: DataFrame, find: Callable[[DataFrame], DataFrame], condition: Column, names: list[str]) -> DataFrame:
     """The rows of ``docs`` that meet a condition on columns ``names`` that ``find`` adds.
 
     The result has the columns of ``docs``, also those called like an added one.
     """
-    own = {c: f"_own_{c}" for c in docs.columns if c.lower() in names}
-    found = find(docs.withColumnsRenamed(own)).filter(condition)
-    return found.select(*[F.col(f"`{own.get(c, c)}`").alias(c) for c in docs.columns])
+    renamed, columns = set_aside(docs, names)
+    return find(renamed).filter(condition).select(*columns)

@@ -15,6 +15,7 @@ strings are counted by hash instead.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -120,6 +121,58 @@ def maximal_repeats(before: list[bytes], after: list[bytes], width: int = WIDTH)
                 yield left, right, [order[i] for i in group]
 
 
+class _Lowest:
+    """Smallest value of any stretch of a list."""
+
+    def __init__(self, values: list[int]):
+        self.levels, step = [values], 1
+        while 2 * step <= len(values):
+            last = self.levels[-1]
+            self.levels.append([min(a, b) for a, b in zip(last, last[step:])])
+            step *= 2
+
+    def between(self, first: int, end: int) -> int:
+        level = (end - first).bit_length() - 1
+        return min(self.levels[level][first], self.levels[level][end - (1 << level)])
+
+
+def repeated_reach(before: list[bytes], after: list[bytes], width: int = WIDTH) -> dict[int, tuple[int, int]]:
+    """How far the repeats of at least ``width`` bytes reach before and after the common anchor, for the runs that hold any.
+
+    The runs of an interval are kept in the order of their left extensions.
+    When intervals join, each run of the smaller ones is compared with its two
+    neighbours in the largest: any other run there shares no more with it.
+    """
+    order = sorted(range(len(after)), key=after.__getitem__)
+    lcp = [_common(after[a], after[b]) for a, b in zip(order, order[1:])]
+    by_left = sorted(range(len(before)), key=before.__getitem__)
+    rank = [0] * len(before)
+    for r, i in enumerate(by_left):
+        rank[i] = r
+    lefts = _Lowest([_common(before[a], before[b]) for a, b in zip(by_left, by_left[1:])])
+    reach: dict[int, tuple[int, int]] = {}
+    joined: dict[int, tuple[int, list[int]]] = {}  # first entry of an interval: its last one, and the left ranks of its runs
+    for right, first, last in intervals(lcp, 1):
+        parts, at = [], first
+        while at <= last:
+            end, ranks = joined.pop(at, None) or (at, [rank[order[at]]])
+            parts.append(ranks)
+            at = end + 1
+        parts.sort(key=len, reverse=True)
+        whole = parts[0]
+        for r in (r for part in parts[1:] for r in part):
+            place = bisect(whole, r)
+            for a, b in [*((whole[place - 1], r) for _ in range(place > 0)), *((r, whole[place]) for _ in range(place < len(whole)))]:
+                left = lefts.between(a, b)
+                if left + right >= width:
+                    for i in (by_left[a], by_left[b]):
+                        known = reach.get(i, (0, 0))
+                        reach[i] = max(left, known[0]), max(right, known[1])
+            whole.insert(place, r)
+        joined[first] = last, whole
+    return reach
+
+
 def _row_hashes(key: str, text: str) -> tuple[Column, Column]:
     """Two hashes that stand for a row; equal rows share them, and share all results."""
     return F.xxhash64(key, text), F.hash(text, key)
@@ -141,7 +194,8 @@ def _runs(keyed: DataFrame, width: int) -> DataFrame:
 def _contexts(keyed: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
     """The text on both sides of the anchor for the ``wanted`` runs, read from one document each."""
     lists = wanted.groupBy("row", "check").agg(F.collect_list(F.struct("anchor", "body", "n", "crowded", "start", "left", "starts")).alias("runs"))
-    joined = keyed.join(lists, ["row", "check"]).select("text", "runs")
+    once = keyed.groupBy("row", "check").agg(F.any_value("text").alias("text"))  # equal rows are read as one
+    joined = once.join(lists, ["row", "check"]).select("text", "runs")
     names = ["anchor", "body", "n", "crowded", "left", "starts", "context"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,19 +229,8 @@ def _repeats_of(group: list[tuple], width: int) -> Iterator[tuple[int, int, int,
             yield i, group[i][3] - left, left + right, name
 
 
-def _united(spans: list[tuple[int, int]]) -> list[dict[str, int]]:
-    """Overlapping spans, each (at, length), as one."""
-    out: list[dict[str, int]] = []
-    for at, length in sorted(spans):
-        if out and at <= out[-1]["at"] + out[-1]["length"]:
-            out[-1]["length"] = max(out[-1]["length"], at + length - out[-1]["at"])
-        else:
-            out.append({"at": at, "length": length})
-    return out
-
-
 def _compared(contexts: DataFrame, width: int, listed: bool) -> DataFrame:
-    """Repeats among the runs of each anchor: one by one, or united to the spans that they cover in each run.
+    """Repeats among the runs of each anchor: one by one, or the span that they cover together in each run.
 
     An anchor's runs come together and are bounded in number.
     """
@@ -213,10 +256,9 @@ def _compared(contexts: DataFrame, width: int, listed: bool) -> DataFrame:
             if listed:
                 out += [(*group[i][:2], at, length, name) for i, at, length, name in _repeats_of(group, width)]
             else:
-                covered: dict[int, set[tuple[int, int]]] = {}
-                for i, at, length, _ in _repeats_of(group, width):
-                    covered.setdefault(i, set()).add((at, length))
-                out += [(*group[i][:2], _united(list(spans))) for i, spans in covered.items()]
+                reach = repeated_reach([r[4][: r[3]][::-1] for r in group], [r[4][r[3] :] for r in group], width)
+                reach |= {i: (r[3], len(r[4]) - r[3]) for i, r in enumerate(group) if r[2] > 1}  # the run itself stands in several places
+                out += [(*group[i][:2], [{"at": group[i][3] - left, "length": left + right}]) for i, (left, right) in reach.items()]
             if len(out) > 50_000:
                 yield table()
                 out = []
@@ -320,6 +362,11 @@ def cut_repeats(docs: DataFrame, *, key: str = "doc_id", text: str = "text", wid
     return joined.mapInArrow(run, StructType([*docs.schema.fields, *added.fields]))
 
 
+def kept_text() -> Column:
+    """The kept bytes as text; characters cut in two go with the removed part."""
+    return F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
+
+
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once all repeated passages are cut."""
     return cut_repeats(read_table(spark, folder, "documents").select("doc_id", "text")).select(
@@ -328,4 +375,5 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        kept_text().alias("text"),
     )

@@ -1,12 +1,16 @@
 """Cut passages and maximal repeats against brute force on made-up texts."""
 
+import hashlib
+import os
 import random
+import time
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from bizreport.llm.repeats import cut_repeats, find_repeats, intervals, maximal_repeats
+from bizreport.llm.repeats import _contexts, cut_repeats, document_repeats, find_repeats, intervals, maximal_repeats, repeated_reach
+from tests.conftest import data_dir
 
 
 def by_counting(texts, width):
@@ -82,5 +86,44 @@ def test_maximal_repeats_differ_on_both_sides():
         assert sorted(got) == sorted(want)
 
 
+def test_reach_equals_the_furthest_pairs():
+    rng = random.Random(9)
+    for _ in range(200):
+        texts = list({("".join(rng.choices("ab", k=rng.randrange(7))), "c" + "".join(rng.choices("ab", k=rng.randrange(7)))) for _ in range(rng.randrange(2, 14))})
+        before, after = [a.encode() for a, _ in texts], [b.encode() for _, b in texts]
+        want = {}
+        for i, (a, b) in enumerate(texts):
+            for j, (c, d) in enumerate(texts):
+                left, right = (len(os.path.commonprefix(pair)) for pair in ((a, c), (b, d)))
+                if i != j and left + right >= 6:
+                    want[i] = max(left, want.get(i, (0, 0))[0]), max(right, want.get(i, (0, 0))[1])
+        assert repeated_reach(before, after, 6) == want
+
+
+def test_a_common_passage_cut_off_at_different_places_is_quick():
+    passage = random.Random(1).randbytes(1200)
+    runs = [(passage[:600][::-1][: 1 + i % 336] + b"%d" % i, passage[600 : 664 + i // 49] + b"%d" % i) for i in range(16_384)]
+    start = time.monotonic()
+    reach = repeated_reach([a for a, _ in runs], [b for _, b in runs])
+    assert time.monotonic() - start < 30
+    assert len(reach) > 5000
+
+
+def test_equal_rows_are_read_once(spark):
+    text = random.Random(2).randbytes(300).hex()
+    docs = spark.createDataFrame([(1, text)] * 50 + [(2, "x" + text)], "doc_id long, text string").repartition(5)
+    keyed = docs.select(F.col("text").cast("binary").alias("text"), F.col("doc_id").alias("row"), F.lit(0).alias("check"))
+    wanted = spark.createDataFrame([(1, 0, 5, 6, 50, False, 0, 10, 20)], "row long, check int, anchor long, body long, n long, crowded boolean, start int, left int, starts int")
+    assert _contexts(keyed, wanted, 400).count() == 1
+
+
+def test_query_over_the_documents_table(spark):
+    folder = data_dir("sf0.001")
+    rows = spark.read.parquet(f"{folder}/documents.parquet").collect()
+    want = [(r.doc_id, n, gone, spans, hashlib.sha256(kept).hexdigest()) for r, (n, gone, spans, kept) in zip(rows, by_counting([(r.text or "").encode() for r in rows], 400))]
+    got = document_repeats(spark, folder)
+    assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(want)
+
+
 def test_empty_table(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
