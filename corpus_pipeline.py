@@ -9,14 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreport.llm.batches import stored
+from bizreport.llm.batches import set_aside, stored
 from bizreport.llm.byte_bpe import decode_ids, default_ranks, encode_texts
 from bizreport.llm.decontamination import remove_contaminated
 from bizreport.llm.language import held_out, keep_recognised, learn_languages
-from bizreport.llm.repeats import cut_repeats
+from bizreport.llm.repeats import cut_repeats, kept_text
 from bizreport.llm.simhash import keep_one_per_group
 from bizreport.sources import read_table
 
+#: Repeated passages are cut from this length on: about fifty short words.
+PASSAGE_BYTES = 250
+
 
 def recognise_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; empty and letterless ones go."""
@@ -29,10 +32,11 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document without the passages that also stand elsewhere; characters cut in two go with them."""
-    kept = cut_repeats(docs)
-    text = F.when(F.size("removed") > 0, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")).otherwise(F.col("text"))
-    return kept.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Every document without the passages of ``PASSAGE_BYTES`` or more that also stand elsewhere."""
+    renamed, columns = set_aside(docs, ["kept", "removed"])
+    cut = cut_repeats(renamed, width=PASSAGE_BYTES)
+    text = F.when(F.size("removed") > 0, kept_text()).otherwise(F.col("text"))
+    return cut.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(*columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +46,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with their token ids; the text is what the ids decode to."""
-    decoded = decode_ids(encode_texts(docs, default_ranks()), default_ranks())
-    return decoded.withColumn("text", F.col("decoded").cast("string")).drop("decoded")
+    renamed, columns = set_aside(docs.drop("token_ids"), ["decoded"])
+    decoded = decode_ids(encode_texts(renamed, default_ranks()), default_ranks())
+    return decoded.withColumn("text", F.col("decoded").cast("string")).select(*columns, "token_ids")
 
 
 STAGES = [

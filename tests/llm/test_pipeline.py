@@ -21,3 +21,15 @@ def test_stages_take_effect(spark, tmp_path):
     assert shared not in out[44].text and shared not in out[45].text and out[45].n_chars == len(out[45].text)
     assert all(len(r.token_ids) for r in out.values())
     assert len(STAGES) == 5
+
+
+def test_own_columns_and_empty_tables(spark, tmp_path):
+    own = {"kept": "mine", "removed": 3, "decoded": "own", "set": 1.5}
+    rows = [(i, " ".join(f"w{(i * k) % 41}" for k in range(30)), "aa", "s", 1, *own.values()) for i in range(1, 6)]
+    names = ", ".join(["doc_id long, text string, lang string, source string, n_chars long", "kept string, removed int, decoded string, set double"])
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for docs in (spark.createDataFrame(rows, names), spark.createDataFrame([], names)):
+        docs.write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+        out = run(spark, str(tmp_path))
+        assert out.columns == [*docs.columns, "token_ids"]
+        assert {tuple(r[5:9]) for r in out.collect()} == {tuple(own.values()) for _ in docs.take(1)}
