@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bizreport.plans import advisory, billing, consulting, library
+from bizreport.plans import advisory, billing, cards, consulting, library, payroll
 
 JOBS = {
     "invoice_analysis": billing.invoice_analysis_job,
@@ -24,6 +24,8 @@ JOBS = {
     "invoice_date_clustering": billing.invoice_date_clustering,
     "invoice_year_reload": billing.invoice_year_reload_job,
     "billing_report_set": billing.billing_report_set,
+    "customer_key_load": billing.customer_key_load,
+    "invoice_quarantine": billing.invoice_quarantine,
     "customer_billing_statement": billing.customer_billing_statement_job,
     "dual_sector_fees": consulting.dual_sector_fees_job,
     "monthly_fees": consulting.monthly_fees_report,
@@ -43,10 +45,20 @@ JOBS = {
     "high_use_books": library.high_use_books_job,
     "peak_book_loans": library.peak_book_loans_job,
     "loan_fine_bands": library.loan_fine_bands_job,
+    "late_fines": library.late_fines_job,
+    "payable_fines": library.payable_fines_job,
+    "library_publish": library.library_publish,
     "loan_date_clustering": library.loan_date_clustering,
     "loan_table_profile": library.loan_table_profile,
     "library_aliases": library.library_aliases,
     "load_library_tables": library.load_library_tables,
+    "worker_roster": payroll.worker_roster_job,
+    "cashier_sales": payroll.cashier_sales_job,
+    "worker_benefits": payroll.worker_benefits_job,
+    "bonus_load": payroll.bonus_load,
+    "education_raises": payroll.education_raises_readback_job,
+    "payroll_publish": payroll.payroll_publish,
+    "recent_enrolments": cards.recent_enrolments_job,
     "company_tiers": advisory.company_tiers_view,
     "pay_statement": advisory.pay_statement_table,
     "advisory_publish": advisory.advisory_publish,

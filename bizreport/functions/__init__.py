@@ -13,6 +13,7 @@ from bizreport.functions.dates import (
     whole_days_between,
     whole_years_between,
 )
+from bizreport.functions.lists import list_count, list_sum
 from bizreport.functions.numbers import Mask, exact_mean, format_amount, parse_number, plain_decimal_text
 from bizreport.functions.text import concat_text, email_domain, title_case
 
@@ -26,6 +27,8 @@ __all__ = [
     "format_amount",
     "in_month",
     "in_year",
+    "list_count",
+    "list_sum",
     "parse_number",
     "plain_decimal_text",
     "title_case",

@@ -37,4 +37,4 @@ def email_domain(mail: Column, fallback: str) -> Column:
     NULL, empty text, or a mail ending in ``@`` gives ``fallback``.
     """
     tail = F.substr(mail, F.instr(mail, "@") + F.lit(1))
-    return F.coalesce(F.nullif(tail, F.lit("")), F.lit(fallback))
+    return F.when((mail == "") | F.endswith(mail, F.lit("@")), F.lit(fallback)).otherwise(F.coalesce(tail, F.lit(fallback)))

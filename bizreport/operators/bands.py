@@ -1,8 +1,10 @@
 """Band tables: value ranges mapped to a label, rate or fine.
 
-A band lookup that must yield at most one value per row takes a list of
-bands and is evaluated as a column expression (no join at all).  A band join
-may repeat rows; its bands are a list or a table of any length.
+A short list of bands is a parameter: a lookup in it is a column expression
+and a join with it compares each row with every band.  A band table can be of
+any length.  Its bands are cut into blocks whose length is a power of two and
+which start at a multiple of it; a number lies in one block of each length, so
+Spark finds its bands by equality.
 """
 
 from __future__ import annotations
@@ -55,15 +57,11 @@ def band_join(
 
     Rows outside every band drop; a row inside two overlapping bands comes
     out twice.  ``bands`` is a list or a table with columns ``low``, ``high``
-    and ``value``; Spark decides by its size whether to broadcast it.
+    (whole numbers) and ``value``.
     """
     if isinstance(bands, DataFrame):
-        table = bands.select(
-            F.col("low").cast("long").alias("_band_low"),
-            F.col("high").cast("long").alias("_band_high"),
-            F.col("value").cast(value_type).alias(value_name),
-        )
-        return _range_join(df, x, table)
+        found = _in_blocks(df.withColumn("_x", x), bands.withColumn("_value", F.col("value").cast(value_type)), closed_high=True)
+        return found.select(*df.columns, F.col("_value").alias(value_name))
     _check(bands)
     schema = StructType([
         StructField("_band_low", LongType(), False),
@@ -78,3 +76,44 @@ def band_join(
 def _range_join(df: DataFrame, x: Column, table: DataFrame) -> DataFrame:
     joined = df.join(table, (x >= F.col("_band_low")) & (x <= F.col("_band_high")), "inner")
     return joined.drop("_band_low", "_band_high")
+
+
+# Borders beyond this count as open.
+_FAR = 1 << 62
+# What a band takes at each length 2^k, with its borders as the half-open [_from, _to): at most one block at each end.
+_BLOCKS = """
+  filter(flatten(transform(sequence(0, 61), k -> transform(
+    array(struct(-shiftright(-_from, k) AS first, shiftright(_to, k) AS end)),
+    b -> named_struct('k', k, 'ends', filter(array(if(b.first % 2 != 0, b.first, NULL), if(b.end % 2 != 0, b.end - 1, NULL)),
+      n -> n IS NOT NULL AND b.first < b.end))))), b -> size(b.ends) > 0)
+"""
+
+
+def _in_blocks(df: DataFrame, bands: DataFrame, *, closed_high: bool) -> DataFrame:
+    """Inner join of ``df`` to the bands that hold its number ``_x``."""
+    border = lambda name: F.least(F.greatest(F.col(name).cast("decimal(38,0)"), F.lit(-_FAR)), F.lit(_FAR - 1)).cast("long")
+    past = F.lit(1 if closed_high else 0)
+    known = bands.filter(F.col("low").isNotNull() & F.col("high").isNotNull())
+    cut = known.select("_value", F.col("low").alias("_low"), F.col("high").alias("_high"), border("low").alias("_from"), (border("high") + past).alias("_to"))
+    blocks = cut.select("_value", "_low", "_high", F.explode(F.expr(_BLOCKS)).alias("_b")).select(
+        "_value", "_low", "_high", F.col("_b.k").alias("_k"), F.explode("_b.ends").alias("_block")
+    )
+    lengths = blocks.agg(F.collect_set("_k")).scalar()
+    whole = F.least(F.greatest(F.floor("_x").cast("decimal(38,0)"), F.lit(-_FAR)), F.lit(_FAR - 1)).cast("long")
+    placed = df.withColumn("_whole", whole).withColumn("_k", F.explode(lengths)).withColumn("_block", F.expr("shiftright(_whole, _k)"))
+    x = F.col("_x")
+    inside = (x >= F.col("_low")) & ((x <= F.col("_high")) if closed_high else (x < F.col("_high")))
+    return placed.join(blocks, ["_k", "_block"]).filter(inside).drop("_k", "_block", "_whole", "_low", "_high")
+
+
+def lookup_band(df: DataFrame, x: Column, bands: DataFrame, name: str, *, what: str = "band") -> DataFrame:
+    """Add ``name``: the value of the one half-open band ``[low, high)`` of a table that holds ``x``; NULL when none does.
+
+    Each distinct number is looked up once, so a frequent one costs no more
+    than a rare one.  A number in two bands fails the query.
+    """
+    keyed = df.withColumn("_x", x)
+    found = _in_blocks(keyed.select("_x").filter("_x IS NOT NULL").distinct(), bands.withColumn("_value", F.col("value")), closed_high=False)
+    fail = F.raise_error(F.concat(F.lit(f"more than one {what} matches "), F.first("_x").cast("string")))
+    one = found.groupBy("_x").agg(F.when(F.count(F.lit(1)) > 1, fail).otherwise(F.first("_value")).alias(name))
+    return keyed.drop(name).join(one, "_x", "left").drop("_x")

@@ -41,3 +41,15 @@ def number_rows(
         name, (F.lit(start) + F.col("_offset") + row_in_part).cast("long")
     )
     return out.drop("_mid", "_part", "_offset")
+
+
+def number_new(df: DataFrame, stored: DataFrame, key: str, name: str = "num", start: int = 1) -> DataFrame:
+    """The distinct values of ``df.key`` that ``stored`` lacks, numbered on from its highest ``name``.
+
+    They follow the order of ``key``.  Once the result is appended to
+    ``stored``, a repeated call finds nothing new, so numbers have no gaps
+    and no value gets two.
+    """
+    new = df.select(key).filter(F.col(key).isNotNull()).distinct().join(stored.select(key), key, "left_anti")
+    highest = stored.agg(F.max(name)).first()[0]
+    return number_rows(new, [F.col(key)], name, start if highest is None else highest + 1)

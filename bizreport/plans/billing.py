@@ -18,7 +18,7 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType, Struc
 
 from bizreport.functions import day_month_spanish, email_domain, format_amount, in_year, title_case
 from bizreport.functions.numbers import MONEY, MONEY_8, USD_2
-from bizreport.operators import number_rows
+from bizreport.operators import number_new, number_rows
 from bizreport.plans import AS_OF
 from bizreport.sources import TableStore, read_table
 from bizreport.sources.schemas import BILLING
@@ -343,6 +343,83 @@ FROM (SELECT DISTINCT * FROM factura WHERE fecha >= DATE '2025-01-01' AND fecha
 """
 
 
+CUSTOMER_KEYS = "cliente_clave"
+
+
+def load_customer_keys(factura: DataFrame, store: TableStore, year: int | None, *, restart: bool = False) -> DataFrame:
+    """Add the customers first seen in the invoices of ``year`` (None: those without a date) to ``billing.cliente_clave``.
+
+    New customers get the numbers after the highest stored one, in the order
+    of their cleaned RUT; stored ones keep theirs.  A repeated load adds
+    nothing.
+    """
+    dated = F.col("fecha").isNull() if year is None else in_year(F.col("fecha"), year)
+    seen = factura.filter(dated).select(_clean_rut().alias("rut"))
+    if restart:
+        empty = seen.limit(0).select(F.lit(0).cast("long").alias("id_cliente"), "rut", F.lit(0).cast("long").alias("anio_alta"))
+        store.grow(empty, NS, CUSTOMER_KEYS, "anio_alta", restart=True)
+    new = number_new(seen, store.table(NS, CUSTOMER_KEYS), "rut", "id_cliente")
+    added = new.select("id_cliente", "rut", F.lit(year).cast("long").alias("anio_alta"))
+    return store.grow(added, NS, CUSTOMER_KEYS, "anio_alta", whole_parts=False)
+
+
+def customer_key_load(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Build the customer dimension anew, one load per invoice year and a last one for invoices without a date."""
+    store = store or TableStore(spark)
+    factura = read_table(spark, folder, "factura")
+    years = sorted(r[0] for r in factura.select(F.year("fecha")).distinct().collect() if r[0] is not None)
+    for i, year in enumerate([*years, None]):
+        loaded = load_customer_keys(factura, store, year, restart=i == 0)
+    return loaded
+
+
+CUSTOMER_KEY_LOAD_SQL = """
+SELECT row_number() OVER (ORDER BY anio ASC NULLS LAST, rut) AS id_cliente, rut, anio AS anio_alta
+FROM (
+  SELECT replace(replace(replace(rutcliente, '.', ''), ' ', ''), 'k', 'K') AS rut, min(year(fecha)) AS anio
+  FROM factura GROUP BY 1
+) WHERE rut <> ''
+"""
+
+
+def invoice_quarantine(
+    spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Split the distinct invoices into sound ones and ones with problems; return one row per invoice and problem.
+
+    Sound invoices are stored unchanged as ``billing.factura_valida``, the
+    others with the list of their problems as ``billing.factura_observada``:
+    ``fecha`` (no date, or one after ``as_of``), ``total`` (missing, or not
+    net plus tax) and ``cliente`` (a RUT that no customer has, however it is
+    written).  A rerun replaces both tables.
+    """
+    store = store or TableStore(spark)
+    factura, cliente = (read_table(spark, folder, t) for t in ("factura", "cliente"))
+    known = cliente.select(_clean_rut().alias("_rut"), F.lit(True).alias("_known")).filter("_rut IS NOT NULL").distinct()
+    total, date = F.col("total"), F.col("fecha")
+    checks = {
+        "fecha": date.isNull() | (date > F.lit(as_of)),
+        "total": total.isNull() | (total != F.col("neto") + F.col("iva")),
+        "cliente": F.col("_known").isNull(),
+    }
+    problems = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))
+    once = factura.dropDuplicates(["numfactura"]).withColumn("_rut", _clean_rut()).join(known, "_rut", "left")
+    checked = store.replace(once.select(*factura.columns, problems.alias("problemas")), NS, "factura_revisada")
+    store.replace(checked.filter(F.size("problemas") == 0).drop("problemas"), NS, "factura_valida")
+    held = store.replace(checked.filter(F.size("problemas") > 0), NS, "factura_observada")
+    return held.select("numfactura", F.explode("problemas").alias("problema"))
+
+
+INVOICE_QUARANTINE_SQL = """
+WITH f AS (SELECT DISTINCT * FROM factura),
+k AS (SELECT DISTINCT replace(replace(replace(rutcliente, '.', ''), ' ', ''), 'k', 'K') AS rut FROM cliente)
+SELECT numfactura, 'fecha' AS problema FROM f WHERE fecha IS NULL OR fecha > DATE '2026-12-15'
+UNION ALL SELECT numfactura, 'total' FROM f WHERE total IS NULL OR total <> neto + iva
+UNION ALL SELECT numfactura, 'cliente' FROM f
+WHERE rutcliente IS NULL OR replace(replace(replace(rutcliente, '.', ''), ' ', ''), 'k', 'K') NOT IN (SELECT rut FROM k)
+"""
+
+
 def billing_report_set(
     spark: SparkSession,
     folder: str,

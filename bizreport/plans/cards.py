@@ -1,20 +1,19 @@
 """Credit-card customer reports: recent enrolments and top credit limits.
 
-Inputs follow the cards schema: ``cliente`` (numrun, dvrun, pnombre,
-appaterno, fecha_inscripcion, fecha_nacimiento, cod_tipo_cliente,
-cod_prof_ofic), ``tipo_cliente``, ``profesion_oficio`` and
-``tarjeta_cliente`` (numrun, cupo_disp_compra, fecha_solic_tarjeta).
+The credit-limit report takes ``cliente`` (numrun, dvrun, fecha_nacimiento)
+and ``tarjeta_cliente`` (numrun, cupo_disp_compra, fecha_solic_tarjeta).
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizreport.functions import concat_text, format_amount, in_year, title_case, whole_years_between
-from bizreport.functions.numbers import GROUPED_6, GROUPED_9, RUT_PADDED, Mask
+from bizreport.functions.numbers import GROUPED, GROUPED_6, RUT_PADDED, Mask
+from bizreport.sources import read_table
 
 YEAR_PADDED = Mask(4, grouped=False, padded=True)
 
@@ -25,8 +24,6 @@ def _rut(numrun: str, dv: str):
 
 def recent_enrolments(
     cliente: DataFrame,
-    tipo_cliente: DataFrame,
-    profesion_oficio: DataFrame,
     *,
     customer_type: str = "TRABAJADORES DEPENDIENTES",
     occupations: tuple[str, ...] = ("CONTADOR", "VENDEDOR"),
@@ -39,9 +36,8 @@ def recent_enrolments(
     """
     year = F.year("fecha_inscripcion")
     mean_year = cliente.agg(F.round(F.avg(year.cast("decimal(28,10)"))).cast("long").alias("m")).scalar()
-    chosen_types = tipo_cliente.filter(F.upper("nombre_tipo_cliente") == customer_type.upper())
-    chosen_jobs = profesion_oficio.filter(F.upper("nombre_prof_ofic").isin(*[o.upper() for o in occupations]))
-    joined = cliente.filter(year > mean_year).join(chosen_types, "cod_tipo_cliente").join(chosen_jobs, "cod_prof_ofic")
+    chosen = (F.upper("nombre_tipo_cliente") == customer_type.upper()) & F.upper("nombre_prof_ofic").isin(*[o.upper() for o in occupations])
+    joined = cliente.filter((year > mean_year) & chosen)
     return joined.select(
         _rut("numrun", "dvrun").alias("rut_cliente"),
         concat_text(title_case(F.col("pnombre")), " ", title_case(F.col("appaterno"))).alias("nombre_completo"),
@@ -53,6 +49,10 @@ def recent_enrolments(
     ).orderBy(F.col("numrun").asc_nulls_last()).drop("numrun")
 
 
+def recent_enrolments_job(spark: SparkSession, folder: str) -> DataFrame:
+    return recent_enrolments(read_table(spark, folder, "cliente_inscrito"))
+
+
 def top_credit_limits(cliente: DataFrame, tarjeta_cliente: DataFrame, as_of: dt.date) -> DataFrame:
     """Every card whose available limit reaches last year's largest requested limit.
 
@@ -72,7 +72,7 @@ def top_credit_limits(cliente: DataFrame, tarjeta_cliente: DataFrame, as_of: dt.
     return chosen.select(
         F.concat(F.lit("RUT:"), _rut("numrun", "dvrun")).alias("rut_cliente"),
         age.alias("edad"),
-        F.concat(F.lit("$"), format_amount(limit, GROUPED_9)).alias("cupo_disponible"),
+        F.concat(F.lit("$"), format_amount(limit, GROUPED)).alias("cupo_disponible"),
         F.concat(F.lit("$"), format_amount(m, GROUPED_6)).alias("max_cupo_anio_anterior"),
         F.lit(as_of.year - 1).cast("long").alias("anio_comparacion"),
     ).orderBy(F.col("edad").asc_nulls_last())

@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from bizreport.functions import concat_text, in_year, whole_days_between
-from bizreport.operators import Band, band_value, lookup_unique, profile_columns
+from bizreport.operators import Band, band_value, lookup_band, lookup_unique, profile_columns
 from bizreport.plans import AS_OF
 from bizreport.sources import TableStore, read_table
 from bizreport.sources.schemas import LIBRARY
@@ -194,17 +195,22 @@ def late_loans(prestamo: DataFrame, libro: DataFrame, as_of: dt.date = AS_OF) ->
     )
 
 
+def with_fine(late: DataFrame, bands: Sequence[Band] | DataFrame) -> DataFrame:
+    """Add ``multa``: the value of the one half-open day band, of a list or a table, that holds the days late."""
+    if isinstance(bands, DataFrame):
+        return lookup_band(late, F.col("dias_atraso"), bands, "multa", what="fine band")
+    return late.withColumn("multa", band_value(F.col("dias_atraso"), bands, what="fine band"))
+
+
 def loan_fine_bands(
-    prestamo: DataFrame, libro: DataFrame, as_of: dt.date = AS_OF, bands: Sequence[Band] = DEFAULT_FINE_BANDS
+    prestamo: DataFrame, libro: DataFrame, as_of: dt.date = AS_OF, bands: Sequence[Band] | DataFrame = DEFAULT_FINE_BANDS
 ) -> DataFrame:
     """Days late and the flat fine of the one half-open day band holding them.
 
     No band gives a NULL fine; a loan inside two bands fails the job.
     """
-    late = late_loans(prestamo, libro, as_of)
-    fine = band_value(F.col("dias_atraso"), bands, what="fine band")
-    return late.select(
-        "prestamoid", "libro", "alumnoid", "dias_atraso", F.round(fine).cast("decimal(18,0)").alias("valor_multa_base")
+    return with_fine(late_loans(prestamo, libro, as_of), bands).select(
+        "prestamoid", "libro", "alumnoid", "dias_atraso", F.round("multa").cast("decimal(18,0)").alias("valor_multa_base")
     )
 
 
@@ -230,40 +236,84 @@ FROM d
 """
 
 
+FINES_VIEW = "vw_detalle_multas"
+
+
 def late_fines(
-    prestamo: DataFrame,
-    libro: DataFrame,
-    alumno: DataFrame,
-    carrera: DataFrame,
-    rebaja: DataFrame,
-    as_of: dt.date = AS_OF,
-    bands: Sequence[Band] = DEFAULT_FINE_BANDS,
+    prestamo: DataFrame, libro: DataFrame, alumno: DataFrame, as_of: dt.date = AS_OF, bands: Sequence[Band] | DataFrame = DEFAULT_FINE_BANDS
 ) -> DataFrame:
     """Late returns with student, degree, band fine and fine after the degree's rebate.
 
-    ``alumno`` (alumnoid, nombre, apaterno, amaterno, carreraid), ``carrera``
-    (carreraid, descripcion) and ``rebaja`` (carreraid, porc_rebaja_multa).
     The net fine is round(unrounded fine x (1 - rebate % / 100)); a degree
-    without a rebate row gets none; a degree with two rebate rows fails.
-    The fine is flat per band, not per day.
+    without a rebate gets none.  The fine is flat per band, not per day.  Loans
+    of students who are missing or have no degree are left out; a student
+    listed twice fails the job.
     """
-    late = late_loans(prestamo, libro, as_of)
-    fine = band_value(F.col("dias_atraso"), bands, what="fine band")
-    people = alumno.join(carrera, "carreraid")
-    rated = lookup_unique(people, rebaja, "carreraid", "carreraid", ["porc_rebaja_multa"], what="rebate")
-    joined = late.join(rated, "alumnoid")
+    fined = with_fine(late_loans(prestamo, libro, as_of).filter("alumnoid IS NOT NULL"), bands)
+    student = ["nombre", "apaterno", "amaterno", "carrera", "porc_rebaja_multa"]
+    joined = lookup_unique(fined, alumno, "alumnoid", "alumnoid", student, what="student").filter("carrera IS NOT NULL")
     rebate = F.coalesce(F.col("porc_rebaja_multa") / F.lit(100), F.lit(0))
     return joined.select(
         "prestamoid",
         "libro",
         concat_text(F.col("nombre"), " ", F.col("apaterno"), " ", F.col("amaterno")).alias("alumno"),
-        F.col("descripcion").alias("carrera"),
+        "carrera",
         F.col("dias_atraso").alias("dias_atraso_devolucion"),
-        F.round(fine).cast("decimal(18,0)").alias("valor_multa_base"),
-        F.round(fine * (F.lit(1) - rebate)).cast("decimal(18,0)").alias("multa_neta"),
+        F.round("multa").cast("decimal(18,0)").alias("valor_multa_base"),
+        F.round(F.col("multa") * (F.lit(1) - rebate)).cast("decimal(18,0)").alias("multa_neta"),
     )
 
 
+def late_fines_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the late-fines view and its alias; return it ordered by loan."""
+    store = store or TableStore(spark)
+    fines = late_fines(*(read_table(spark, folder, t) for t in ("prestamo", "libro", "alumno")))
+    alias = store.alias("syn_" + FINES_VIEW, store.publish_view(fines, FINES_VIEW))
+    return spark.table(alias).orderBy("prestamoid")
+
+
+def payable_fines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Consumer read of the late-fines view: fines still above zero after rebate."""
+    return late_fines_job(spark, folder).filter(F.col("multa_neta") > 0)
+
+
+LATE_FINES_SQL = f"""
+SELECT f.prestamoid, f.libro, concat(a.nombre, ' ', a.apaterno, ' ', a.amaterno) AS alumno, a.carrera, f.dias_atraso,
+  f.valor_multa_base,
+  CAST(round(f.valor_multa_base * (100 - coalesce(a.porc_rebaja_multa, 0)) / 100) AS DECIMAL(18,0)) AS multa_neta
+FROM ({LOAN_FINE_BANDS_SQL}) f JOIN alumno a ON f.alumnoid = a.alumnoid
+WHERE a.carrera IS NOT NULL
+"""
+
+PAYABLE_FINES_SQL = f"SELECT * FROM ({LATE_FINES_SQL}) WHERE multa_neta > 0"
+
+
+def library_publish(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The whole library job, owner to consumer.
+
+    Publishes table aliases, stores book stock (with its alias), defines the
+    late-fines view, clusters and profiles the loans, then runs the two
+    consumer reads.  Returns one row per published object with its row count.
+    """
+    store = store or TableStore(spark)
+    library_aliases(spark, folder, store)
+    book_stock_report(spark, folder, store)
+    fines = late_fines_job(spark, folder, store)
+    clustered = loan_date_clustering(spark, folder, store)
+    profile = loan_table_profile(spark, folder, store)
+    reads = {
+        f"{NS}.{STOCK_ALIAS}": ("tabla (consulta Alto)", high_use_books(spark)),
+        f"global_temp.syn_{FINES_VIEW}": ("vista (consulta multa > 0)", fines.filter(F.col("multa_neta") > 0)),
+        f"{NS}.prestamo_por_fechas": ("tabla agrupada", clustered),
+        f"{NS}.prestamo_fuente": ("perfil de columnas", profile),
+    }
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("objeto"), F.lit(k).alias("tipo"), "filas")
+        for n, (k, df) in reads.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------------------
 # Loan table layout, profile, aliases and loading
 # ---------------------------------------------------------------------------

@@ -1,22 +1,15 @@
 """Payroll reports and jobs: roster, cashier sales, benefits, bonus load, raise view.
 
-Inputs follow the payroll schema and are passed together as ``Payroll``:
-``trabajador`` (numrut, dvrut, nombre, appaterno, apmaterno, direccion,
-sueldo_base, fecing, fecnac, id_categoria_t, id_ciudad, cod_isapre,
-cod_afp, id_escolaridad_t), ``tipo_trabajador`` (id_categoria,
-desc_categoria), ``comuna_ciudad`` (id_ciudad, nombre_ciudad),
-``tickets_concierto`` (nro_ticket, numrut_t, monto_ticket),
-``comisiones_ticket`` (nro_ticket, valor_comision), ``isapre`` and ``afp``
-(code, name, deduction %), ``est_civil`` (numrut_t, id_estcivil_est,
-fecter_estcivil), ``estado_civil``, ``asignacion_familiar`` (numrut_carga,
-numrut_t) and ``bono_escolar`` (id_escolar, descrip, porc_bono).
+A worker's dependants and marital statuses, and a ticket's commissions, lie in
+list columns of ``trabajador`` and ``tickets_concierto``.  They are counted,
+summed and filtered inside the row; no list is unfolded into rows to be
+aggregated again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,143 +19,130 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from bizreport.functions import (
     concat_text,
     format_amount,
+    list_count,
+    list_sum,
     parse_number,
     plain_decimal_text,
     title_case,
     whole_years_between,
 )
-from bizreport.functions.numbers import GROUPED_7, MONEY_7, RUT_PADDED, Mask
-from bizreport.operators import Band, band_join, count_children, number_rows, resolve_single, top_row_per_group
-from bizreport.sources import TableStore
+from bizreport.functions.numbers import GROUPED, MONEY, RUT_PADDED, Mask
+from bizreport.operators import Band, band_join, number_rows, top_row_per_group
+from bizreport.sources import TableStore, read_table
 
 NS = "payroll"
+AS_OF = dt.date(2026, 12, 15)
 CASHIER = "CAJERO"
-PADDED_7 = Mask(7, padded=True)
-PADDED_4 = Mask(4, padded=True)
-
-
-@dataclass
-class Payroll:
-    trabajador: DataFrame
-    tipo_trabajador: DataFrame
-    comuna_ciudad: DataFrame | None = None
-    tickets_concierto: DataFrame | None = None
-    comisiones_ticket: DataFrame | None = None
-    isapre: DataFrame | None = None
-    afp: DataFrame | None = None
-    est_civil: DataFrame | None = None
-    estado_civil: DataFrame | None = None
-    asignacion_familiar: DataFrame | None = None
-    bono_escolar: DataFrame | None = None
+PADDED_7 = Mask(7, padded=True, bounded=False)
+PADDED_4 = Mask(4, padded=True, bounded=False)
 
 
 def _rut_padded():
     return concat_text(format_amount(F.col("numrut"), RUT_PADDED), "-", F.col("dvrut"))
 
 
-def worker_roster(p: Payroll, low: int = 650000, high: int = 3000000) -> DataFrame:
+def worker_roster(trabajador: DataFrame, comuna: DataFrame, low: int = 650000, high: int = 3000000) -> DataFrame:
     """Workers earning ``low`` to ``high``: padded RUT, title-cased name and city.
 
     Ordered by city descending, then by numeric salary.
     """
-    t = p.trabajador.filter(F.col("sueldo_base").between(low, high))
-    joined = (
-        t.join(p.tipo_trabajador, t["id_categoria_t"] == p.tipo_trabajador["id_categoria"])
-        .join(p.comuna_ciudad, "id_ciudad")
-    )
+    joined = trabajador.filter(F.col("sueldo_base").between(low, high)).join(comuna, "cod_comuna")
     name = concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno"))
     return (
-        joined.orderBy(title_case(F.col("nombre_ciudad")).desc_nulls_first(), F.col("sueldo_base").asc_nulls_last())
+        joined.orderBy(title_case(F.col("nom_comuna")).desc_nulls_first(), F.col("sueldo_base").asc_nulls_last())
         .select(
             _rut_padded().alias("rut_trabajador"),
             title_case(name).alias("nombre_completo"),
             F.col("desc_categoria").alias("tipo_trabajador"),
-            title_case(F.col("nombre_ciudad")).alias("ciudad"),
-            format_amount(F.round("sueldo_base"), MONEY_7).alias("sueldo_base"),
+            title_case(F.col("nom_comuna")).alias("ciudad"),
+            format_amount(F.round("sueldo_base"), MONEY).alias("sueldo_base"),
         )
     )
 
 
-def cashier_sales(p: Payroll, min_sales: int = 50000) -> DataFrame:
+def worker_roster_job(spark: SparkSession, folder: str) -> DataFrame:
+    return worker_roster(read_table(spark, folder, "trabajador"), read_table(spark, folder, "comuna"))
+
+
+def cashier_sales(trabajador: DataFrame, tickets: DataFrame, comuna: DataFrame, min_sales: int = 50000) -> DataFrame:
     """Per cashier: tickets, sales and commissions, kept when sales exceed ``min_sales``.
 
-    A ticket counts once per commission row (a ticket without commission
-    drops), as tickets are joined to their commissions.  Tickets are first
-    restricted to cashiers and aggregated per worker before names and city
-    are attached.  Ordered by the formatted sales text, descending.
+    A ticket counts once per commission paid on it, so one with two
+    commissions counts twice, amount included, and one without drops.
+    Tickets are summed per seller before workers are joined, so a seller with
+    very many tickets is one row by then.  Ordered by the formatted sales
+    text, descending.
     """
-    cashiers = p.trabajador.join(
-        p.tipo_trabajador.filter(F.col("desc_categoria") == CASHIER),
-        F.col("id_categoria_t") == F.col("id_categoria"),
-    )
-    tickets = p.tickets_concierto.join(cashiers.select(F.col("numrut").alias("numrut_t")), "numrut_t", "left_semi")
-    sold = tickets.join(p.comisiones_ticket, "nro_ticket")
-    per_worker = (
-        sold.groupBy("numrut_t")
+    paid = F.size("comisiones")
+    per_seller = (
+        tickets.filter(paid > 0)
+        .groupBy("numrut_t")
         .agg(
-            F.count("nro_ticket").alias("total_tickets"),
-            F.sum("monto_ticket").alias("_sales"),
-            F.sum("valor_comision").alias("_commission"),
+            F.sum(paid).alias("total_tickets"),
+            F.sum(F.col("monto_ticket") * paid).alias("_sales"),
+            F.sum(list_sum("comisiones")).alias("_commission"),
         )
         .filter(F.col("_sales") > min_sales)
     )
-    named = per_worker.join(cashiers, F.col("numrut_t") == F.col("numrut")).join(p.comuna_ciudad, "id_ciudad")
-    sales = format_amount(F.col("_sales"), MONEY_7)
+    cashiers = trabajador.filter(F.col("desc_categoria") == CASHIER)
+    named = per_seller.join(cashiers, F.col("numrut_t") == F.col("numrut")).join(comuna, "cod_comuna")
+    sales = format_amount(F.col("_sales"), MONEY)
     return named.orderBy(sales.desc_nulls_first()).select(
         _rut_padded().alias("rut_trabajador"),
         title_case(concat_text(F.col("nombre"), " ", F.col("appaterno"))).alias("nombre_trabajador"),
-        "total_tickets",
+        F.col("total_tickets").cast("long").alias("total_tickets"),
         sales.alias("total_vendido"),
-        format_amount(F.col("_commission"), MONEY_7).alias("comision_total"),
+        format_amount(F.col("_commission"), MONEY).alias("comision_total"),
         F.col("desc_categoria").alias("tipo_trabajador"),
-        title_case(F.col("nombre_ciudad")).alias("ciudad_trabajador"),
+        title_case(F.col("nom_comuna")).alias("ciudad_trabajador"),
     )
 
 
-def worker_benefits(p: Payroll, as_of: dt.date, *, public_insurer: str = "FONASA") -> DataFrame:
+def cashier_sales_job(spark: SparkSession, folder: str) -> DataFrame:
+    return cashier_sales(*(read_table(spark, folder, t) for t in ("trabajador", "tickets_concierto", "comuna")))
+
+
+def worker_benefits(trabajador: DataFrame, as_of: dt.date = AS_OF, *, public_insurer: str = "FONASA") -> DataFrame:
     """Per worker and current marital status: tenure, dependants and bonuses.
 
-    A status row is current when it has no end date or ends after
-    ``as_of``.  Health bonus: 1% of salary for members of the public
-    insurer.  Tenure bonus: 10% of salary up to 10 years, 15% beyond.  Two
-    current status rows give two rows; two identical ones count the
-    dependants twice, as grouping merges them.  Ordered by numeric ID.
+    A status is current when it has no end date or ends after ``as_of``.
+    Health bonus: 1% of salary for members of the public insurer.  Tenure
+    bonus: 10% of salary up to 10 years, 15% beyond.  Two different current
+    statuses give two rows; two identical ones give one row that counts the
+    dependants twice.  Workers without a current status, an insurer or a
+    pension fund are left out.  Ordered by numeric ID.
     """
-    end = F.col("fecter_estcivil")
-    current = (
-        p.est_civil.filter(end.isNull() | (end > F.lit(as_of)))
-        .groupBy("numrut_t", "id_estcivil_est", "fecter_estcivil")
-        .agg(F.count(F.lit(1)).alias("_same"))
-    )
-    workers = count_children(p.trabajador, p.asignacion_familiar, "numrut", "numrut_t", "_deps", counted=F.col("numrut_carga"))
-    joined = (
-        workers.join(p.isapre, "cod_isapre")
-        .join(p.afp, "cod_afp")
-        .join(current, F.col("numrut") == F.col("numrut_t"))
-        .join(p.estado_civil, F.col("id_estcivil_est") == F.col("id_estcivil"))
-    )
+    ended = lambda s: s["fecter_estcivil"] <= F.lit(as_of)
+    current = F.filter("estados_civiles", lambda s: s["desc_estcivil"].isNotNull() & ~F.coalesce(ended(s), F.lit(False)))
+    insured = trabajador.filter(F.col("nombre_isapre").isNotNull() & F.col("nombre_afp").isNotNull())
+    with_status = insured.withColumn("_current", current).withColumn("_status", F.explode(F.array_distinct("_current")))
+    same = F.size(F.filter("_current", lambda s: s.eqNullSafe(F.col("_status"))))
     salary = F.col("sueldo_base")
     tenure = whole_years_between(F.lit(as_of), F.col("fecing"))
     health = F.round(F.when(F.col("nombre_isapre") == public_insurer, salary * F.lit(Decimal("0.01"))).otherwise(F.lit(Decimal(0))))
     seniority = F.round(salary * F.when(tenure <= 10, F.lit(Decimal("0.10"))).otherwise(F.lit(Decimal("0.15"))))
     return (
-        joined.orderBy(F.col("numrut").asc_nulls_last())
+        with_status.orderBy(F.col("numrut").asc_nulls_last())
         .select(
             _rut_padded().alias("rut_trabajador"),
             title_case(concat_text(F.col("nombre"), " ", F.col("appaterno"))).alias("nombre_trabajador"),
             F.year("fecing").cast("long").alias("anio_ingreso"),
             tenure.alias("anios_antiguedad"),
-            (F.col("_deps") * F.col("_same")).cast("long").alias("num_cargas_familiares"),
+            (list_count("cargas") * same).cast("long").alias("num_cargas_familiares"),
             "nombre_isapre",
             format_amount(F.round(salary), PADDED_7).alias("sueldo_base"),
             format_amount(health, PADDED_4).alias("bono_fonasa"),
             format_amount(seniority, PADDED_7).alias("bono_antiguedad"),
             "nombre_afp",
-            F.col("desc_estcivil").alias("estado_civil"),
+            F.col("_status.desc_estcivil").alias("estado_civil"),
         )
     )
 
 
+def worker_benefits_job(spark: SparkSession, folder: str) -> DataFrame:
+    return worker_benefits(read_table(spark, folder, "trabajador"))
+
+
 # ---------------------------------------------------------------------------
 # Bonus table: empty and reload
 # ---------------------------------------------------------------------------
@@ -183,12 +163,14 @@ NO_INFO = "No hay info"
 
 def bonus_rows(
     spark: SparkSession,
-    p: Payroll,
-    as_of: dt.date,
+    trabajador: DataFrame,
+    tickets: DataFrame,
+    comuna: DataFrame,
+    as_of: dt.date = AS_OF,
     *,
     max_age: int = 50,
     min_deduction: Decimal = Decimal("4"),
-    tenure_bands: Sequence[Band] = DEFAULT_TENURE_BANDS,
+    tenure_bands: Sequence[Band] | DataFrame = DEFAULT_TENURE_BANDS,
 ) -> DataFrame:
     """Bonus rows for workers under ``max_age`` whose pension or health deduction exceeds 4%.
 
@@ -196,19 +178,16 @@ def bonus_rows(
     amount ranks first) earns 0 up to 50,000, 5% up to 100,000, 7% above; no
     ticket earns 0.  The tenure band (closed ranges, joined, so a worker in
     no band drops and one in two bands appears twice) gives a salary
-    simulation.  Rows are numbered 1..n by RUT, then band.
+    simulation; ``tenure_bands`` is a list or a table (low, high, value).
+    Rows are numbered 1..n by RUT, then band.
     """
     age = whole_years_between(F.lit(as_of), F.col("fecnac"))
-    eligible = (
-        p.trabajador.filter(age < max_age)
-        .join(p.comuna_ciudad, "id_ciudad")
-        .join(p.afp, "cod_afp")
-        .join(p.isapre, "cod_isapre")
-        .filter((F.col("porc_descto_afp") > min_deduction) | (F.col("porc_descto_isapre") > min_deduction))
-    )
-    tickets = p.tickets_concierto.join(eligible.select(F.col("numrut").alias("numrut_t")), "numrut_t", "left_semi")
+    high = (F.col("porc_descto_afp") > min_deduction) | (F.col("porc_descto_isapre") > min_deduction)
+    insured = F.col("nombre_afp").isNotNull() & F.col("nombre_isapre").isNotNull()
+    eligible = trabajador.filter((age < max_age) & insured & high).join(comuna, "cod_comuna")
+    # The largest ticket is found per task first, so a seller with very many tickets sends few of them on.
     best = top_row_per_group(
-        tickets, ["numrut_t"], [F.col("monto_ticket").desc_nulls_first(), F.col("nro_ticket").desc_nulls_first()]
+        tickets.drop("comisiones"), ["numrut_t"], [F.col("monto_ticket").desc_nulls_first(), F.col("nro_ticket").desc_nulls_first()]
     )
     with_ticket = eligible.join(best, F.col("numrut") == F.col("numrut_t"), "left")
     banded = band_join(
@@ -222,16 +201,16 @@ def bonus_rows(
     )
     typed = banded.select(
         "numrut", "dvrut", "nombre", "appaterno", "apmaterno", "sueldo_base", "nro_ticket", "monto_ticket", "direccion",
-        "nombre_ciudad", "nombre_afp", "nombre_isapre", "_pct",
+        "nom_comuna", "nombre_afp", "nombre_isapre", "_pct",
     )
     numbered = number_rows(typed, [F.col("numrut").asc_nulls_last(), F.col("_pct").asc_nulls_last()])
     return numbered.select(
         "num",
         concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")).alias("rut"),
         concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")).alias("nombre_trabajador"),
-        format_amount(salary, GROUPED_7).alias("sueldo_base"),
+        format_amount(salary, GROUPED).alias("sueldo_base"),
         F.coalesce(F.col("nro_ticket").cast("string"), F.lit(NO_INFO)).alias("num_ticket"),
-        concat_text(F.col("direccion"), ", ", F.col("nombre_ciudad")).alias("direccion"),
+        concat_text(F.col("direccion"), ", ", F.col("nom_comuna")).alias("direccion"),
         concat_text(F.col("nombre_afp"), " / ", F.col("nombre_isapre")).alias("sistema_salud"),
         F.coalesce(F.round(amount).cast("string"), F.lit(NO_INFO)).alias("monto"),
         F.coalesce(F.round(bonus).cast("string"), F.lit(NO_INFO)).alias("bonif_x_ticket"),
@@ -240,10 +219,12 @@ def bonus_rows(
     )
 
 
-def bonus_load(spark: SparkSession, p: Payroll, store: TableStore, as_of: dt.date, **kwargs) -> DataFrame:
+def bonus_load(spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """Empty the fixed-schema bonus table and insert the bonus rows by its column list."""
+    store = store or TableStore(spark)
     store.create_if_absent(NS, BONUS_TABLE, BONUS_SCHEMA)
-    return store.truncate_reload(bonus_rows(spark, p, as_of, **kwargs), NS, BONUS_TABLE)
+    tables = (read_table(spark, folder, t) for t in ("trabajador", "tickets_concierto", "comuna"))
+    return store.truncate_reload(bonus_rows(spark, *tables, as_of), NS, BONUS_TABLE)
 
 
 def bonus_readback(bonus_table: DataFrame) -> DataFrame:
@@ -252,6 +233,13 @@ def bonus_readback(bonus_table: DataFrame) -> DataFrame:
     return bonus_table.orderBy(numeric.desc_nulls_first(), F.col("nombre_trabajador").asc_nulls_last())
 
 
+def bonus_readback_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the bonus table and read it back by name."""
+    store = TableStore(spark)
+    bonus_load(spark, folder, store)
+    return bonus_readback(store.table(NS, BONUS_TABLE))
+
+
 # ---------------------------------------------------------------------------
 # Education raise view
 # ---------------------------------------------------------------------------
@@ -261,26 +249,23 @@ RAISE_COLUMNS = (
 )
 
 
-def education_raises(p: Payroll) -> DataFrame:
+def education_raises(trabajador: DataFrame) -> DataFrame:
     """Cashiers, or workers with one or two dependants, with their education bonus.
 
-    The cashier category is resolved from its label (at most one match);
-    dependants are counted once per worker and joined, not re-counted per
-    row.  Columns are renamed by position to the view's column list.
+    Workers without a schooling level are left out.  Columns are renamed by
+    position to the view's column list.
     """
-    cashier_code = resolve_single(p.tipo_trabajador, F.col("desc_categoria") == CASHIER, "id_categoria", what="category")
-    counted = count_children(p.trabajador, p.asignacion_familiar, "numrut", "numrut_t", "_deps")
-    chosen = counted.filter((F.col("id_categoria_t") == cashier_code) | F.col("_deps").isin(1, 2))
-    joined = chosen.join(p.bono_escolar, F.col("id_escolaridad_t") == F.col("id_escolar"))
-    salary, pct = F.col("sueldo_base"), F.col("porc_bono")
+    chosen = (F.col("desc_categoria") == CASHIER) | list_count("cargas").isin(1, 2)
+    joined = trabajador.filter(chosen & F.col("nivel_educacion").isNotNull())
+    salary, pct = F.col("sueldo_base"), F.col("porc_bono").cast("decimal(18,2)")
     return joined.select(
         concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")),
         concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")),
-        F.col("descrip"),
+        F.col("nivel_educacion"),
         F.concat(plain_decimal_text(pct), F.lit("%")),
-        format_amount(salary, GROUPED_7),
-        format_amount(F.round(salary * (pct / F.lit(100))), GROUPED_7),
-        format_amount(F.round(salary * (F.lit(1) + pct / F.lit(100))), GROUPED_7),
+        format_amount(salary, GROUPED),
+        format_amount(F.round(salary * (pct / F.lit(100))), GROUPED),
+        format_amount(F.round(salary * (F.lit(1) + pct / F.lit(100))), GROUPED),
     ).toDF(*RAISE_COLUMNS)
 
 
@@ -290,25 +275,31 @@ def education_raises_readback(view: DataFrame) -> DataFrame:
     return view.orderBy(pct.asc_nulls_last(), F.col("nombre_completo").asc_nulls_last())
 
 
-def publish_education_raises(p: Payroll, store: TableStore) -> str:
-    """Publish the raise view and its alias; returns the alias name."""
-    view = store.publish_view(education_raises(p), RAISE_VIEW)
-    return store.alias("syn_vista_aumentos", view)
+def publish_education_raises(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Publish the raise view and its alias, and read it through the alias."""
+    store = store or TableStore(spark)
+    view = store.publish_view(education_raises(read_table(spark, folder, "trabajador")), RAISE_VIEW)
+    return spark.table(store.alias("syn_vista_aumentos", view))
+
+
+def education_raises_readback_job(spark: SparkSession, folder: str) -> DataFrame:
+    return education_raises_readback(publish_education_raises(spark, folder))
 
 
-def payroll_publish(spark: SparkSession, p: Payroll, store: TableStore, as_of: dt.date) -> DataFrame:
+def payroll_publish(spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF) -> DataFrame:
     """The whole payroll job.
 
     Rebuilds the bonus table (empty and reload), publishes the raise view
     and the aliases consumers use, and reads both back in report order.
     Returns one row per published object with its kind and row count.
     """
-    loaded = bonus_load(spark, p, store, as_of)
+    store = store or TableStore(spark)
+    loaded = bonus_load(spark, folder, store, as_of)
     store.alias("syn_" + BONUS_TABLE, f"{NS}.{BONUS_TABLE}")
-    raises = publish_education_raises(p, store)
+    raises = publish_education_raises(spark, folder, store)
     reads = {
         f"{NS}.{BONUS_TABLE}": ("tabla", bonus_readback(loaded)),
-        raises: ("vista", education_raises_readback(spark.table(raises))),
+        "global_temp.syn_vista_aumentos": ("vista", education_raises_readback(raises)),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("objeto"), F.lit(k).alias("tipo"), "filas")

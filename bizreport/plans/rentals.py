@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizreport.functions import concat_text, exact_mean, format_amount
-from bizreport.functions.numbers import GROUPED, GROUPED_11
+from bizreport.functions.numbers import GROUPED
 
 
 def income_brackets(cliente: DataFrame, min_income: int = 200000, max_income: int = 1800000) -> DataFrame:
@@ -71,7 +71,7 @@ def branch_salaries(
         F.col("desc_categoria_emp").alias("categoria_empleado"),
         F.col("desc_sucursal").alias("sucursal"),
         rounded.alias("promedio_sueldo_raw"),
-        format_amount(rounded, GROUPED_11, group_mark=group_mark, decimal_mark=decimal_mark).alias("sueldo_promedio"),
+        format_amount(rounded, GROUPED, group_mark=group_mark, decimal_mark=decimal_mark).alias("sueldo_promedio"),
     ).filter(F.col("promedio_sueldo_raw") >= min_avg)
     return out.orderBy(F.col("sueldo_promedio").desc_nulls_first())
 

@@ -8,6 +8,7 @@ nullable: the jobs handle NULLs explicitly.
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    ArrayType,
     DateType,
     DecimalType,
     LongType,
@@ -63,6 +64,28 @@ SCHEMAS: dict[str, StructType] = {
         ("fecha_inicio", TimestampNTZType()), ("fecha_termino", TimestampNTZType()),
         ("fecha_entrega", TimestampNTZType()),
     ),
+    "alumno": _schema(
+        ("alumnoid", LongType()), ("nombre", StringType()), ("apaterno", StringType()), ("amaterno", StringType()),
+        ("carrera", StringType()), ("porc_rebaja_multa", PERCENT),
+    ),
+    # payroll
+    "trabajador": _schema(
+        ("numrut", LongType()), ("dvrut", StringType()), ("nombre", StringType()), ("appaterno", StringType()),
+        ("apmaterno", StringType()), ("direccion", StringType()), ("fecnac", DateType()), ("fecing", DateType()),
+        ("sueldo_base", MONEY), ("desc_categoria", StringType()), ("cod_comuna", LongType()),
+        ("nombre_afp", StringType()), ("porc_descto_afp", PERCENT), ("nombre_isapre", StringType()),
+        ("porc_descto_isapre", PERCENT), ("nivel_educacion", StringType()), ("porc_bono", LongType()),
+        ("cargas", ArrayType(StringType())),
+        ("estados_civiles", ArrayType(_schema(("desc_estcivil", StringType()), ("fecter_estcivil", DateType())))),
+    ),
+    "tickets_concierto": _schema(
+        ("nro_ticket", LongType()), ("numrut_t", LongType()), ("monto_ticket", MONEY), ("comisiones", ArrayType(MONEY)),
+    ),
+    # cards
+    "cliente_inscrito": _schema(
+        ("numrun", LongType()), ("dvrun", StringType()), ("pnombre", StringType()), ("appaterno", StringType()),
+        ("nombre_tipo_cliente", StringType()), ("nombre_prof_ofic", StringType()), ("fecha_inscripcion", DateType()),
+    ),
 }
 
 BILLING = ("factura", "cliente", "producto")

@@ -184,12 +184,42 @@ class TableStore:
         schema = StructType([*[f for f in df.schema if f.name != part], df.schema[part]])
         if fs.exists(path):
             stored = self.spark.read.schema(schema).parquet(location).select(part).distinct()
-            df = df.join(stored, part, "left_anti")
+            df = df.join(stored.withColumnRenamed(part, "_stored"), F.col(part).eqNullSafe(F.col("_stored")), "left_anti")
         # Rebalancing puts a part in few files and splits a large one.
         laid = df.hint("rebalance", part).write.partitionBy(part).mode("overwrite")
         laid.option("partitionOverwriteMode", "dynamic").parquet(location)
         return self.spark.read.schema(schema).parquet(location)
 
+    def grow(self, df: DataFrame, ns: str, name: str, part: str, *, whole_parts: bool = True, restart: bool = False) -> DataFrame:
+        """Append to table ``ns.name`` and return the table.
+
+        With ``whole_parts`` only values of ``part`` that the table lacks are
+        added (see ``append_absent``); else all rows are, so the caller leaves
+        out those that are stored.
+
+        The table is created on first use, partitioned by ``part``, and later
+        runs continue it by its name.  ``restart`` begins a new, empty table
+        under that name; the files of the earlier one stay.
+        """
+        _check_name(ns, name, part)
+        qualified = f"{ns}.{name}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        self._refuse_managed(qualified)
+        if restart or not self.spark.catalog.tableExists(qualified):
+            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")  # external table: files stay
+            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+            place = _quoted(self.start_history(ns, name))
+            self.spark.sql(f"CREATE TABLE {qualified} ({cols}) USING parquet PARTITIONED BY ({part}) LOCATION {place}")
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}")
+        location = described.filter("col_name = 'Location'").first()["data_type"]
+        if whole_parts:
+            self.append_absent(df, location, part)
+        else:
+            df.write.partitionBy(part).mode("append").parquet(location)
+        self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        self.spark.catalog.refreshTable(qualified)
+        return self.table(ns, name)
+
     # -- versions ----------------------------------------------------------
     def versions(self, ns: str, name: str) -> list[str]:
         """Committed versions of ``ns.name``, oldest first."""
@@ -230,6 +260,7 @@ class TableStore:
         source_bytes: int | None = None,
         target_file_bytes: int = 256 * 1024 * 1024,
         max_rows_per_file: int = 10_000_000,
+        lookup_columns: tuple[str, ...] = (),
     ) -> DataFrame:
         """Rewrite ``df`` range-partitioned and sorted by ``order``.
 
@@ -241,7 +272,9 @@ class TableStore:
         of range partitions is ``partitions``; else, given the stored size of
         the source (``source_bytes``), one partition per ``target_file_bytes``;
         else the session's shuffle partitions.  Files are capped at
-        ``max_rows_per_file`` rows.
+        ``max_rows_per_file`` rows.  ``lookup_columns`` get Parquet bloom filters,
+        so a search for one value also skips files whose range holds it but
+        which lack it.
         """
         if partitions is None and source_bytes is not None:
             partitions = max(1, -(-source_bytes // target_file_bytes))
@@ -249,10 +282,13 @@ class TableStore:
         spread = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns])
         keys = [*order, spread]
         laid = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+        # Parquet leaves the filter out of columns that it stores as a dictionary.
+        blooms = {f"parquet.{k}#{c}": v for c in lookup_columns for k, v in (("bloom.filter.enabled", "true"), ("enable.dictionary", "false"))}
+        blooms |= {"parquet.bloom.filter.adaptive.enabled": "true"} if lookup_columns else {}
         (
             laid.sortWithinPartitions(*order)
             .write.mode("errorifexists")
-            .option("maxRecordsPerFile", max_rows_per_file)
+            .options(maxRecordsPerFile=max_rows_per_file, **blooms)
             .parquet(location)
         )
         self._point(ns, name, location)

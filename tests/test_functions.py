@@ -39,9 +39,9 @@ def test_concat_treats_null_as_empty(spark):
 
 
 def test_email_domain_fallbacks(spark):
-    df = one_col(spark, ["a@b.cl", "ab", "a@", None, "", " x@Y.CL "], "string")
+    df = one_col(spark, ["a@b.cl", "ab", "a@", None, "", " x@Y.CL ", "a@b@", "a@b@c"], "string")
     got = [r[0] for r in df.select(email_domain(F.col("x"), "none")).collect()]
-    assert got == ["b.cl", "ab", "none", "none", "none", "Y.CL "]
+    assert got == ["b.cl", "ab", "none", "none", "none", "Y.CL ", "none", "b@c"]
 
 
 @pytest.mark.parametrize(

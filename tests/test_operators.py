@@ -1,6 +1,7 @@
 """Relational operators: bands, guarded lookups, counts, top row, numbering, profile."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -12,6 +13,7 @@ from bizreport.operators import (
     band_join,
     band_value,
     count_children,
+    lookup_band,
     lookup_unique,
     number_rows,
     profile_columns,
@@ -107,3 +109,33 @@ def test_band_join_takes_a_table(spark):
     bands = spark.range(20_000).select((F.col("id") * 2).alias("low"), (F.col("id") * 2 + 1).alias("high"), F.col("id").cast("string").alias("value"))
     out = band_join(spark, df, F.col("t"), bands, "band", StringType())
     assert sorted((r.id, r.band) for r in out.collect()) == [(1, "2"), (2, "10000")]
+
+
+def test_long_band_table_is_joined_by_equality(spark):
+    rng = random.Random(1)
+    bands = [(i, a, a + rng.choice([0, 1, 7, 100, 5000])) for i, a in enumerate(rng.sample(range(-3000, 30_000), 400))]
+    bands += [(900, -(1 << 63), -2900), (901, 29_000, (1 << 63) - 1), (902, 5, 4), (903, None, 4), (904, 0, 0)]
+    table = spark.createDataFrame(bands, "value long, low long, high long")
+    xs = [Decimal(rng.randrange(-40_000, 400_000)) / 10 for _ in range(500)] + [None, Decimal(0), Decimal(10**17)]
+    df = spark.createDataFrame(list(enumerate(xs)), "id long, x decimal(20,1)")
+    out = band_join(spark, df, F.col("x"), table, "band", StringType())
+    want = sorted((i, str(v)) for i, x in enumerate(xs) if x is not None for v, lo, hi in bands if lo is not None and lo <= x <= hi)
+    assert sorted((r.id, r.band) for r in out.collect()) == want
+    many = spark.range(100_000).selectExpr("id * 3 AS low", "id * 3 + 1 AS high", "id AS value")
+    joined = band_join(spark, spark.range(1000).withColumn("x", F.col("id") * 7), F.col("x"), many, "band", StringType())
+    plan = joined._jdf.queryExecution().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert joined.count() == sum(7 * i % 3 < 2 for i in range(1000))
+
+
+def test_lookup_in_a_band_table(spark):
+    table = spark.range(50_000).selectExpr("id * 2 + 1 AS low", "id * 2 + 3 - id % 2 AS high", "id AS value")
+    xs = [0, 1, 2, 3, 4, 5, 5, 5, 99_999, 10**6, None]
+    df = spark.createDataFrame(list(enumerate(xs)), "id long, x long")
+    got = {r.id: r.band for r in lookup_band(df, F.col("x"), table, "band").collect()}
+    find = lambda x: next((i for i in range(50_000) if x is not None and 2 * i + 1 <= x < 2 * i + 3 - i % 2), None)
+    assert got == {i: find(x) for i, x in enumerate(xs)}
+    twice = table.union(spark.createDataFrame([(4, 6, 7)], "low long, high long, value long"))
+    assert lookup_band(df.filter("x < 3"), F.col("x"), twice, "band").count() == 3
+    with pytest.raises(Exception, match="more than one band matches 5"):
+        lookup_band(df, F.col("x"), twice, "band").collect()

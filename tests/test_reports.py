@@ -14,6 +14,8 @@ CASES = [
     (billing.invoice_date_clustering, billing.INVOICE_DATE_CLUSTERING_SQL),
     (billing.invoice_year_reload_job, billing.INVOICE_YEAR_RELOAD_SQL),
     (billing.customer_billing_statement_job, billing.CUSTOMER_BILLING_STATEMENT_SQL),
+    (billing.customer_key_load, billing.CUSTOMER_KEY_LOAD_SQL),
+    (billing.invoice_quarantine, billing.INVOICE_QUARANTINE_SQL),
     (consulting.fee_history_append, consulting.FEE_HISTORY_APPEND_SQL),
     (consulting.dual_sector_fees_job, consulting.DUAL_SECTOR_FEES_SQL),
     (consulting.company_engagement_counts_job, consulting.COMPANY_ENGAGEMENT_COUNTS_SQL),
@@ -26,6 +28,8 @@ CASES = [
     (library.high_use_books_job, library.HIGH_USE_BOOKS_SQL),
     (library.peak_book_loans_job, library.PEAK_BOOK_LOANS_SQL),
     (library.loan_fine_bands_job, library.LOAN_FINE_BANDS_SQL),
+    (library.late_fines_job, library.LATE_FINES_SQL),
+    (library.payable_fines_job, library.PAYABLE_FINES_SQL),
     (library.loan_date_clustering, library.LOAN_DATE_CLUSTERING_SQL),
     (library.loan_table_profile, library.LOAN_TABLE_PROFILE_SQL),
     (library.library_aliases, library.LIBRARY_ALIASES_SQL),

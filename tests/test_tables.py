@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 from concurrent.futures import ThreadPoolExecutor
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -235,3 +236,59 @@ def test_reports_format_after_the_sort(spark):
         assert not any("lpad" in line or "regexp" in line for line in plan[sort:])
     # Engagements are summed per company before they meet the companies, then per professional.
     assert sum("Aggregate [" in line for line in plan) == 2
+
+
+def test_named_history_is_continued_by_later_runs(spark, store):
+    asesoria = billing.read_table(spark, data_dir("sf0.001"), "asesoria")
+    first = consulting.update_fee_history(asesoria, store, dt.date(2025, 6, 10), restart=True)
+    files, rows = set(first.inputFiles()), first.count()
+    later = type(store)(spark.newSession(), store.root)
+    grown = consulting.update_fee_history(asesoria, later, dt.date(2026, 6, 10))
+    assert files < set(grown.inputFiles()) and grown.count() > rows
+    consulting.update_fee_history(asesoria, store, dt.date(2026, 6, 10))
+    assert set(spark.table("consulting.historial_honorarios").inputFiles()) == set(grown.inputFiles())
+    assert spark.table("consulting.historial_honorarios").columns == grown.columns
+
+
+def test_customers_keep_their_numbers(spark, store):
+    row = lambda n, rut, year: (n, year and dt.date(year, 2, 1), rut, Decimal(1), Decimal(0), Decimal(1), 1)
+    made = lambda *rows: spark.createDataFrame([row(*r) for r in rows], billing.read_table(spark, data_dir("odd"), "factura").schema)
+    early = made((1, "9.000-k", 2024), (2, " 10-1", 2024), (3, None, 2024), (4, " . ", 2024))
+    billing.load_customer_keys(early, store, 2024, restart=True)
+    both = early.union(made((5, "9000-K", 2025), (6, "1-1", 2025), (7, "8-8", None), (8, "0-0", 2024)))
+    for year in (2025, 2025, None, None, 2024, 2024):  # repeated loads add nothing; a late invoice adds its customer
+        got = billing.load_customer_keys(both, store, year)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "10-1", 2024), (2, "9000-K", 2024), (3, "1-1", 2025), (4, "8-8", None), (5, "0-0", 2024)]
+
+
+def test_quarantine_splits_the_invoices(spark, store):
+    path = data_dir("odd")
+    billing.invoice_quarantine(spark, path, store)
+    invoices = billing.read_table(spark, path, "factura").distinct()
+    sound, held = store.table("billing", "factura_valida"), store.table("billing", "factura_observada")
+    assert sound.exceptAll(invoices).count() == 0 and sound.count() + held.count() == invoices.count()
+    assert held.join(sound, "numfactura").count() == 0
+
+
+def test_lookup_key_has_bloom_filters(spark, store):
+    keyed = consulting.surname_lookup_key(spark, data_dir("sf0.001"), store)
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(jvm.org.apache.hadoop.fs.Path(keyed.inputFiles()[0]), conf)
+    chunks = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source).getFooter().getBlocks().get(0).getColumns()
+    filtered = {c.getPath().toDotString(): c.getBloomFilterOffset() > 0 for c in chunks}
+    assert [name for name, has in filtered.items() if has] == ["apmaterno_upper"]
+    name = keyed.filter("apmaterno IS NOT NULL").first()["apmaterno"]
+    plain = billing.read_table(spark, data_dir("sf0.001"), "profesional").filter(F.upper("apmaterno") == name.upper())
+    assert consulting.find_by_surname(keyed, name.title()).count() == plain.count() > 0
+
+
+@pytest.mark.parametrize("odd", ["id_profesional", "sueldo"])
+def test_one_bad_file_of_a_folder_is_refused(spark, tmp_path, odd):
+    rows = billing.read_table(spark, data_dir("odd"), "profesional").limit(20)
+    path = f"{tmp_path}/profesional.parquet"
+    rows.repartition(5).write.parquet(path)
+    assert billing.read_table(spark, str(tmp_path), "profesional").count() == 20
+    bad = rows.drop(odd) if odd == "sueldo" else rows.withColumn(odd, F.col(odd).cast("string"))
+    bad.coalesce(1).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match=odd):
+        billing.read_table(spark, str(tmp_path), "profesional")
