@@ -181,10 +181,10 @@ def _sampled_shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
 
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     """(id, n, path): of each set the shingles that others have too, from rare to frequent; sets that have too few of them are left out."""
-    grams = sets.select("id", "n", F.explode("grams").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).filter("held > 1")
-    paths = grams.join(shared, "gram").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("path"))
-    return paths.filter(100 * F.size("path") >= percent * F.col("n")).select("id", "n", F.col("path.gram").alias("path"))
+    grams = sets.select("id", F.explode("grams").alias("gram"))
+    shared = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "shingle-counts")
+    paths = grams.join(shared, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("path"))
+    return paths.join(sets.select("id", "n"), "id").filter(100 * F.size("path") >= percent * F.col("n")).select("id", "n", F.col("path.gram").alias("path"))
 
 
 def _joined(members: DataFrame, percent: int) -> DataFrame:
@@ -268,7 +268,7 @@ def similar_documents(
     # In a sample of all shingles, a set with a similar one may lack company for no more than the part that may differ.
     sampled = _sampled_shingles(texts, words, 1.5 * (100 - percent) / 100)
     alone = sampled.groupBy("gram").agg(F.min("set").alias("set"), F.max("set").alias("last")).filter("set = last")
-    alone = alone.groupBy("set").agg(F.count(F.lit(1)).alias("alone"))
+    alone = stored(alone.groupBy("set").agg(F.count(F.lit(1)).alias("alone")), "shingle-alone")
     hopeful = classes.join(alone, "set", "left").filter(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
     wanted = texts.join(hopeful.select("least").distinct(), F.col("key").eqNullSafe(F.col("least")), "left_semi")
     sets = _sets_of(wanted, words, "n long, set long, check long, grams array<long>").filter("n > 0").dropDuplicates(["set", "check"])
