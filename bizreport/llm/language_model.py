@@ -34,6 +34,8 @@ from bizreport.sources.store import ensure_checkpoint_dir
 
 #: Text whose counts make one part of the model on average; a task holds one part at a time.
 PART_BYTES = 16 << 20
+#: Arrays that a worker keeps mapped; each holds a file open.
+MOST_MAPPED = 500
 #: Tokens tallied in a task before their counts are passed on.
 TALLY = 4_000_000
 #: Stands for the end of a text, and before its first word.
@@ -67,17 +69,31 @@ def _write(folder: str, name: str, array: np.ndarray) -> None:
     files.move(attempt, f"{path}/{name}")
 
 
-def _mapped(folder: str, name: str, kind: str, seen: dict[str, np.ndarray]) -> np.ndarray:
-    """An array of the model mapped into memory; from storage that is no file system it is copied to local disk first."""
-    if name not in seen:
-        files, path = pyarrow.fs.FileSystem.from_uri(folder)
-        path = f"{path}/{name}"
-        if not isinstance(files, pyarrow.fs.LocalFileSystem):
-            local = os.path.join(tempfile.mkdtemp(prefix="ngrams-"), name)
-            pyarrow.fs.copy_files(path, local, source_filesystem=files, destination_filesystem=pyarrow.fs.LocalFileSystem())
-            path = local
-        seen[name] = np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
-    return seen[name]
+class MappedArrays:
+    """Arrays of a model, mapped into memory on first use; at most ``MOST_MAPPED`` are open at once.
+
+    Storage that is no file system is copied to local disk first; the copies
+    go when the worker ends.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+        self.maps: dict[str, np.ndarray] = {}
+        self.copies: tempfile.TemporaryDirectory | None = None
+
+    def get(self, name: str, kind: str) -> np.ndarray:
+        if name not in self.maps:
+            if len(self.maps) >= MOST_MAPPED:
+                self.maps.clear()
+            files, path = pyarrow.fs.FileSystem.from_uri(f"{self.folder}/{name}")
+            if not isinstance(files, pyarrow.fs.LocalFileSystem):
+                self.copies = self.copies or tempfile.TemporaryDirectory(prefix="ngrams-")
+                local = os.path.join(self.copies.name, name)
+                if not os.path.exists(local):
+                    pyarrow.fs.copy_files(path, local, source_filesystem=files, destination_filesystem=pyarrow.fs.LocalFileSystem())
+                path = local
+            self.maps[name] = np.memmap(path, kind, "r") if os.path.getsize(path) else np.zeros(0, kind)
+        return self.maps[name]
 
 
 def _part(hashes: np.ndarray, parts: int) -> np.ndarray:
@@ -140,20 +156,20 @@ def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(counts[order].astype(np.int64), first)
 
 
-def _look_up(folder: str, parts: int, queries: np.ndarray, name: str, values: list[tuple[str, str]], seen: dict) -> tuple[np.ndarray, ...]:
+def _look_up(arrays: MappedArrays, parts: int, queries: np.ndarray, name: str, values: list[tuple[str, str]]) -> tuple[np.ndarray, ...]:
     """For sorted hashes: the place in its part or -1, and the values stored beside it, 0 if there is none."""
     cuts = np.searchsorted(_part(queries, parts), np.arange(parts + 1))
     place = np.full(len(queries), -1, np.int64)
     found = [np.zeros(len(queries), np.float64) for _ in values]
     for p in np.flatnonzero(np.diff(cuts)):
         q = slice(cuts[p], cuts[p + 1])
-        stored_hashes = _mapped(folder, f"{name}-{p}", "<u8", seen)
+        stored_hashes = arrays.get(f"{name}-{p}", "<u8")
         if len(stored_hashes):
             at = np.minimum(np.searchsorted(stored_hashes, queries[q]), len(stored_hashes) - 1)
             hit = stored_hashes[at] == queries[q]
             place[q] = np.where(hit, at, -1)
             for out, (value, kind) in zip(found, values):
-                out[q] = np.where(hit, _mapped(folder, f"{value}-{p}", kind, seen)[at], 0)
+                out[q] = np.where(hit, arrays.get(f"{value}-{p}", kind)[at], 0)
     return place, *found
 
 
@@ -197,14 +213,16 @@ def learn_ngrams(docs: DataFrame, *, text: str = "text", part_bytes: int = PART_
         for name in ("words", "counts"):
             _write(folder, f"{name}-{p}", np.zeros(0))
     offsets = np.cumsum([0] + [sizes[p].size if p in sizes else 0 for p in range(parts)])
+    if offsets[-1] >= 1 << 32:
+        raise ValueError("more than 4,294,967,295 different words: a pair would not fit 64 bits")
 
     def pairs_of():
-        seen: dict[str, np.ndarray] = {}
+        arrays = MappedArrays(folder)
 
         def find(texts: list[bytes]) -> np.ndarray:
             tokens, owner = _tokens(texts)
             distinct, which = np.unique(tokens, return_inverse=True)
-            place = _look_up(folder, parts, distinct, "words", [], seen)[0]
+            place = _look_up(arrays, parts, distinct, "words", [])[0]
             number = (place + offsets[_part(distinct, parts)]).astype(np.uint64)[which]
             return _before(number, owner, number[np.flatnonzero(tokens == END)[0]]) << np.uint64(32) | number
 
@@ -215,12 +233,12 @@ def learn_ngrams(docs: DataFrame, *, text: str = "text", part_bytes: int = PART_
         hashes = mixed(keys)
         order = np.argsort(hashes)
         _write(folder, f"pairs-{key[0].as_py()}", hashes[order])
-        _write(folder, f"pair_counts-{key[0].as_py()}", counts[order].astype(np.uint32))
+        _write(folder, f"pair_counts-{key[0].as_py()}", counts[order])
         low = np.minimum(counts, 3)
         first, v = np.unique(keys >> np.uint64(32), return_inverse=True)
         second, before = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         # Of each word: occurrences as first word, different second words by count, different words before it.
-        facts = np.zeros((len(first) + len(second), 5), np.uint32)
+        facts = np.zeros((len(first) + len(second), 5), np.int64)
         facts[: len(first), 0] = np.bincount(v, counts)
         for k in (1, 2, 3):
             facts[: len(first), k] = np.bincount(v, low == k)
@@ -241,7 +259,7 @@ def learn_ngrams(docs: DataFrame, *, text: str = "text", part_bytes: int = PART_
         total = np.zeros((offsets[p + 1] - offsets[p], 5))
         for number, values in zip(table["keys"], table["counts"]):
             at = (np.frombuffer(number.as_buffer(), np.uint64) - np.uint64(offsets[p])).astype(np.int64)
-            np.add.at(total, at, np.frombuffer(values.as_buffer(), np.uint32).reshape(-1, 5))
+            np.add.at(total, at, np.frombuffer(values.as_buffer(), np.int64).reshape(-1, 5))
         _write(folder, f"after-{p}", total[:, 0].astype("<f4"))
         _write(folder, f"weight-{p}", (total[:, 1:4] @ discounts / np.maximum(total[:, 0], 1)).astype("<f4"))
         _write(folder, f"before-{p}", total[:, 4].astype("<f4"))
@@ -266,7 +284,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text: str = "text") -> Da
     vocabulary = model.vocabulary
 
     def make():
-        seen: dict[str, np.ndarray] = {}
+        arrays = MappedArrays(m["folder"])
         offsets = np.array(m["offsets"])
         values = [("counts", "<i8"), ("after", "<f4"), ("weight", "<f4"), ("before", "<f4")]
 
@@ -274,7 +292,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text: str = "text") -> Da
             tokens, owner = _tokens(texts)
             distinct, which = np.unique(np.append(tokens, END), return_inverse=True)
             if vocabulary:
-                place, count, after, weight, before = _look_up(m["folder"], m["parts"], distinct, "words", values, seen)
+                place, count, after, weight, before = _look_up(arrays, m["parts"], distinct, "words", values)
             else:
                 place, count, after, weight, before = np.full(len(distinct), -1), *np.zeros((4, len(distinct)))
             alone = np.maximum(before - _discount(before, m["lower_discounts"]), 0) / max(m["pairs"], 1) + m["spread"] / (vocabulary + 1)
@@ -285,7 +303,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text: str = "text") -> Da
             known = known[np.argsort(pair[known])]
             n = np.zeros(len(w))
             if len(known):
-                n[known] = _look_up(m["folder"], m["parts"], pair[known], "pairs", [("pair_counts", "<u4")], seen)[1]
+                n[known] = _look_up(arrays, m["parts"], pair[known], "pairs", [("pair_counts", "<i8")])[1]
             times = after[v]
             p = np.maximum(n - _discount(n, m["discounts"]), 0) / np.maximum(times, 1) + np.where(times > 0, weight[v], 1) * alone[w]
             base = np.log10((count[w] + 1) / (m["tokens"] + vocabulary + 1))

@@ -7,7 +7,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from bizreport.llm.language_model import _discounts, learn_ngrams, score_texts
+from bizreport.llm import language_model
+from bizreport.llm.language_model import MappedArrays, _discounts, learn_ngrams, score_texts
 
 END = object()
 
@@ -60,3 +61,13 @@ def test_nothing_to_learn_or_to_score(spark):
     scores = {r.doc_id: r.score for r in score_texts(docs, learn_ngrams(docs.limit(0))).collect()}
     assert scores == {1: 0, 2: 0}
     assert score_texts(docs.limit(0), learn_ngrams(docs)).count() == 0
+
+
+def test_few_arrays_are_open_at_once(tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "MOST_MAPPED", 3)
+    for i in range(10):
+        (tmp_path / f"a-{i}").write_bytes(i.to_bytes(8, "little"))
+    arrays = MappedArrays(f"file://{tmp_path}")
+    for _ in range(2):
+        assert [int(arrays.get(f"a-{i}", "<i8")[0]) for i in range(10)] == list(range(10))
+        assert len(arrays.maps) <= 3
