@@ -233,12 +233,13 @@ def learn_ngrams(docs: DataFrame, *, text: str = "text", part_bytes: int = PART_
         hashes = mixed(keys)
         order = np.argsort(hashes)
         _write(folder, f"pairs-{key[0].as_py()}", hashes[order])
-        _write(folder, f"pair_counts-{key[0].as_py()}", counts[order])
+        _write(folder, f"pair_counts-{key[0].as_py()}", counts[order].astype("<f4"))
         low = np.minimum(counts, 3)
         first, v = np.unique(keys >> np.uint64(32), return_inverse=True)
         second, before = np.unique(keys & np.uint64(0xFFFFFFFF), return_counts=True)
         # Of each word: occurrences as first word, different second words by count, different words before it.
-        facts = np.zeros((len(first) + len(second), 5), np.int64)
+        # As floats they round to seven digits where they are large, and never wrap around.
+        facts = np.zeros((len(first) + len(second), 5), np.float32)
         facts[: len(first), 0] = np.bincount(v, counts)
         for k in (1, 2, 3):
             facts[: len(first), k] = np.bincount(v, low == k)
@@ -259,7 +260,7 @@ def learn_ngrams(docs: DataFrame, *, text: str = "text", part_bytes: int = PART_
         total = np.zeros((offsets[p + 1] - offsets[p], 5))
         for number, values in zip(table["keys"], table["counts"]):
             at = (np.frombuffer(number.as_buffer(), np.uint64) - np.uint64(offsets[p])).astype(np.int64)
-            np.add.at(total, at, np.frombuffer(values.as_buffer(), np.int64).reshape(-1, 5))
+            np.add.at(total, at, np.frombuffer(values.as_buffer(), np.float32).reshape(-1, 5))
         _write(folder, f"after-{p}", total[:, 0].astype("<f4"))
         _write(folder, f"weight-{p}", (total[:, 1:4] @ discounts / np.maximum(total[:, 0], 1)).astype("<f4"))
         _write(folder, f"before-{p}", total[:, 4].astype("<f4"))
@@ -303,7 +304,7 @@ def score_texts(docs: DataFrame, model: NgramModel, *, text: str = "text") -> Da
             known = known[np.argsort(pair[known])]
             n = np.zeros(len(w))
             if len(known):
-                n[known] = _look_up(arrays, m["parts"], pair[known], "pairs", [("pair_counts", "<i8")])[1]
+                n[known] = _look_up(arrays, m["parts"], pair[known], "pairs", [("pair_counts", "<f4")])[1]
             times = after[v]
             p = np.maximum(n - _discount(n, m["discounts"]), 0) / np.maximum(times, 1) + np.where(times > 0, weight[v], 1) * alone[w]
             base = np.log10((count[w] + 1) / (m["tokens"] + vocabulary + 1))
