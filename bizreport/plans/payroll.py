@@ -185,6 +185,7 @@ def bonus_rows(
     high = (F.col("porc_descto_afp") > min_deduction) | (F.col("porc_descto_isapre") > min_deduction)
     insured = F.col("nombre_afp").isNotNull() & F.col("nombre_isapre").isNotNull()
     eligible = trabajador.filter((age < max_age) & insured & high).join(comuna, "cod_comuna")
+    tickets = tickets.join(eligible.select(F.col("numrut").alias("numrut_t")), "numrut_t", "left_semi")
     # The largest ticket is found per task first, so a seller with very many tickets sends few of them on.
     best = top_row_per_group(
         tickets.drop("comisiones"), ["numrut_t"], [F.col("monto_ticket").desc_nulls_first(), F.col("nro_ticket").desc_nulls_first()]
