@@ -64,8 +64,6 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/{label}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    # Nothing reads the shuffle files of this step again; Spark deletes them as soon as the JVM has collected its plan.
-    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -147,6 +147,13 @@ def similar_groups(paths: list[np.ndarray], sizes: list[int], percent: int = PER
                 grouped[j] = True
 
 
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` and let go of the shuffle files that earlier steps left: Spark deletes them once the JVM has collected their plans."""
+    out = stored(df, label)
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return out
+
+
 def _sets_of(docs: DataFrame, words: int, fields: str) -> DataFrame:
     """``docs(key, text)`` with the shingle set of each text: its size n, two hashes set and check, and its shingles grams, as ``fields`` names them."""
     names = ["key", *(f.split()[0] for f in fields.split(", "))]
@@ -182,7 +189,7 @@ def _sampled_shingles(docs: DataFrame, words: int, share: float) -> DataFrame:
 def _ordered(sets: DataFrame, percent: int) -> DataFrame:
     """(id, n, path): of each set the shingles that others have too, from rare to frequent; sets that have too few of them are left out."""
     grams = sets.select("id", F.explode("grams").alias("gram"))
-    shared = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "shingle-counts")
+    shared = kept(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("held")).filter("held > 1"), "shingle-counts")
     paths = grams.join(shared, "gram").groupBy("id").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("path"))
     return paths.join(sets.select("id", "n"), "id").filter(100 * F.size("path") >= percent * F.col("n")).select("id", "n", F.col("path.gram").alias("path"))
 
@@ -221,25 +228,25 @@ def similar_sets(paths: DataFrame, percent: int = PERCENT, trie_shingles: int =
     size = F.size("path")
     # One of these is shared with each similar set; the n - size shingles that no other set has come before them.
     firsts = F.slice("path", 1, (F.floor(F.col("n") * (100 - percent) / 100) + 1 - (F.col("n") - size)).cast("int"))
-    starts = stored(paths.select("id", (size + SET_WEIGHT).alias("weight"), F.explode(firsts).alias("gram")), "shingle-starts")
+    starts = kept(paths.select("id", (size + SET_WEIGHT).alias("weight"), F.explode(firsts).alias("gram")), "shingle-starts")
     hubs = starts.groupBy("gram").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("hub < last").select("gram", "hub")
     met = starts.join(hubs, "gram").select("hub", "id", "weight").distinct()
     parts = F.ceil(F.sum("weight") / trie_shingles).alias("parts")
-    members = stored(met.join(met.groupBy("hub").agg(parts), "hub"), "shingle-members")
+    members = kept(met.join(met.groupBy("hub").agg(parts), "hub"), "shingle-members")
     part = F.explode(F.when(F.col("id") == F.col("hub"), _every(F.col("parts"))).otherwise(F.array(_dealt(F.col("parts"))))).alias("part")
     placed = members.select("hub", "id", "parts", part)
-    links = stored(_joined(placed.select(F.struct("hub", "part").alias("place"), "id").join(paths, "id"), percent), "shingle-links")
+    links = kept(_joined(placed.select(F.struct("hub", "part").alias("place"), "id").join(paths, "id"), percent), "shingle-links")
     crowded = placed.filter("parts > 1")
     if crowded.isEmpty():
         return links
     # Pairs that were dealt into different parts and are not yet in one group: all of a part meet all that stand apart from the hub.
-    groups = stored(connected_components(links), "shingle-groups")
+    groups = kept(connected_components(links), "shingle-groups")
     group = lambda name: groups.select(F.col("node").alias(name), F.col("component").alias(f"{name}_group"))
     apart = (
         members.filter("parts > 1").join(group("id"), "id", "left").join(group("hub"), "hub", "left")
         .filter(F.coalesce("id_group", "id") != F.coalesce("hub_group", "hub"))
     )
-    apart = stored(apart.select("hub", "id", "parts", "weight"), "shingle-apart")
+    apart = kept(apart.select("hub", "id", "parts", "weight"), "shingle-apart")
     blocks = apart.groupBy("hub").agg(F.ceil(F.sum("weight") / trie_shingles).alias("blocks"))
     own = crowded.join(blocks, "hub").select("hub", "part", F.explode(_every(F.col("blocks"))).alias("block"), "id")
     guests = apart.join(blocks, "hub").select("hub", F.explode(_every(F.col("parts"))).alias("part"), _dealt(F.col("blocks")).alias("block"), "id")
@@ -263,20 +270,20 @@ def similar_documents(
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("text"))
-    rows = stored(_sets_of(texts, words, "n long, set long, check long"), "shingle-rows")
-    classes = stored(rows.filter("n > 0").groupBy("set", "check", "n").agg(F.min("key").alias("least")), "shingle-classes")
+    rows = kept(_sets_of(texts, words, "n long, set long, check long"), "shingle-rows")
+    classes = kept(rows.filter("n > 0").groupBy("set", "check", "n").agg(F.min("key").alias("least")), "shingle-classes")
     # In a sample of all shingles, a set with a similar one may lack company for no more than the part that may differ.
     sampled = _sampled_shingles(texts, words, 1.5 * (100 - percent) / 100)
     alone = sampled.groupBy("gram").agg(F.min("set").alias("set"), F.max("set").alias("last")).filter("set = last")
-    alone = stored(alone.groupBy("set").agg(F.count(F.lit(1)).alias("alone")), "shingle-alone")
+    alone = kept(alone.groupBy("set").agg(F.count(F.lit(1)).alias("alone")), "shingle-alone")
     hopeful = classes.join(alone, "set", "left").filter(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("n"))
     wanted = texts.join(hopeful.select("least").distinct(), F.col("key").eqNullSafe(F.col("least")), "left_semi")
     sets = _sets_of(wanted, words, "n long, set long, check long, grams array<long>").filter("n > 0").dropDuplicates(["set", "check"])
-    sets = stored(sets.select(F.monotonically_increasing_id().alias("id"), "n", "set", "check", "grams"), "shingle-candidates")
-    paths = stored(_ordered(sets, percent), "shingle-paths")
+    sets = kept(sets.select(F.monotonically_increasing_id().alias("id"), "n", "set", "check", "grams"), "shingle-candidates")
+    paths = kept(_ordered(sets, percent), "shingle-paths")
     groups = connected_components(similar_sets(paths, percent, trie_shingles))
     named = sets.select("id", "set", "check").join(groups, F.col("id") == F.col("node")).join(classes, ["set", "check"])
-    named = stored(named.select("set", "check", "component", "least"), "shingle-named")
+    named = kept(named.select("set", "check", "component", "least"), "shingle-named")
     smallest = named.groupBy("component").agg(F.min("least").alias("first"))
     names = classes.join(named.join(smallest, "component").select("set", "check", "first"), ["set", "check"], "left")
     names = names.select("set", "check", F.coalesce("first", "least").alias("first"))
