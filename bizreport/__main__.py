@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from bizreport.plans import advisory, billing, cards, consulting, library, payroll
+from bizreport.plans import advisory, billing, cards, consulting, library, payroll, sales_stream
 
 JOBS = {
     "invoice_analysis": billing.invoice_analysis_job,
@@ -27,6 +27,7 @@ JOBS = {
     "customer_key_load": billing.customer_key_load,
     "invoice_quarantine": billing.invoice_quarantine,
     "customer_billing_statement": billing.customer_billing_statement_job,
+    "monthly_sales": sales_stream.monthly_sales_job,
     "dual_sector_fees": consulting.dual_sector_fees_job,
     "monthly_fees": consulting.monthly_fees_report,
     "salary_audit": consulting.salary_audit_job,
@@ -40,6 +41,7 @@ JOBS = {
     "surname_lookup_key": consulting.surname_lookup_key,
     "load_consulting_tables": consulting.load_consulting_tables,
     "fee_history_append": consulting.fee_history_append,
+    "adviser_conflicts": consulting.adviser_conflicts_job,
     "consulting_publish": consulting.consulting_publish,
     "book_stock": library.book_stock_report,
     "high_use_books": library.high_use_books_job,

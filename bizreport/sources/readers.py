@@ -82,3 +82,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         return read_declared(spark, path, SCHEMAS[name])
     return spark.read.parquet(path)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, *, files_per_batch: int = 1000) -> DataFrame:
+    """Read table ``name`` of ``folder`` as a stream of files, at most ``files_per_batch`` at a time.
+
+    The files present now are type-checked like those of ``read_table``; later
+    ones are read with the same columns.
+    """
+    schema = read_table(spark, folder, name).schema
+    # As a pattern, because a stream takes a plain path for a folder, and the table may be one file.
+    place = f"{folder.rstrip('/')}/{name}.parque[t]"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(place)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bizreport.plans import advisory, billing, consulting, library
+from bizreport.plans import advisory, billing, consulting, library, sales_stream
 from tests.conftest import assert_same_bag, data_dir, duck_rows, rows_of
 
 CASES = [
@@ -16,6 +16,8 @@ CASES = [
     (billing.customer_billing_statement_job, billing.CUSTOMER_BILLING_STATEMENT_SQL),
     (billing.customer_key_load, billing.CUSTOMER_KEY_LOAD_SQL),
     (billing.invoice_quarantine, billing.INVOICE_QUARANTINE_SQL),
+    (sales_stream.monthly_sales_job, sales_stream.MONTHLY_SALES_SQL),
+    (consulting.adviser_conflicts_job, consulting.ADVISER_CONFLICTS_SQL),
     (consulting.fee_history_append, consulting.FEE_HISTORY_APPEND_SQL),
     (consulting.dual_sector_fees_job, consulting.DUAL_SECTOR_FEES_SQL),
     (consulting.company_engagement_counts_job, consulting.COMPANY_ENGAGEMENT_COUNTS_SQL),
