@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from bizreport.functions import concat_text, in_year, whole_days_between
-from bizreport.operators import Band, band_value, lookup_band, lookup_unique, profile_columns
+from bizreport.functions import in_year, whole_days_between
+from bizreport.operators import Band, band_value, lookup_band, profile_columns
 from bizreport.plans import AS_OF
 from bizreport.sources import TableStore, read_table
 from bizreport.sources.schemas import LIBRARY
@@ -239,6 +239,40 @@ FROM d
 FINES_VIEW = "vw_detalle_multas"
 
 
+FINE_BANDS = "tramos_multa"
+#: The band of each number of days late and the row of each student are looked up once; two of either fail the query.
+LATE_FINES = """
+  WITH atrasos AS (
+    SELECT p.prestamoid, l.nombre_libro, p.alumnoid, CAST(extract(DAY FROM p.fecha_entrega - p.fecha_termino) AS BIGINT) AS dias
+    FROM (
+      SELECT DISTINCT prestamoid, libroid, alumnoid, fecha_termino, fecha_entrega FROM {prestamo}
+      WHERE fecha_termino >= make_timestamp_ntz({year}, 1, 1, 0, 0, 0) AND fecha_termino < make_timestamp_ntz({year} + 1, 1, 1, 0, 0, 0)
+        AND fecha_entrega > fecha_termino AND alumnoid IS NOT NULL
+    ) p JOIN {libro} l ON p.libroid = l.libroid
+  ),
+  multas AS (
+    SELECT dias, if(count(*) > 1, raise_error('more than one fine band matches ' || dias), first(value)) AS multa
+    FROM (SELECT DISTINCT dias FROM atrasos) JOIN {tramos} ON dias >= low AND dias < high GROUP BY dias
+  ),
+  alumnos AS (
+    SELECT alumnoid, count(*) AS n, first(concat_ws('', nombre, ' ', apaterno, ' ', amaterno)) AS alumno,
+      first(carrera) AS carrera, first(porc_rebaja_multa) AS rebaja
+    FROM {alumno} GROUP BY alumnoid
+  )
+  SELECT prestamoid, nombre_libro AS libro, alumno,
+    if(n > 1, raise_error('more than one student row for key ' || a.alumnoid), carrera) AS carrera,
+    a.dias AS dias_atraso_devolucion,
+    CAST(round(multa) AS DECIMAL(18,0)) AS valor_multa_base,
+    CAST(round(multa * (1 - coalesce(rebaja / 100, 0))) AS DECIMAL(18,0)) AS multa_neta
+  FROM atrasos a JOIN alumnos s ON a.alumnoid = s.alumnoid LEFT JOIN multas m ON a.dias = m.dias
+  WHERE n > 1 OR carrera IS NOT NULL
+"""
+
+
+def _band_table(spark: SparkSession, bands: Sequence[Band]) -> DataFrame:
+    return spark.createDataFrame([(b.low, b.high, b.value) for b in bands], "low long, high long, value decimal(18,2)")
+
+
 def late_fines(
     prestamo: DataFrame, libro: DataFrame, alumno: DataFrame, as_of: dt.date = AS_OF, bands: Sequence[Band] | DataFrame = DEFAULT_FINE_BANDS
 ) -> DataFrame:
@@ -249,27 +283,18 @@ def late_fines(
     of students who are missing or have no degree are left out; a student
     listed twice fails the job.
     """
-    fined = with_fine(late_loans(prestamo, libro, as_of).filter("alumnoid IS NOT NULL"), bands)
-    student = ["nombre", "apaterno", "amaterno", "carrera", "porc_rebaja_multa"]
-    joined = lookup_unique(fined, alumno, "alumnoid", "alumnoid", student, what="student").filter("carrera IS NOT NULL")
-    rebate = F.coalesce(F.col("porc_rebaja_multa") / F.lit(100), F.lit(0))
-    return joined.select(
-        "prestamoid",
-        "libro",
-        concat_text(F.col("nombre"), " ", F.col("apaterno"), " ", F.col("amaterno")).alias("alumno"),
-        "carrera",
-        F.col("dias_atraso").alias("dias_atraso_devolucion"),
-        F.round("multa").cast("decimal(18,0)").alias("valor_multa_base"),
-        F.round(F.col("multa") * (F.lit(1) - rebate)).cast("decimal(18,0)").alias("multa_neta"),
-    )
+    spark = prestamo.sparkSession
+    tramos = bands if isinstance(bands, DataFrame) else _band_table(spark, bands)
+    return spark.sql(LATE_FINES, prestamo=prestamo, libro=libro, alumno=alumno, tramos=tramos, year=as_of.year - 2)
 
 
-def late_fines_job(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Publish the late-fines view and its alias; return it ordered by loan."""
+def late_fines_job(spark: SparkSession, folder: str, store: TableStore | None = None, as_of: dt.date = AS_OF) -> DataFrame:
+    """Store the fine bands, define the lasting late-fines view and its alias, and return it ordered by loan."""
     store = store or TableStore(spark)
-    fines = late_fines(*(read_table(spark, folder, t) for t in ("prestamo", "libro", "alumno")))
-    alias = store.alias("syn_" + FINES_VIEW, store.publish_view(fines, FINES_VIEW))
-    return spark.table(alias).orderBy("prestamoid")
+    store.replace(_band_table(spark, DEFAULT_FINE_BANDS).coalesce(1), NS, FINE_BANDS)
+    tables = {t: store.register_raw(folder, NS, t, f"{t}_fuente") for t in ("prestamo", "libro", "alumno")}
+    view = store.define_view(NS, FINES_VIEW, LATE_FINES, tramos=f"{NS}.{FINE_BANDS}", year=as_of.year - 2, **tables)
+    return spark.table(store.alias("syn_" + FINES_VIEW, view)).orderBy("prestamoid")
 
 
 def payable_fines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,7 +328,7 @@ def library_publish(spark: SparkSession, folder: str, store: TableStore | None =
     profile = loan_table_profile(spark, folder, store)
     reads = {
         f"{NS}.{STOCK_ALIAS}": ("tabla (consulta Alto)", high_use_books(spark)),
-        f"global_temp.syn_{FINES_VIEW}": ("vista (consulta multa > 0)", fines.filter(F.col("multa_neta") > 0)),
+        f"{NS}.syn_{FINES_VIEW}": ("vista (consulta multa > 0)", fines.filter(F.col("multa_neta") > 0)),
         f"{NS}.prestamo_por_fechas": ("tabla agrupada", clustered),
         f"{NS}.prestamo_fuente": ("perfil de columnas", profile),
     }

@@ -245,29 +245,25 @@ def bonus_readback_job(spark: SparkSession, folder: str) -> DataFrame:
 # Education raise view
 # ---------------------------------------------------------------------------
 RAISE_VIEW = "v_aumentos_estudios"
-RAISE_COLUMNS = (
-    "rut", "nombre_completo", "nivel_educacion", "porc_bono", "sueldo_actual", "aumento_calculado", "simulacion_sueldo",
-)
+EDUCATION_RAISES = """
+  SELECT nullif(concat_ws('', numrut, '-', dvrut), '') AS rut,
+    concat_ws('', nombre, ' ', appaterno, ' ', apmaterno) AS nombre_completo,
+    nivel_educacion,
+    trim(TRAILING '.' FROM trim(TRAILING '0' FROM CAST(bono AS STRING))) || '%' AS porc_bono,
+    format_number(sueldo_base, 0) AS sueldo_actual,
+    format_number(round(sueldo_base * (bono / 100)), 0) AS aumento_calculado,
+    format_number(round(sueldo_base * (1 + bono / 100)), 0) AS simulacion_sueldo
+  FROM (SELECT *, CAST(porc_bono AS DECIMAL(18,2)) AS bono FROM {trabajador})
+  WHERE nivel_educacion IS NOT NULL AND (desc_categoria = 'CAJERO' OR array_size(cargas) IN (1, 2))
+"""
 
 
 def education_raises(trabajador: DataFrame) -> DataFrame:
     """Cashiers, or workers with one or two dependants, with their education bonus.
 
-    Workers without a schooling level are left out.  Columns are renamed by
-    position to the view's column list.
+    Workers without a schooling level are left out.
     """
-    chosen = (F.col("desc_categoria") == CASHIER) | list_count("cargas").isin(1, 2)
-    joined = trabajador.filter(chosen & F.col("nivel_educacion").isNotNull())
-    salary, pct = F.col("sueldo_base"), F.col("porc_bono").cast("decimal(18,2)")
-    return joined.select(
-        concat_text(F.col("numrut").cast("string"), "-", F.col("dvrut")),
-        concat_text(F.col("nombre"), " ", F.col("appaterno"), " ", F.col("apmaterno")),
-        F.col("nivel_educacion"),
-        F.concat(plain_decimal_text(pct), F.lit("%")),
-        format_amount(salary, GROUPED),
-        format_amount(F.round(salary * (pct / F.lit(100))), GROUPED),
-        format_amount(F.round(salary * (F.lit(1) + pct / F.lit(100))), GROUPED),
-    ).toDF(*RAISE_COLUMNS)
+    return trabajador.sparkSession.sql(EDUCATION_RAISES, trabajador=trabajador)
 
 
 def education_raises_readback(view: DataFrame) -> DataFrame:
@@ -277,9 +273,9 @@ def education_raises_readback(view: DataFrame) -> DataFrame:
 
 
 def publish_education_raises(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
-    """Publish the raise view and its alias, and read it through the alias."""
+    """Define the lasting raise view and its alias, and read it through the alias."""
     store = store or TableStore(spark)
-    view = store.publish_view(education_raises(read_table(spark, folder, "trabajador")), RAISE_VIEW)
+    view = store.define_view(NS, RAISE_VIEW, EDUCATION_RAISES, trabajador=store.register_raw(folder, NS, "trabajador"))
     return spark.table(store.alias("syn_vista_aumentos", view))
 
 
@@ -300,7 +296,7 @@ def payroll_publish(spark: SparkSession, folder: str, store: TableStore | None =
     raises = publish_education_raises(spark, folder, store)
     reads = {
         f"{NS}.{BONUS_TABLE}": ("tabla", bonus_readback(loaded)),
-        "global_temp.syn_vista_aumentos": ("vista", education_raises_readback(raises)),
+        f"{NS}.syn_vista_aumentos": ("vista", education_raises_readback(raises)),
     }
     parts = [
         df.agg(F.count(F.lit(1)).alias("filas")).select(F.lit(n).alias("objeto"), F.lit(k).alias("tipo"), "filas")

@@ -12,7 +12,7 @@ the session's warehouse folder, which on a cluster is shared storage.
                        versions whose write job committed (``_SUCCESS``).
 * ``write_clustered``  rewrites a table range-partitioned and sorted on a key
                        so that range filters skip files.
-* ``publish_view`` / ``alias``  lazy named queries and second names.
+* ``define_view`` / ``alias``  lazy named queries and second names.
 * ``analyze``          column statistics for the cost-based planner.
 
 Each write lands in a new version folder and the catalog table is re-pointed
@@ -30,6 +30,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bizreport.sources.readers import read_table
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -126,6 +128,11 @@ class TableStore:
         self._point(ns, name, location)
         return self.table(ns, name)
 
+    def register_raw(self, folder: str, ns: str, table: str, name: str | None = None) -> str:
+        """Type-check raw table ``table`` of ``folder``, name it ``ns.name`` without copying it and return that name."""
+        read_table(self.spark, folder, table)
+        return self._point(ns, name or table, f"{folder.rstrip('/')}/{table}.parquet")
+
     def table(self, ns: str, name: str) -> DataFrame:
         return self.spark.table(f"{ns}.{name}")
 
@@ -300,8 +307,23 @@ class TableStore:
         self.spark.sql(f"ANALYZE TABLE {ns}.{name} COMPUTE STATISTICS FOR ALL COLUMNS")
 
     # -- views and aliases -------------------------------------------------
+    def define_view(self, ns: str, name: str, query: str, **values: str | int) -> str:
+        """Define catalog view ``ns.name`` by SQL over catalog tables; it lasts until it is dropped.
+
+        ``values`` fill the query's ``{placeholders}``: qualified table names
+        and whole numbers.  Given to ``spark.sql`` with DataFrames instead, the
+        same query runs on tables that have no name.
+        """
+        _check_name(ns, name)
+        for value in values.values():
+            if isinstance(value, str):
+                _check_name(*value.split("."))
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {ns}")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {ns}.{name} AS {query.format(**values)}")
+        return f"{ns}.{name}"
+
     def publish_view(self, df: DataFrame, name: str) -> str:
-        """Register ``df`` as a lazy view visible to every session of the application."""
+        """Register ``df``, which need not have any SQL, as a lazy view until the application ends."""
         _check_name(name)
         df.createOrReplaceGlobalTempView(name)
         return f"global_temp.{name}"

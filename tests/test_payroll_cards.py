@@ -128,5 +128,5 @@ def test_jobs_over_the_given_tables(spark):
         assert job(spark, folder).count() > 0
     published = {r.objeto: r.filas for r in payroll.payroll_publish(spark, folder).collect()}
     assert published["payroll.detalle_bonificaciones_trabajador"] == payroll.bonus_readback_job(spark, folder).count()
-    assert published["global_temp.syn_vista_aumentos"] == payroll.education_raises_readback_job(spark, folder).count()
+    assert published["payroll.syn_vista_aumentos"] == payroll.education_raises_readback_job(spark, folder).count()
     assert len(library.library_publish(spark, folder).collect()) == 4

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from bizreport.plans import advisory, billing, consulting, library, sales_stream
+from bizreport.plans import billing, consulting, library, sales_stream
 from tests.conftest import assert_same_bag, data_dir, duck_rows, rows_of
 
 CASES = [

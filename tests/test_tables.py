@@ -11,7 +11,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from bizreport.plans import billing, consulting, library
+from bizreport.plans import advisory, billing, consulting, library, payroll
 from bizreport.sources import TableStore, read_declared
 from bizreport.sources.readers import SchemaMismatch
 from bizreport.sources.schemas import SCHEMAS
@@ -138,6 +138,25 @@ def test_views_publish_alias_and_drop(spark, store):
     assert store.drop_view("demo_alias") and not store.drop_view("demo_alias")
 
 
+def test_report_views_last_beyond_their_session(spark, store):
+    path = data_dir("sf0.001")
+    jobs = {
+        "advisory.vw_empresas_asesoradas": advisory.company_tiers_view,
+        "payroll.v_aumentos_estudios": payroll.publish_education_raises,
+        "library.vw_detalle_multas": library.late_fines_job,
+    }
+    for name, job in jobs.items():
+        rows = job(spark, path, store).count()
+        database, _, view = name.partition(".")
+        assert rows == spark.newSession().table(name).count() == spark.newSession().table(f"{database}.{'syn_vista_aumentos' if database == 'payroll' else 'syn_' + view}").count() > 0
+        assert not spark.catalog.getTable(name).isTemporary
+
+
+def test_view_takes_names_and_numbers_only(store):
+    with pytest.raises(ValueError, match="not a plain identifier"):
+        store.define_view("demo", "v", "SELECT * FROM {t}", t="x; DROP TABLE y")
+
+
 def test_profile_stores_planner_statistics(spark, store):
     path = data_dir("sf0.001")
     profile = {r.columna: r for r in library.loan_table_profile(spark, path, store).collect()}
