@@ -22,7 +22,6 @@ from bizreport.functions import (
     list_count,
     list_sum,
     parse_number,
-    plain_decimal_text,
     title_case,
     whole_years_between,
 )
