@@ -2,15 +2,18 @@
 
 The tag stream is built into nested boxes: tags that HTML lets authors leave
 out are implied, and elements that are never shown are skipped with all they
-hold.  Blocks keep their line breaks and blank lines, list items their marks
-and indentation, and the cells of a table row stand in aligned columns.
+hold.  Invisible text leaves its place empty, and of a folded section only the
+summary is seen.  Blocks keep their line breaks and blank lines, list items
+their marks or numbers and indentation, and the cells of a table stand in
+aligned columns, also those that span several.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from html.parser import HTMLParser
-from itertools import zip_longest
+from textwrap import wrap
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -43,20 +46,31 @@ IMPLIED = {
 }
 #: Elements that leave the head open; any other, or text, starts the body.
 IN_HEAD = {"base", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
-#: Wider cells are not filled up to the width of their column.
+#: Lines of a cell that has others to its right are wrapped at this width; a longer word stays whole.
 WIDEST_CELL = 60
+#: The most columns that HTML lets a cell span.
+WIDEST_SPAN = 1000
+
+
+class Cell(NamedTuple):
+    lines: list[str]
+    across: int = 1
+    down: int = 1
 
 
 class Box:
     """An open element: its finished lines, and for a table its rows."""
 
-    __slots__ = ("name", "hidden", "pre", "lines", "words", "rows", "mark")
+    __slots__ = ("name", "hidden", "pre", "folded", "lines", "words", "rows", "mark", "number", "span")
 
-    def __init__(self, name: str, hidden: bool, pre: bool, mark: str = ""):
-        self.name, self.hidden, self.pre, self.mark = name, hidden, pre, mark
+    def __init__(self, name: str, hidden: bool, pre: bool, folded: bool = False):
+        self.name, self.hidden, self.pre, self.folded = name, hidden, pre, folded
         self.lines: list[str] = []
         self.words: list[str] = []
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[Cell]] = []
+        self.mark = ""  # of a list item
+        self.number = 0  # of a list's last item
+        self.span = (1, 1)  # columns and rows of a cell
 
     def end_line(self) -> None:
         if self.words:
@@ -72,10 +86,61 @@ class Box:
             self.lines.append("")
 
 
-def table_lines(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, in columns two blanks apart."""
-    widths = [max((len(x) for cell in column for x in cell if len(x) <= WIDEST_CELL), default=0) for column in zip_longest(*rows, fillvalue=[])]
-    return ["  ".join(x.ljust(w) for x, w in zip(line, widths)).rstrip() for row in rows for line in zip_longest(*row, fillvalue="")]
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The lines of a table, its columns at least two blanks apart.
+
+    A cell stands in the first column that no earlier cell of its row, or one
+    reaching down from above, takes up.
+    """
+    most = min(max(map(len, rows)), WIDEST_SPAN)
+    taken: dict[int, int] = {}  # column: the first row in which it is free again
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    widths: Counter[int] = Counter()
+    for y, row in enumerate(rows):
+        placed.append([])
+        x = 0
+        for i, (lines, across, down) in enumerate(row):
+            while taken.get(x, 0) > y:
+                x += 1
+            across = min(across, most)
+            if i + 1 < len(row):
+                lines = [part for line in lines for part in (wrap(line, WIDEST_CELL, break_long_words=False, break_on_hyphens=False) or [""])]
+            if across == 1:
+                widths[x] = max([widths[x], *(len(line) for line in lines if len(line) <= WIDEST_CELL)])
+            placed[-1].append((x, across, lines))
+            for column in range(x, x + across) if down > 1 else ():
+                taken[column] = y + down
+            x += across
+    for row in placed:
+        for x, across, lines in row[:-1]:
+            if across > 1:
+                inner = sum(widths[c] + 2 for c in range(x, x + across - 1))
+                widths[x + across - 1] = max([widths[x + across - 1], *(len(line) - inner for line in lines if len(line) <= WIDEST_CELL)])
+    starts = [0]
+    for x in range(max((row[-1][0] for row in placed if row), default=0)):
+        starts.append(starts[-1] + widths[x] + 2)
+    out = []
+    for row in placed:
+        for n in range(max((len(lines) for _, _, lines in row), default=0)):
+            text = ""
+            for x, _, lines in row:
+                if n < len(lines) and lines[n]:
+                    text = (text and text + "  ").ljust(starts[x]) + lines[n]
+            out.append(text.rstrip())
+    return out
+
+
+def whole_number(text: str | None, otherwise: int) -> int:
+    try:
+        return int(text or "")
+    except ValueError:
+        return otherwise
+
+
+def css(own: dict[str, str | None]) -> dict[str, str]:
+    """The declarations of an element's style attribute."""
+    parts = "".join((own.get("style") or "").lower().replace("!important", "").split()).split(";")
+    return {name: value for name, _, value in (part.partition(":") for part in parts)}
 
 
 class PageText(HTMLParser):
@@ -84,24 +149,34 @@ class PageText(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.boxes = [Box("", False, False)]  # innermost block last
-        self.open: list[tuple[str, bool]] = []  # elements, and whether they are boxes
+        self.open: list[tuple[str, bool, bool]] = []  # elements, whether they are boxes, and whether their text is visible
         self.count: Counter[str] = Counter()
 
-    def _enter(self, tag: str, hidden: bool) -> None:
-        outer = self.boxes[-1]
+    def _enter(self, tag: str, own: dict[str, str | None]) -> None:
+        outer, style = self.boxes[-1], css(own)
+        visible = not self.open or self.open[-1][2]
+        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            visible = style["visibility"] == "visible"
+        folded = outer.folded and (tag != "summary" or bool(outer.lines))
+        hidden = tag in UNSEEN or "hidden" in own or style.get("display") == "none" or folded
         is_box = tag in BLOCKS or hidden
         if is_box:
-            mark = ""
-            if tag == "li":
+            box = Box(tag, hidden or outer.hidden, tag == "pre" or outer.pre, tag == "details" and "open" not in own)
+            if tag == "ol":
+                box.number = whole_number(own.get("start"), 1) - 1
+            elif tag == "li":
                 parent = next((b for b in reversed(self.boxes[-3:]) if b.name in ("ul", "ol", "menu")), outer)
-                parent.mark = str(int(parent.mark or 0) + 1)
-                mark = f"{parent.mark}. " if parent.name == "ol" else "- "
-            self.boxes.append(Box(tag, hidden or outer.hidden, tag == "pre" or outer.pre, mark))
-        self.open.append((tag, is_box))
+                parent.number = whole_number(own.get("value"), parent.number + 1)
+                box.mark = (f"{parent.number}. " if parent.name == "ol" else "- ") if visible else ""
+            elif tag in ("td", "th"):
+                down = whole_number(own.get("rowspan"), 1)
+                box.span = max(whole_number(own.get("colspan"), 1), 1), down if down > 0 else 1 << 16
+            self.boxes.append(box)
+        self.open.append((tag, is_box, visible))
         self.count[tag] += 1
 
     def _leave(self) -> None:
-        tag, is_box = self.open.pop()
+        tag, is_box, _ = self.open.pop()
         self.count[tag] -= 1
         if not is_box:
             return
@@ -118,7 +193,7 @@ class PageText(HTMLParser):
                 outer.lines += box.lines
             else:
                 row.rows = row.rows or [[]]
-                row.rows[-1].append(box.lines or [""])
+                row.rows[-1].append(Cell(box.lines or [""], *box.span))
             return
         if tag == "tr":
             table = next((b for b in reversed(self.boxes) if b.name == "table"), None)
@@ -167,9 +242,7 @@ class PageText(HTMLParser):
         elif tag == "hr":
             box.blank_line()
         elif tag not in VOID:
-            own = dict(attrs)
-            style = "".join((own.get("style") or "").lower().split())
-            self._enter(tag, tag in UNSEEN or "hidden" in own or "display:none" in style or "visibility:hidden" in style)
+            self._enter(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -181,7 +254,9 @@ class PageText(HTMLParser):
         if data.strip():
             self._end_head()
         box = self.boxes[-1]
-        if not box.hidden and (box.name not in ("table", "tr", "tbody", "thead", "tfoot") or data.strip()):
+        if box.hidden or box.folded or (self.open and not self.open[-1][2]):
+            return
+        if box.name not in ("table", "tr", "tbody", "thead", "tfoot") or data.strip():
             box.words.append(data)
 
     def text(self) -> str:

@@ -18,6 +18,17 @@ PAGES = [
     ("<pre>  a\n   b</pre>end", "  a\n   b\n\nend"),
     ("&copy; 5 &lt; 6 &amp;amp;", "© 5 < 6 &amp;"),
     ("<td>loose</td><tr><td>row</td></tr></p></div>end", "loose\nrow\nend"),
+    ("<table><tr><th colspan=2>Name<th>No<tr><td>Ann<td>Lee<td>12</table>", "Name      No\nAnn  Lee  12"),
+    ("<table><tr><td colspan=2>A long name<td>1<tr><td>a<td>b<td>2</table>", "A long name  1\na  b         2"),
+    ("<table><tr><td rowspan=2>2025<td>Jan<td>1<tr><td>Feb<td>2<tr><td>2026<td>Mar<td>3</table>", "2025  Jan  1\n      Feb  2\n2026  Mar  3"),
+    ("<table><tr><td rowspan=0 colspan=x>a<td>b<tr><td>c<tr><td>d</table>", "a  b\n   c\n   d"),
+    (f"<table><tr><td>{'word ' * 20}<td>1<tr><td>b<td>2</table>", f"{'word ' * 11}word  1\n{'word ' * 7}word\nb{' ' * 60}2"),
+    (f"<table><tr><td>a<td>{'word ' * 20}</table>", "a  " + "word " * 19 + "word"),
+    ("<div style='visibility:hidden'>no<b style='visibility: visible'>yes</b>no</div>", "yes"),
+    ("<ul><li style='visibility:hidden'>no<li>yes</ul><p style='backface-visibility:hidden'>yes", "- yes\n\nyes"),
+    ("<details>no<summary>Title</summary>no<p>no</p><b>no</b><summary>no</summary></details>end", "Title\nend"),
+    ("<details open><summary>Title</summary>yes</details>", "Title\nyes"),
+    ("<ol start=9><li>a<li>b<li value=3>c<li>d</ol>", "9. a\n10. b\n3. c\n4. d"),
     ("", ""), ("< a > b <", "< a > b <"), ("x <p", "x <p"), (" \n ", ""),
 ]
 
