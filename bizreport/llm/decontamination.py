@@ -3,8 +3,8 @@
 The words of each batch of documents are a shard.  Its suffix array holds every
 word position from which enough benchmark words follow; all others cannot start
 a match.  Each suffix of each benchmark item is looked up by binary search,
-which gives the places where its next 13 words stand verbatim.  Overlapping
-places join into the longest matching spans of a document.
+which gives the places where its next 13 words stand verbatim.  From there each
+match is followed both ways as far as the words agree.
 """
 
 from __future__ import annotations
@@ -29,12 +29,18 @@ WORDS_PER_HIT = 20
 #: Benchmark text sent to the executors at once; a larger benchmark is looked up block by block.
 BLOCK_BYTES = 32 << 20
 
-_ADDED = "n_words long, matches array<struct<start:int,end:int>>, items array<string>"
+_MATCHES = "array<struct<start:int,end:int,item:string,item_start:int>>"
+_ADDED = f"n_words long, matches {_MATCHES}, items array<string>"
+#: Words compared at once when a match is followed.
+_STEP = 64
 
 
 @dataclass
 class _Queries:
-    """Distinct windows of benchmark items as keys of word numbers, with the items that have them."""
+    """Distinct windows of benchmark items as keys of word numbers, with the items and places that have them.
+
+    ``words`` holds the word numbers of all items, each item followed by -1.
+    """
 
     vocabulary: np.ndarray
     keys: np.ndarray
@@ -42,6 +48,10 @@ class _Queries:
     first_item: np.ndarray
     items: np.ndarray
     names: list[str]
+    first_place: np.ndarray
+    places: np.ndarray
+    words: np.ndarray
+    begins: np.ndarray
 
 
 def _keys(numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window: int, fill: int = 0) -> np.ndarray:
@@ -65,13 +75,26 @@ def _queries(names: list[str], texts: list[bytes], window: int) -> _Queries:
     distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
     pairs = np.unique(which.astype(np.int64) * max(len(texts), 1) + item[starts])
     owner, items = np.divmod(pairs, max(len(texts), 1))
-    return _Queries(vocabulary, distinct, lengths[first], np.searchsorted(owner, np.arange(len(distinct) + 1)), items, names)
+    each = np.arange(len(distinct) + 1)
+    order = np.argsort(which, kind="stable")
+    shifted = np.arange(len(hashes)) + item + _STEP
+    words = np.full(len(hashes) + len(texts) + 2 * _STEP, -1, np.int32)
+    words[shifted] = numbers
+    begins = ends - counts + np.arange(len(texts)) + _STEP
+    return _Queries(
+        vocabulary, distinct, lengths[first], np.searchsorted(owner, each), items, names,
+        np.searchsorted(which[order], each), shifted[starts][order], words, begins,
+    )
 
 
-def _occurrences(q: _Queries, hashes: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Word positions in the shard at which query windows start, and the number of each one's window."""
+def _numbers(q: _Queries, hashes: np.ndarray) -> np.ndarray:
+    """Each word's number in the benchmark, 0 for words that it lacks."""
     at = np.minimum(np.searchsorted(q.vocabulary, hashes), len(q.vocabulary) - 1)
-    numbers = np.where(q.vocabulary[at] == hashes, at + 1, 0)
+    return np.where(q.vocabulary[at] == hashes, at + 1, 0)
+
+
+def _occurrences(q: _Queries, numbers: np.ndarray, counts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Word positions in the shard at which query windows start, and the number of each one's window."""
     here = np.arange(len(numbers))
     stop = np.minimum.accumulate(np.where(numbers == 0, here, len(numbers))[::-1])[::-1]
     room = np.minimum(stop, np.repeat(np.cumsum(counts), counts)) - here  # benchmark words from here on, within the document
@@ -91,46 +114,86 @@ def _occurrences(q: _Queries, hashes: np.ndarray, counts: np.ndarray, window: in
     return array[rank], which
 
 
+def _agreeing(doc: np.ndarray, at: int, words: np.ndarray, places: np.ndarray) -> tuple[int, np.ndarray]:
+    """For how many words ``doc`` from ``at`` on agrees with ``words`` from the best of ``places`` on, and these places."""
+    length = 0
+    while True:
+        step = max(1, min(_STEP, (1 << 20) // len(places)))
+        same = words[places[:, None] + np.arange(length, length + step)] == doc[at + length : at + length + step]
+        agreed = np.where(same.all(axis=1), step, same.argmin(axis=1))
+        best = int(agreed.max())
+        places, length = places[agreed == best], length + best
+        if best < step:
+            return length, places
+
+
+def _longest(q: _Queries, numbers: np.ndarray, places: np.ndarray, which: np.ndarray) -> list[dict]:
+    """Matches that cover all windows found at ``places`` of one document, each followed both ways.
+
+    The next match always starts from the window that holds the first word not
+    covered yet and reaches furthest, so long repetitive texts have no more
+    matches than it takes to cover them.
+    """
+    order = np.lexsort((q.lengths[which], places))
+    longest = order[np.flatnonzero(np.diff(places[order], append=-1))]
+    places, which = places[longest], which[longest]
+    ends = places + q.lengths[which]
+    furthest = np.maximum.accumulate(np.where(ends == np.maximum.accumulate(ends), np.arange(len(ends)), 0))
+    edge = np.full(_STEP, -2)
+    doc = np.concatenate([edge, numbers, edge])
+    found, done = [], 0
+    while done < ends[furthest[-1]]:
+        i = int(np.searchsorted(places, done, side="right")) - 1
+        seed = furthest[i] if i >= 0 and ends[furthest[i]] > done else i + 1
+        at, w = int(places[seed]), which[seed]
+        right, there = _agreeing(doc, _STEP + at, q.words, q.places[q.first_place[w] : q.first_place[w + 1]])
+        left, back = _agreeing(doc[::-1], len(doc) - _STEP - at, q.words[::-1], len(q.words) - there)
+        first = len(q.words) - int(back.max()) - left
+        item = int(np.searchsorted(q.begins, first, side="right")) - 1
+        done = at + right
+        found.append({"start": at - left, "end": done, "item": q.names[item], "item_start": first - int(q.begins[item])})
+    return found
+
+
 def _look_up(q: _Queries, texts: list[bytes], earlier: list, window: int) -> list[tuple]:
-    """Per text: words, matched spans and items, with the spans and items found ``earlier``."""
+    """Per text: words, matches and items, with the matches and items found ``earlier``."""
     hashes, counts = word_hashes(texts, ALPHANUMERIC)
     ends = np.cumsum(counts)
-    change = np.zeros(len(hashes) + 1, np.int64)
+    matches = [list(m) for m, _ in earlier]
     touched: list[set[str]] = [set(items) for _, items in earlier]
-    for (spans, _), first in zip(earlier, ends - counts):
-        for s in spans:
-            change[first + s["start"]] += 1
-            change[first + s["end"]] -= 1
     if len(hashes) and len(q.keys):
-        places, which = _occurrences(q, hashes, counts, window)
-        np.add.at(change, places, 1)
-        np.add.at(change, places + q.lengths[which], -1)
+        numbers = _numbers(q, hashes)
+        places, which = _occurrences(q, numbers, counts, window)
         docs = np.searchsorted(ends, places, side="right")
         for pair in np.unique(docs * len(q.keys) + which):
             doc, w = divmod(int(pair), len(q.keys))
             touched[doc].update(q.names[i] for i in q.items[q.first_item[w] : q.first_item[w + 1]])
-    hit = np.cumsum(change[:-1]) > 0
-    out = []
-    for first, n, names in zip(ends - counts, counts, touched):
-        edges = np.flatnonzero(np.diff(hit[first : first + n], prepend=False, append=False)).tolist()
-        spans = [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
-        out.append((int(n), spans, sorted(names)))
-    return out
+        order = np.argsort(docs, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(docs[order])) + 1) if len(order) else ():
+            doc = int(docs[part[0]])
+            first = ends[doc] - counts[doc]
+            matches[doc] += _longest(q, numbers[first : ends[doc]], places[part] - first, which[part])
+    place = lambda m: (m["start"], m["end"])
+    return [(int(n), sorted(m, key=place), sorted(names)) for n, m, names in zip(counts, matches, touched)]
 
 
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text",
     window: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """Add n_words, matches (spans of word positions, end excluded) and items (ids as text) to each document.
-
-    A span is covered by windows of ``window`` words that also stand in a
-    benchmark item; an item of fewer words is one window.  Null and wordless
-    texts have no words and match nothing; a null item id counts as ``null``.
+    """Add n_words, matches and items (ids as text) to each document.
+
+    A match is a run of at least ``window`` words, or a whole shorter item,
+    that stands in the document from word ``start`` to before word ``end`` and
+    in ``item`` from word ``item_start`` on, and cannot be made longer there.
+    Together the matches, which may overlap, cover every such run; words that
+    several items or places share are given for one of them, and ``items`` has
+    all.  Null and wordless texts have no words and match nothing; a null item
+    id counts as ``null``.
     Columns of ``docs`` that have the name of an added one are replaced.
     """
     found = docs.drop("n_words", "matches", "items").selectExpr(
-        "*", "0L AS n_words", "CAST(array() AS array<struct<start:int,end:int>>) AS matches", "CAST(array() AS array<string>) AS items"
+        "*", "0L AS n_words", f"CAST(array() AS {_MATCHES}) AS matches", "CAST(array() AS array<string>) AS items"
     )
     rows = benchmark.select(F.coalesce(F.col(item).cast("string"), F.lit("null")).alias("name"), F.col(item_text).cast("binary").alias("raw"))
     total = rows.agg(F.sum(F.length("raw"))).first()[0] or 0
@@ -160,8 +223,13 @@ def _with_block(found: DataFrame, names: list[str], texts: list[bytes], text: st
 
 
 def hit_words():
-    """Number of words inside the matched spans."""
-    return F.aggregate("matches", F.lit(0).cast("long"), lambda n, m: n + m["end"] - m["start"])
+    """Number of words inside matches, each counted once."""
+    start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach"))
+    longer = lambda seen, m: F.struct(
+        (seen["n"] + F.greatest(m["end"] - F.greatest(m["start"], seen["reach"]), F.lit(0))).alias("n"),
+        F.greatest(seen["reach"], m["end"]).alias("reach"),
+    )
+    return F.aggregate("matches", start, longer, lambda seen: seen["n"].cast("long"))
 
 
 def is_contaminated():

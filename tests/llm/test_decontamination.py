@@ -47,6 +47,30 @@ def test_matches_equal_brute_force(spark):
         assert sorted((r.doc_id, r.n_words, r.n, list(r["items"])) for r in found) == want
 
 
+def test_matches_are_verbatim_and_cannot_grow(spark):
+    docs, items = made_up()
+    docs += [(200, "zebra x " + "a " * 300), (201, f"x {items[4][1]} ñu {items[7][1]}")]
+    texts, own = dict(items), {d: words(t) for d, t in docs}
+    table, bench = spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    seen = 0
+    for r in find_matches(table, bench).collect():
+        w = own[r.doc_id]
+        for m in r.matches:
+            v, a, b, x = words(texts[int(m.item)]), m.start, m.end, m.item_start
+            assert w[a:b] == v[x : x + b - a] and b - a >= min(13, len(v)) and m.item in r["items"]
+            assert a == 0 or x == 0 or w[a - 1] != v[x - 1]
+            assert b == len(w) or x + b - a == len(v) or w[b] != v[x + b - a]
+            seen += 1
+    assert seen > 20
+
+
+def test_place_in_the_item(spark):
+    item = " ".join(f"w{i}" for i in range(200))
+    text = "so " + " ".join(f"W{i}" for i in range(50, 170)) + " on"
+    found = find_matches(spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.createDataFrame([("q", item)], "item_id string, text string"))
+    assert [tuple(m) for m in found.first().matches] == [(1, 121, "q", 50)]
+
+
 def test_contaminated_documents_go_and_columns_stay(spark):
     docs, items = made_up()
     table = spark.createDataFrame(docs, "doc_id long, text string").withColumn("n_words", F.lit(7))
