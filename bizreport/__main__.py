@@ -46,6 +46,7 @@ JOBS = {
     "book_stock": library.book_stock_report,
     "high_use_books": library.high_use_books_job,
     "peak_book_loans": library.peak_book_loans_job,
+    "book_recommendations": library.book_recommendations_job,
     "loan_fine_bands": library.loan_fine_bands_job,
     "late_fines": library.late_fines_job,
     "payable_fines": library.payable_fines_job,

@@ -22,6 +22,7 @@ from bizreport.operators import Band, band_value, lookup_band, profile_columns
 from bizreport.plans import AS_OF
 from bizreport.sources import TableStore, read_table
 from bizreport.sources.schemas import LIBRARY
+from bizreport.sources.store import ensure_checkpoint_dir
 
 NS = "library"
 _TS = TimestampNTZType()
@@ -172,6 +173,80 @@ FROM libro l LEFT JOIN c ON c.libroid = l.libroid LEFT JOIN peak ON peak.libroid
 """
 
 
+# ---------------------------------------------------------------------------
+# Books read by the same students
+# ---------------------------------------------------------------------------
+def book_recommendations(libro: DataFrame, prestamo: DataFrame, k: int = 10, busy_over: int = 1000) -> DataFrame:
+    """For each book the ``k`` others that its borrowers share most with it; ties go to the smaller ID.
+
+    The similarity of two books is the number of students who borrowed both
+    over the number who borrowed either.  Books of a student are paired within
+    the student's own list.  A student with more than ``busy_over`` books, such
+    as a shared account, would give too many pairs.  Such students are kept as
+    a set beside each book instead: among books with the same set, the ones
+    with the fewest borrowers are the most similar to any book that shares
+    nothing else with them, so ``k`` + 1 of each set are enough.
+    """
+    ensure_checkpoint_dir(prestamo.sparkSession)
+    known = prestamo.filter("alumnoid IS NOT NULL").select("alumnoid", "libroid").distinct().join(libro, "libroid", "left_semi")
+    read = known.select("alumnoid", "libroid").checkpoint()
+    busy = read.groupBy("alumnoid").count().filter(F.col("count") > busy_over).select("alumnoid")
+    sets = read.join(busy, "alumnoid").groupBy("libroid").agg(F.array_sort(F.collect_list("alumnoid")).alias("busy"))
+    books = (
+        read.groupBy("libroid").agg(F.count(F.lit(1)).alias("n"))
+        .join(sets, "libroid", "left")
+        .select("libroid", "n", F.coalesce("busy", F.array().cast("array<long>")).alias("busy"))
+    )
+    one, other = (books.select(*[F.col(c).alias(f"{c}{i}") for c in books.columns]) for i in (1, 2))
+
+    lists = read.join(busy, "alumnoid", "left_anti").groupBy("alumnoid").agg(F.array_sort(F.collect_list("libroid")).alias("all"))
+    pairs = lists.select("all", F.posexplode("all").alias("i", "libroid1")).select(
+        "libroid1", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("libroid2")
+    )
+    shared = pairs.groupBy("libroid1", "libroid2").agg(F.count(F.lit(1)).alias("both")).join(one, "libroid1").join(other, "libroid2")
+    both = F.col("both") + F.size(F.array_intersect("busy1", "busy2"))
+    near = shared.select(
+        both.alias("both"), "n1", "n2",
+        F.explode(F.array(*[F.struct(F.col(a).alias("book"), F.col(b).alias("like")) for a, b in (("libroid1", "libroid2"), ("libroid2", "libroid1"))])).alias("p"),
+    ).select("p.*", "both", "n1", "n2")
+
+    fewest = Window.partitionBy("busy2").orderBy("n2", "libroid2")
+    some = other.filter("size(busy2) > 0").withColumn("r", F.row_number().over(fewest)).filter(F.col("r") <= k + 1).drop("r")
+    kinds = one.filter("size(busy1) > 0").select("busy1").distinct()
+    meeting = (
+        kinds.withColumn("s", F.explode("busy1")).join(kinds.withColumnRenamed("busy1", "busy2").withColumn("s", F.explode("busy2")), "s")
+        .groupBy("busy1", "busy2").agg(F.count(F.lit(1)).alias("both"))
+    )
+    far = one.join(meeting, "busy1").join(some, "busy2").filter("libroid1 != libroid2").select(
+        F.col("libroid1").alias("book"), F.col("libroid2").alias("like"), "both", "n1", "n2"
+    )
+
+    order = Window.partitionBy("book").orderBy(F.desc("alike"), "like")
+    best = lambda rows: rows.withColumn("puesto", F.row_number().over(order)).filter(F.col("puesto") <= k)
+    alike = F.col("both") / (F.col("n1") + F.col("n2") - F.col("both"))
+    found = best(near.withColumn("alike", alike)).unionByName(best(far.withColumn("alike", alike)))
+    # A pair found both ways counts with all its students.
+    once = found.groupBy("book", "like").agg(F.max("both").alias("both"), F.max("alike").alias("alike"))
+    return best(once).select(
+        F.col("book").alias("id_libro"), F.col("puesto").cast("long").alias("puesto"), F.col("like").alias("id_recomendado"),
+        F.col("both").cast("long").alias("alumnos_comunes"), F.col("alike").alias("semejanza"),
+    )
+
+
+def book_recommendations_job(spark: SparkSession, folder: str) -> DataFrame:
+    return book_recommendations(read_table(spark, folder, "libro"), read_table(spark, folder, "prestamo"))
+
+
+BOOK_RECOMMENDATIONS_SQL = """
+WITH p AS (SELECT DISTINCT alumnoid, libroid FROM prestamo WHERE alumnoid IS NOT NULL AND libroid IN (SELECT libroid FROM libro)),
+n AS (SELECT libroid, count(*) AS n FROM p GROUP BY libroid),
+c AS (SELECT a.libroid AS x, b.libroid AS y, count(*) AS c FROM p a JOIN p b ON a.alumnoid = b.alumnoid AND a.libroid <> b.libroid GROUP BY ALL),
+s AS (SELECT x, y, c, c / (nx.n + ny.n - c) AS s FROM c JOIN n nx ON nx.libroid = x JOIN n ny ON ny.libroid = y)
+SELECT x AS id_libro, row_number() OVER (PARTITION BY x ORDER BY s DESC, y) AS puesto, y AS id_recomendado, c AS alumnos_comunes, s AS semejanza
+FROM s QUALIFY puesto <= 10
+"""
+
+
 # ---------------------------------------------------------------------------
 # Late returns and fines
 # ---------------------------------------------------------------------------

@@ -29,6 +29,7 @@ CASES = [
     (library.book_stock_report, library.BOOK_STOCK_SQL),
     (library.high_use_books_job, library.HIGH_USE_BOOKS_SQL),
     (library.peak_book_loans_job, library.PEAK_BOOK_LOANS_SQL),
+    (library.book_recommendations_job, library.BOOK_RECOMMENDATIONS_SQL),
     (library.loan_fine_bands_job, library.LOAN_FINE_BANDS_SQL),
     (library.late_fines_job, library.LATE_FINES_SQL),
     (library.payable_fines_job, library.PAYABLE_FINES_SQL),
@@ -46,6 +47,14 @@ def test_report_matches_reference_sql(spark, folder, job, sql):
     assert_same_bag(rows_of(job(spark, path)), duck_rows(path, sql))
 
 
+@pytest.mark.parametrize("busy_over", [0, 5, 15])
+def test_recommendations_with_busy_students(spark, busy_over):
+    """Students held as sets give the same as students whose books are paired."""
+    path = data_dir("odd")
+    got = library.book_recommendations(*(library.read_table(spark, path, t) for t in ("libro", "prestamo")), busy_over=busy_over)
+    assert_same_bag(rows_of(got), duck_rows(path, library.BOOK_RECOMMENDATIONS_SQL))
+
+
 @pytest.mark.parametrize(
     "job,sql,key",
     [
