@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizreport.llm.batches import stored
+from bizreport.llm.batches import by_shuffle, stored
 
 
 def _star(links: DataFrame, large: bool) -> DataFrame:
@@ -19,7 +19,7 @@ def _star(links: DataFrame, large: bool) -> DataFrame:
     else:
         ends = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = ends.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
-    moved = ends.join(least, "a")
+    moved = ends.join(by_shuffle(least), "a")
     if large:
         return moved.filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
     out = moved.filter(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizreport.llm.batches import stored, with_text_columns
+from bizreport.llm.batches import by_shuffle, stored, with_text_columns
 from bizreport.llm.components import connected_components
 from bizreport.sources import read_table
 
@@ -77,7 +77,7 @@ def near_fingerprints(prints: DataFrame, most_bits: int = MOST_BITS, entry_limit
     table = entries.join(crowded, ["part", "half"], "left_anti")
     distance = F.bit_count(fp.bitwiseXOR(F.col("other")))
     pairs = (
-        table.join(lookups, ["part", "half"])
+        table.join(by_shuffle(lookups), ["part", "half"])
         .filter((fp != F.col("other")) & (distance <= most_bits))
         .select(F.least("fp", "other").alias("a"), F.greatest("fp", "other").alias("b"))
     )
@@ -116,13 +116,13 @@ def near_duplicate_groups(
     smallest = stored(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(key).alias("least")), "simhash-distinct")
     links = stored(near_fingerprints(smallest.select("fp"), most_bits), "simhash-links")
     parts = connected_components(links)
-    grouped = smallest.join(parts.select(F.col("node").alias("fp"), "component"), "fp", "left").withColumn(
+    grouped = smallest.join(by_shuffle(parts.select(F.col("node").alias("fp"), "component")), "fp", "left").withColumn(
         "component", F.coalesce("component", "fp")
     )
     # A group's smallest key; groups of one fingerprint need no second look.
     least = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
-    names = grouped.join(least, "component").select(F.col("fp").alias("fingerprint"), "component_id")
-    return prints.join(names, "fingerprint").select(key, "fingerprint", "component_id")
+    names = grouped.join(by_shuffle(least), "component").select(F.col("fp").alias("fingerprint"), "component_id")
+    return prints.join(by_shuffle(names), "fingerprint").select(key, "fingerprint", "component_id")
 
 
 def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -79,3 +79,16 @@ def test_one_row_stays_of_rows_with_the_same_or_no_key(spark):
     rows = [(1, "a b c d"), (1, "A b c d"), (2, "a b c d"), (2, "other words here now"), (None, "x y"), (None, "X y"), (None, "x y"), (None, "a b c d")]
     kept = keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(((r.doc_id, r.text.lower()) for r in kept), key=str) == [(1, "a b c d"), (2, "other words here now"), (None, "x y")]
+
+
+def joins_of(df):
+    """Names of the joins in the plan of ``df``, with their kinds."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [("Broadcast" in line, "Inner" in line) for line in plan.splitlines() if "Join" in line]
+
+
+def test_fingerprints_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a b c d {i // 2}") for i in range(20)], "doc_id long, text string")
+    for df in (near_duplicate_groups(docs), near_fingerprints(docs.select(F.col("doc_id").alias("fp")))):
+        joins = joins_of(df)
+        assert (False, True) in joins and (True, True) not in joins
