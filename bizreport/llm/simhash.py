@@ -135,7 +135,7 @@ def keep_one_per_group(docs: DataFrame, *, key: str = "doc_id", text: str = "tex
     rows = stored(docs.withColumn(name, order), "simhash-rows")
     groups = near_duplicate_groups(rows, key=name, text=text)
     keep = groups.filter(F.col(f"{name}.number") == F.col("component_id.number")).select(F.col(f"{name}.number").alias("kept"))
-    return rows.join(keep, rows[name]["number"] == keep["kept"], "left_semi").drop(name)
+    return rows.join(by_shuffle(keep), rows[name]["number"] == keep["kept"], "left_semi").drop(name)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

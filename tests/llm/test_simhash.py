@@ -92,3 +92,9 @@ def test_fingerprints_are_not_broadcast(spark):
     for df in (near_duplicate_groups(docs), near_fingerprints(docs.select(F.col("doc_id").alias("fp")))):
         joins = joins_of(df)
         assert (False, True) in joins and (True, True) not in joins
+
+
+def test_kept_rows_are_not_broadcast(spark):
+    docs = spark.createDataFrame([(i, f"a b c d {i // 2}") for i in range(20)], "doc_id long, text string")
+    joins = joins_of(keep_one_per_group(docs))
+    assert joins and not any(broadcast for broadcast, _ in joins)
