@@ -251,7 +251,8 @@ def similar_sets(paths: DataFrame, percent: int = PERCENT, trie_shingles: int =
     own = crowded.join(blocks, "hub").select("hub", "part", F.explode(_every(F.col("blocks"))).alias("block"), "id")
     guests = apart.join(blocks, "hub").select("hub", F.explode(_every(F.col("parts"))).alias("part"), _dealt(F.col("blocks")).alias("block"), "id")
     again = own.union(guests).distinct().select(F.struct("hub", "part", "block").alias("place"), "id").join(paths, "id")
-    return links.union(_joined(again, percent))
+    # Stored, because the groups are found by reading the links several times.
+    return kept(links.union(_joined(again, percent)), "shingle-all-links")
 
 
 def similar_documents(
