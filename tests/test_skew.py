@@ -75,3 +75,12 @@ def test_clustered_rewrite_spreads_hot_date(spark):
         f for f in stored.inputFiles() if spark.read.parquet(f).filter(F.col("fecha") == F.lit(HOT_DATE)).count() > 0
     ]
     assert len(files_with_hot) >= 2
+
+
+def test_clustered_rewrite_bounds_the_rows_of_a_task(spark, monkeypatch):
+    rows, df = hot_invoices(spark)
+    monkeypatch.setattr("bizreport.sources.store.TASK_ROWS", len(rows) // 4, raising=False)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR")))
+    stored = store.write_clustered(df, "billing", "bounded", [F.col("fecha").asc_nulls_last()], source_bytes=1000)
+    assert stored.count() == len(rows)
+    assert len(stored.inputFiles()) >= 4
