@@ -176,6 +176,10 @@ FROM libro l LEFT JOIN c ON c.libroid = l.libroid LEFT JOIN peak ON peak.libroid
 # ---------------------------------------------------------------------------
 # Books read by the same students
 # ---------------------------------------------------------------------------
+#: Pairs of books that one task counts before they are shuffled.
+TASK_PAIRS = 1 << 20
+
+
 def book_recommendations(libro: DataFrame, prestamo: DataFrame, k: int = 10, busy_over: int = 1000) -> DataFrame:
     """For each book the ``k`` others that its borrowers share most with it; ties go to the smaller ID.
 
@@ -199,7 +203,11 @@ def book_recommendations(libro: DataFrame, prestamo: DataFrame, k: int = 10, bus
     )
     one, other = (books.select(*[F.col(c).alias(f"{c}{i}") for c in books.columns]) for i in (1, 2))
 
-    lists = read.join(busy, "alumnoid", "left_anti").groupBy("alumnoid").agg(F.array_sort(F.collect_list("libroid")).alias("all"))
+    # A student's pairs take far more room than the list, so the lists are dealt by the number of pairs.
+    others = read.join(busy, "alumnoid", "left_anti")
+    made = others.groupBy("alumnoid").count().agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0] or 0
+    dealt = others.repartition(made // 2 // TASK_PAIRS + 1, "alumnoid") if made > 2 * TASK_PAIRS else others
+    lists = dealt.groupBy("alumnoid").agg(F.array_sort(F.collect_list("libroid")).alias("all"))
     pairs = lists.select("all", F.posexplode("all").alias("i", "libroid1")).select(
         "libroid1", F.explode(F.expr("slice(all, i + 2, size(all))")).alias("libroid2")
     )

@@ -86,3 +86,11 @@ def test_credit_status_ordered_by_raw_name(spark):
     names = dict(duck_rows(path, "SELECT lpad(rutcliente, 14, '*'), nombre FROM cliente"))
     seq = [names[r].encode() for r in got]
     assert seq == sorted(seq)
+
+
+def test_book_pairs_are_dealt_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(library, "TASK_PAIRS", 1000, raising=False)
+    path = data_dir("sf0.001")
+    got = library.book_recommendations_job(spark, path)
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().executedPlan().toString()
+    assert_same_bag(rows_of(got), duck_rows(path, library.BOOK_RECOMMENDATIONS_SQL))
