@@ -54,3 +54,18 @@ def test_totals_grow_and_a_restart_goes_on(spark, place):
 def test_no_invoices(spark, place):
     spark.createDataFrame([], SCHEMAS["factura"]).write.parquet(f"{place}/factura.parquet")
     assert sales_stream.monthly_sales_job(spark, place, TableStore(spark, f"{place}/store")).count() == 0
+
+
+def test_state_is_on_disk_and_each_part_has_a_task(spark, place):
+    spark.createDataFrame(FIRST, SCHEMAS["factura"]).write.parquet(f"{place}/factura.parquet")
+    tracker = spark.sparkContext.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    query = sales_stream.follow_sales(stream_table(spark, place, "factura"), TableStore(spark, f"{place}/store"), f"{place}/progress", until_done=True)
+    query.awaitTermination()
+    operators = query.recentProgress[0]["stateOperators"]
+    assert len(operators) == 2 and all("rocksdbPutCount" in o["customMetrics"] for o in operators)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = {*tracker.getJobIdsForGroup(query.runId), *tracker.getJobIdsForGroup()} - earlier
+    stages = [tracker.getStageInfo(s) for s in {s for j in jobs for s in tracker.getJobInfo(j).stageIds}]
+    # The invoice numbers seen and the sums per month are each brought up to date by as many tasks as they have parts.
+    assert [s.numTasks for s in stages if s].count(operators[0]["numShufflePartitions"]) == 2
