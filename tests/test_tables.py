@@ -311,3 +311,11 @@ def test_one_bad_file_of_a_folder_is_refused(spark, tmp_path, odd):
     bad.coalesce(1).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch, match=odd):
         billing.read_table(spark, str(tmp_path), "profesional")
+
+
+def test_jobs_name_the_same_things_at_once(spark, store):
+    store.replace(spark.range(3), "billing", "shared")
+    with ThreadPoolExecutor(4) as pool:
+        for k in range(8):
+            names = list(pool.map(lambda _: store.alias(f"syn_shared_{k}", "billing.shared"), range(4)))
+            assert {spark.table(n).count() for n in names} == {3}
