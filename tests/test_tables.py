@@ -319,3 +319,14 @@ def test_jobs_name_the_same_things_at_once(spark, store):
         for k in range(8):
             names = list(pool.map(lambda _: store.alias(f"syn_shared_{k}", "billing.shared"), range(4)))
             assert {spark.table(n).count() for n in names} == {3}
+
+
+def test_professionals_are_not_broadcast(spark, store, tmp_path):
+    people = [(i, f"{i}-1", "ana", "soto", None, Decimal(100), None, 1, 1, 1) for i in range(3)]
+    fees = [(i, 1, Decimal(10), dt.date(2025, 1, 1), dt.date(2025, 3, 10)) for i in range(2)]
+    for name, rows in (("profesional", people), ("asesoria", fees)):
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    audit = consulting.salary_raise_audit(spark, str(tmp_path), store)
+    assert [(r.id_profesional, r.sueldo_antes, r.sueldo_despues) for r in audit.collect()] == [(0, 100, 110), (1, 100, 110)]
+    for df in (audit, consulting.salary_raise_rerun(spark, str(tmp_path), store)):
+        assert "SortMergeJoin" in _plan(df) and "Broadcast" not in _plan(df)
