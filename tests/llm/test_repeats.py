@@ -125,5 +125,11 @@ def test_query_over_the_documents_table(spark):
     assert sorted(tuple(r)[:5] for r in got.collect()) == sorted(want)
 
 
+def test_documents_without_repeats_keep_their_text(spark, tmp_path):
+    texts = {1: "made up, with a \ufffd sign", 2: "plain", 3: None}
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assert {r.doc_id: r.text for r in document_repeats(spark, str(tmp_path)).collect()} == {k: t or "" for k, t in texts.items()}
+
+
 def test_empty_table(spark):
     assert cut_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
